@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, functions as F
 
-from .text import col, ustrip
+from .text import WS, col, ustrip
 
 _MONTHS = ["january", "february", "march", "april", "may", "june", "july",
            "august", "september", "october", "november", "december"]
@@ -15,50 +15,87 @@ _TIME = r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
 # Offsets: +hhmm, -hhmm, +hh:mm, or an upper-case Z.
 _OFFSET = r"((?-i:Z)|[+-][0-9]{2}:?[0-5][0-9])"
 
-# (pattern, group of year, month, day, hour, minute, second, offset, month is a name?)
-# Every blank in a layout matches one or more Unicode whitespace characters.
+# Layouts as (pattern, rewrite of a full match to "year|month|day|hour|minute|second|offset").
+# Every blank in a layout matches one or more whitespace characters (B).
+B = WS + "+"
 _LAYOUTS = [
-    (rf"(?iU)^{_Y4}-{_D12}-{_D12}t{_TIME}$", 1, 2, 3, 4, 5, 6, None, None),
-    (rf"(?iU)^{_Y4}-{_D12}-{_D12}$", 1, 2, 3, None, None, None, None, None),
-    (rf"(?iU)^{_WEEKDAY},\s+{_D12}\s+{_MON}\s+{_Y4}\s+{_TIME}\s+{_OFFSET}$", 3, 2, 1, 4, 5, 6, 7, "abbr"),
-    (rf"(?iU)^{_WEEKDAY},\s+{_D12}\s+{_MON}\s+{_Y4}\s+{_TIME}\s+gmt$", 3, 2, 1, 4, 5, 6, None, "abbr"),
-    (rf"(?iU)^{_D12}\s+{_MON}\s+{_Y4}$", 3, 2, 1, None, None, None, None, "abbr"),
-    (rf"(?iU)^{_MONTH}\s+{_D12},\s+{_Y4}$", 3, 1, 2, None, None, None, None, "full"),
+    (rf"(?i)^{_Y4}-{_D12}-{_D12}t{_TIME}$", "$1|$2|$3|$4|$5|$6|"),
+    (rf"(?i)^{_Y4}-{_D12}-{_D12}$", "$1|$2|$3||||"),
+    (rf"(?i)^{_WEEKDAY},{B}{_D12}{B}{_MON}{B}{_Y4}{B}{_TIME}{B}{_OFFSET}$", "$3|$2|$1|$4|$5|$6|$7"),
+    (rf"(?i)^{_WEEKDAY},{B}{_D12}{B}{_MON}{B}{_Y4}{B}{_TIME}{B}gmt$", "$3|$2|$1|$4|$5|$6|"),
+    (rf"(?i)^{_D12}{B}{_MON}{B}{_Y4}$", "$3|$2|$1||||"),
+    (rf"(?i)^{_MONTH}{B}{_D12},{B}{_Y4}$", "$3|$1|$2||||"),
 ]
 
 
-def _group(s, pattern, idx):
-    return F.regexp_extract(s, pattern, idx)
+# All layouts as one anchored alternation; each layout keeps its own groups, so a
+# rewrite that concatenates the matching groups of every layout yields the parts of
+# whichever layout fit (groups of the other layouts are empty).
+_ALL = "(?i)^(?:" + "|".join("(?:" + p[len("(?i)^"):-1] + ")" for p, _ in _LAYOUTS) + ")$"
 
 
-def _layout_iso(s: Column, layout) -> Column:
-    pattern, gy, gm, gd, gh, gmi, gs, goff, month_kind = layout
-    y = _group(s, pattern, gy).try_cast("int")
-    if month_kind is None:
-        m = _group(s, pattern, gm).try_cast("int")
-    else:
-        names = [x[:3] for x in _MONTHS] if month_kind == "abbr" else _MONTHS
-        m = F.array_position(F.array(*[F.lit(n) for n in names]), F.lower(_group(s, pattern, gm))).cast("int")
-    d = _group(s, pattern, gd).try_cast("int")
-    iso = F.format_string("%04d-%02d-%02d", y, m, d)
-    ok = s.rlike(pattern) & (y >= 1) & F.try_to_date(iso, "yyyy-MM-dd").isNotNull()
-    if gh is not None:
-        ok = ok & (_group(s, pattern, gh).try_cast("int") <= 23) \
-                & (_group(s, pattern, gmi).try_cast("int") <= 59) \
-                & (_group(s, pattern, gs).try_cast("int") <= 59)
-    if goff is not None:
-        off = _group(s, pattern, goff)
-        ok = ok & ((off == "Z") | (F.substring(off, 2, 2).try_cast("int") <= 23))
-    return F.when(ok, iso)
+def _rewrite_all():
+    fields = [[] for _ in range(7)]
+    base = 0
+    for p, r in _LAYOUTS:
+        for i, part in enumerate(r.split("|")):
+            if part:
+                fields[i].append("$" + str(base + int(part[1:])))
+        base += _count_groups(p)
+    return "|".join("".join(f) for f in fields)
+
+
+def _count_groups(pattern):
+    import re
+    return re.compile(pattern.replace("(?i)", "").replace("(?-i:Z)", "Z")).groups
+
+
+_ALL_REWRITE = _rewrite_all()
+
+
+def date_parts(stripped) -> Column:
+    """Array of seven parts (year, month, day, hour, minute, second, offset) when the
+    stripped text fits a layout in full, else null."""
+    s = col(stripped)
+    return F.split(F.when(s.rlike(_ALL), F.regexp_replace(s, _ALL, _ALL_REWRITE)), r"\|", -1)
+
+
+def _MONTH_NUMBERS():
+    pairs = [(n, i + 1) for i, n in enumerate(_MONTHS)] + [(n[:3], i + 1) for i, n in enumerate(_MONTHS) if n != "may"]
+    return F.create_map(*[F.lit(x) for kv in pairs for x in kv])
+
+
+def _iso_from_parts(parts: Column) -> Column:
+    """yyyy-MM-dd from canonical parts when they form a real date and time, else null."""
+    y = F.get(parts, 0).try_cast("int")
+    month = F.lower(F.get(parts, 1))
+    m = F.coalesce(month.try_cast("int"), F.try_element_at(_MONTH_NUMBERS(), month))
+    d = F.get(parts, 2).try_cast("int")
+    hour, minute, second, offset = F.get(parts, 3), F.get(parts, 4), F.get(parts, 5), F.get(parts, 6)
+    iso = F.concat_ws("-", F.lpad(y.cast("string"), 4, "0"), F.lpad(m.cast("string"), 2, "0"),
+                      F.lpad(d.cast("string"), 2, "0"))
+    time_ok = (hour == "") | ((hour.try_cast("int") <= 23) & (minute.try_cast("int") <= 59)
+                             & (second.try_cast("int") <= 59))
+    offset_ok = (offset == "") | (offset == "Z") | (F.substring(offset, 2, 2).try_cast("int") <= 23)
+    return F.when((y >= 1) & time_ok & offset_ok & F.try_to_date(iso, "yyyy-MM-dd").isNotNull(), iso)
+
+
+def iso_from_parts(parts) -> Column:
+    """yyyy-MM-dd from ``date_parts`` when they form a real date and time, else null."""
+    parts = col(parts)
+    return F.when(parts.isNotNull(), _iso_from_parts(parts))
 
 
 def normalize_date(c) -> Column:
     """Null or '' gives null. Otherwise the stripped text; when it fits one of the
-    known layouts in full, the written calendar date as yyyy-MM-dd (no zone shift)."""
+    known layouts in full, the written calendar date as yyyy-MM-dd (no zone shift).
+
+    Single-expression form; ``operators.clean.date_normalize`` stages the same steps as
+    columns, which keeps generated code small when several dates are normalised."""
     c = col(c)
     s = ustrip(c)
-    parsed = F.coalesce(*[_layout_iso(s, layout) for layout in _LAYOUTS])
-    return F.when(c.isNull() | (c == ""), F.lit(None).cast("string")).otherwise(F.coalesce(parsed, s))
+    return F.when(c.isNull() | (c == ""), F.lit(None).cast("string")) \
+            .otherwise(F.coalesce(iso_from_parts(date_parts(s)), s))
 
 
 def iso_day(c) -> Column:

@@ -2,8 +2,12 @@
 
 from pyspark.sql import Column, functions as F
 
-# Unicode-aware whitespace at either end; Spark's trim() only removes blanks.
-_EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+# The characters Python's str.isspace() accepts, as a regex class: ASCII whitespace,
+# the information separators 1C-1F, NEL, no-break space and the Unicode space separators.
+WS = r"[\t\n\x0b\f\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+
+# Whitespace at either end; Spark's trim() only removes blanks.
+_EDGE_WHITESPACE = f"^{WS}+|{WS}+$"
 
 
 def col(c):

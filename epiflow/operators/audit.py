@@ -8,8 +8,7 @@ planned by Spark as two aggregation levels, so no group is ever gathered whole.
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ..functions.counts import case_count, death_count
-from ..functions.dates import iso_day, normalize_date
+from ..functions.dates import iso_day
 from ..functions.text import lower_contains_any, ustrip
 from ..vocabulary import DEFAULT_KEYWORDS, SURVEILLANCE_MARKER
 from .gazetteer import Gazetteer
@@ -21,8 +20,9 @@ def _hours_between(start, end):
 
 def unparsed_date_audit(raw: DataFrame) -> DataFrame:
     """Per source: rows, rows whose normalised published date is not an ISO date, rows without one."""
-    pub = normalize_date("published_date")
-    return raw.groupBy("source").agg(
+    from .clean import date_normalize
+    pub = F.col("published_date")
+    return date_normalize(raw.select("source", "published_date"), ["published_date"]).groupBy("source").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(pub.isNotNull() & iso_day(pub).isNull(), 1)).alias("unparsed"),
         F.count(F.when(pub.isNull(), 1)).alias("missing"))
@@ -119,10 +119,10 @@ def count_revision_log(raw: DataFrame) -> DataFrame:
     (url, source_file) group finds in-file predecessors, and a window over the much
     smaller per-file summary (one row per URL and file) supplies the predecessor of each
     file's first version. Identical repeated rows compare equal and drop out."""
-    df = raw.where(F.col("url").isNotNull() & (F.col("url") != "")).select(
+    from .clean import count_backfill
+    df = count_backfill(raw.where(F.col("url").isNotNull() & (F.col("url") != ""))).select(
         "url", "source_file", "row_pos",
-        F.coalesce("confirmed_cases", case_count("summary")).alias("cases"),
-        F.coalesce("confirmed_deaths", death_count("summary")).alias("deaths"))
+        F.col("confirmed_cases").alias("cases"), F.col("confirmed_deaths").alias("deaths"))
     in_file = Window.partitionBy("url", "source_file").orderBy("row_pos")
     df = df.withColumn("_prev", F.lag(F.struct("cases", "deaths")).over(in_file))
     per_file = df.groupBy("url", "source_file").agg(

@@ -7,11 +7,11 @@ projection, so a scan, the cleaning and the next shuffle run as one stage.
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..functions.counts import case_count, death_count
-from ..functions.dates import normalize_date
+from ..functions.counts import CASE_GATES, CASE_PATTERNS, DEATH_GATES, DEATH_PATTERNS, gated_extract
+from ..functions.dates import date_parts, iso_from_parts
 from ..functions.jsonx import json_kind, strict_json
 from ..functions.rates import case_fatality_rate
-from ..functions.text import head_chars, tidy
+from ..functions.text import head_chars, tidy, ustrip
 from ..schemas import CDC_COLUMNS, CDC_JSON_KEYS, CLEAN_COLUMNS
 from ..vocabulary import SUMMARY_CHARS, SURVEILLANCE_MARKER
 from .gazetteer import Gazetteer
@@ -44,24 +44,52 @@ def country_from_text(df: DataFrame, gazetteer, whole_words=False, out="country"
     ``whole_words=True`` requires no letter or digit on either side."""
     gaz = _gaz(gazetteer)
     df = gaz.standardize(df, "country", "_country_std")
-    text = F.lower(F.concat(F.coalesce(F.col(title), F.lit("")), F.lit(" "), F.coalesce(F.col(summary), F.lit(""))))
+    df = df.withColumn("_country_text", F.lower(F.concat(F.coalesce(F.col(title), F.lit("")), F.lit(" "),
+                                                         F.coalesce(F.col(summary), F.lit("")))))
     needs_search = F.col("_country_std").isNull() | (F.col("_country_std") == "")
-    df = gaz.search(df, text, "_country_found", whole_words, only_when=needs_search)
+    df = gaz.search(df, "_country_text", "_country_found", whole_words, only_when=needs_search).drop("_country_text")
     return df.withColumn(out, F.when(needs_search, F.col("_country_found")).otherwise(F.col("_country_std"))) \
              .drop("_country_std", "_country_found")
 
 
-def date_normalize(df: DataFrame, columns=("published_date", "collected_at")) -> DataFrame:
-    """Rewrite dates in the six known layouts as yyyy-MM-dd; other text passes through stripped."""
-    return df.withColumns({c: normalize_date(c) for c in columns})
+def date_normalize(df: DataFrame, columns=("published_date", "collected_at"), out=None) -> DataFrame:
+    """Rewrite dates in the six known layouts as yyyy-MM-dd; other text passes through
+    stripped; null or '' gives null. ``out`` maps a column to a different output name.
+
+    The stripped text and the parsed parts are staged as columns, so each regex runs
+    once per value and the generated code stays small."""
+    out = out or {}
+    tmp = {c: (f"_dn_s_{i}", f"_dn_p_{i}") for i, c in enumerate(columns)}
+    df = df.withColumns({tmp[c][0]: ustrip(c) for c in columns})
+    df = df.withColumns({tmp[c][1]: date_parts(tmp[c][0]) for c in columns})
+    df = df.withColumns({
+        out.get(c, c): F.when(F.col(c).isNull() | (F.col(c) == ""), F.lit(None).cast("string"))
+                        .otherwise(F.coalesce(iso_from_parts(tmp[c][1]), F.col(tmp[c][0])))
+        for c in columns})
+    return df.drop(*[t for pair in tmp.values() for t in pair])
+
+
+def _ranked(prefix, n, given):
+    expr = None
+    for i in range(n):
+        g = F.col(f"{prefix}{i}")
+        expr = F.when(g != "", g.try_cast("long")) if expr is None else expr.when(g != "", g.try_cast("long"))
+    return F.coalesce(F.col(given), expr)
 
 
 def count_backfill(df: DataFrame, text="summary") -> DataFrame:
-    """A given count wins (zero included); each missing count is read from the text."""
-    return df.withColumns({
-        "confirmed_cases": F.coalesce(F.col("confirmed_cases"), case_count(text)),
-        "confirmed_deaths": F.coalesce(F.col("confirmed_deaths"), death_count(text)),
-    })
+    """A given count wins (zero included); each missing count is read from the text by
+    its ranked patterns (the first pattern matching anywhere wins, at its leftmost
+    match; a value too large for a long gives null)."""
+    df = df.withColumn("_cb_low", F.lower(F.col(text)))
+    low = F.col("_cb_low")
+    extracts = {f"_cb_c{i}": gated_extract(low, p, g) for i, (p, g) in enumerate(zip(CASE_PATTERNS, CASE_GATES))}
+    extracts.update({f"_cb_d{i}": gated_extract(low, p, g)
+                     for i, (p, g) in enumerate(zip(DEATH_PATTERNS, DEATH_GATES))})
+    df = df.withColumns(extracts)
+    df = df.withColumns({"confirmed_cases": _ranked("_cb_c", len(CASE_PATTERNS), "confirmed_cases"),
+                         "confirmed_deaths": _ranked("_cb_d", len(DEATH_PATTERNS), "confirmed_deaths")})
+    return df.drop("_cb_low", *extracts)
 
 
 def fatality_rate(df: DataFrame) -> DataFrame:
@@ -79,12 +107,12 @@ def surveillance_json_unpack(df: DataFrame, summary="summary") -> DataFrame:
 
     Strings are kept as is; other values as their JSON text; null or an absent key
     gives null. Rows that are not surveillance rows or whose summary is not exactly
-    one JSON object get nulls."""
-    v = strict_json(summary)
-    ok = is_surveillance() & (json_kind(v) == "object")
-    return df.withColumn("_cdc", F.when(ok, v)).withColumns({
-        c: F.try_variant_get("_cdc", f"$.{k}", "string") for c, k in zip(CDC_COLUMNS, CDC_JSON_KEYS)
-    }).drop("_cdc")
+    one JSON object get nulls. The summary is parsed once per row."""
+    df = df.withColumn("_cdc_v", F.when(is_surveillance(), strict_json(summary)))
+    df = df.withColumn("_cdc_obj", F.when(json_kind("_cdc_v") == "object", F.col("_cdc_v")))
+    return df.withColumns({
+        c: F.try_variant_get("_cdc_obj", f"$.{k}", "string") for c, k in zip(CDC_COLUMNS, CDC_JSON_KEYS)
+    }).drop("_cdc_v", "_cdc_obj")
 
 
 def surveillance_overrides(df: DataFrame) -> DataFrame:
@@ -93,13 +121,14 @@ def surveillance_overrides(df: DataFrame) -> DataFrame:
     a normalised published_date."""
     cdc = is_surveillance()
     state = tidy("state_province")
+    df = date_normalize(df, ["cdc_start_date"], out={"cdc_start_date": "_cdc_start_iso"})
     return df.withColumns({
         "state_province": F.when(cdc & _non_empty("cdc_state"), tidy("cdc_state")).otherwise(state),
         "strain": F.when(cdc & _non_empty("cdc_group"), F.col("cdc_group")).otherwise(F.col("strain")),
         "country": F.when(cdc & ~_non_empty("country"), F.lit("United States")).otherwise(F.col("country")),
         "published_date": F.when(cdc & ~_non_empty("published_date") & _non_empty("cdc_start_date"),
-                                 normalize_date("cdc_start_date")).otherwise(F.col("published_date")),
-    })
+                                 F.col("_cdc_start_iso")).otherwise(F.col("published_date")),
+    }).drop("_cdc_start_iso")
 
 
 def text_tidy(df: DataFrame) -> DataFrame:

@@ -12,9 +12,21 @@ CURATED_RECORDS = "curated_records"
 GAZETTEER = "gazetteer"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer partitions than cores.
+
+    A table stored as one large row group is read by a single task, which would make
+    every per-row step (parsing, regex extraction) single-threaded. A round-robin
+    repartition fixes that for small inputs; a large table already arrives in at least
+    as many splits as there are cores and is left as read, so no shuffle is added."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
     """A Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_rows else df
 
 
 def default_gazetteer(spark: SparkSession) -> DataFrame:
@@ -42,5 +54,5 @@ def curated_records(spark, tables_dir):
 
 
 def gazetteer(spark, tables_dir):
-    return read_table(spark, tables_dir, GAZETTEER).select(
+    return read_table(spark, tables_dir, GAZETTEER, spread_rows=False).select(
         F.col("priority").cast("int"), "alias", "country")
