@@ -73,14 +73,13 @@ class Gazetteer:
         base = df.withColumn("_gz_text", text if only_when is None else F.when(only_when, text))
         lengths = [r[0] for r in self.df.select(F.length("alias").alias("n")).distinct().collect()]
         texts = base.select("_gz_text").where(F.col("_gz_text").isNotNull()).distinct()
+        def grams_of_length(n):
+            def gram(i):
+                return F.struct(i.alias("pos"), F.lit(n).alias("len"), F.substr("_gz_text", i, F.lit(n)).alias("gram"))
+            return F.transform(F.sequence(F.lit(1), F.greatest(F.length("_gz_text") - n + 1, F.lit(0))), gram)
+
         grams = texts.select(
-            "_gz_text",
-            F.inline(F.flatten(F.array(*[
-                F.transform(F.sequence(F.lit(1), F.greatest(F.length("_gz_text") - n + 1, F.lit(0))),
-                            lambda i, n=n: F.struct(i.alias("pos"), F.lit(n).alias("len"),
-                                                    F.substring("_gz_text", i, n).alias("gram")))
-                for n in lengths if n and n > 0
-            ]))),
+            "_gz_text", F.inline(F.flatten(F.array(*[grams_of_length(n) for n in lengths if n and n > 0]))),
         ).where(F.col("pos") > 0)
         if whole_words:
             edge = r"[\p{L}\p{Nd}]"
