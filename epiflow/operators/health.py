@@ -5,49 +5,55 @@ from pyspark.sql import DataFrame, functions as F
 
 from ..functions.jsonx import json_kind, strict_json
 from ..functions.markup import rss_items_udf
-from ..functions.text import head_chars
+from ..functions.text import head_chars, lower_contains_any
 from ..vocabulary import (API_SOURCE, DEFAULT_KEYWORDS, FEED_PROBE_SOURCE, JSON_PROBE_SOURCE, JSON_PROFILE_KEYS,
                           NO_TITLE, RSS_SOURCE, SAMPLE_TITLE_CHARS, SAMPLE_TITLES)
-from .ingest import ATTEMPT_KEY, FETCH_KEY, collected_rows, distinct_attempts, feed_items, html_report_ingest, \
-    json_api_ingest, rss_ingest
+from .ingest import ATTEMPT_KEY, FETCH_KEY, distinct_attempts, feed_items, html_report_ingest, json_api_ingest
 
 
 def _empty():
     return F.array().cast("array<string>")
 
 
-def fetch_outcomes(responses: DataFrame) -> DataFrame:
-    """One row per fetch (run_ts, fetch_seq): url, status of attempt 1, status of
-    attempt 2, and the deciding (highest) attempt's status, error and body."""
-    return responses.groupBy(*FETCH_KEY).agg(
+def attempt_outcomes(responses: DataFrame, sources=(RSS_SOURCE, FEED_PROBE_SOURCE)) -> DataFrame:
+    """Per feed fetch attempt: url, status, error, item count and sample titles.
+
+    Bodies are parsed where they are read, so only the parsed facts are shuffled."""
+    feeds = responses.where(F.col("source").isin(list(sources)))
+    answered = (F.col("status") == 200) & F.col("error").isNull()
+    df = feeds.select(*FETCH_KEY, "attempt", "url", "status", "error",
+                      F.when(answered, rss_items_udf("body")).alias("items"), answered.alias("answered"))
+    titles = F.transform(F.slice("items", 1, SAMPLE_TITLES),
+                         lambda it: F.when(it["has_title"], head_chars(it["title"], SAMPLE_TITLE_CHARS))
+                                     .otherwise(F.lit(NO_TITLE)))
+    return df.select(*FETCH_KEY, "attempt", "url", "status", "error",
+                     F.when(F.col("answered"), F.coalesce(F.size("items"), F.lit(0))).cast("int").alias("n_items"),
+                     F.coalesce(F.when(F.col("answered"), titles), _empty()).alias("titles"))
+
+
+def fetch_state(attempts: DataFrame) -> DataFrame:
+    """Per fetch: url, first and retry status, and the highest attempt's outcome.
+    Repeated copies of an attempt do not change any of these."""
+    return attempts.groupBy(*FETCH_KEY).agg(
         F.min_by("url", "attempt").alias("url"),
         F.max(F.when(F.col("attempt") == 1, F.col("status"))).alias("first_status"),
         F.max(F.when(F.col("attempt") == 2, F.col("status"))).alias("retry_status"),
-        F.max_by(F.struct("status", "error", "body"), F.col("attempt")).alias("last"))
+        F.max_by(F.struct("status", "error", "n_items", "titles"), F.col("attempt")).alias("last"))
 
 
-def feed_verdicts(outcomes: DataFrame) -> DataFrame:
-    """Verdict, item count and sample titles from fetch outcomes of RSS feeds."""
-    answered_ok = (F.col("last.status") == 200) & F.col("last.error").isNull()
-    items = F.when(answered_ok, rss_items_udf(F.col("last.body")))
-    df = outcomes.withColumn("_items", items)
-    n_items = F.when(answered_ok, F.coalesce(F.size("_items"), F.lit(0)))
+def verdicts(state: DataFrame) -> DataFrame:
+    """ok / empty / failed / error from the deciding (highest) attempt."""
     verdict = (F.when(F.col("last.error").isNotNull(), "error")
                .when(F.coalesce(F.col("last.status") != 200, F.lit(True)), "failed")
-               .when(n_items > 0, "ok").otherwise("empty"))
-    titles = F.transform(F.slice("_items", 1, SAMPLE_TITLES),
-                         lambda it: F.when(it["has_title"], head_chars(it["title"], SAMPLE_TITLE_CHARS))
-                                     .otherwise(F.lit(NO_TITLE)))
-    return df.select(*FETCH_KEY, "url", "first_status", "retry_status", verdict.alias("verdict"),
-                     n_items.cast("int").alias("n_items"),
-                     F.coalesce(F.when(answered_ok, titles), _empty()).alias("sample_titles"))
+               .when(F.col("last.n_items") > 0, "ok").otherwise("empty"))
+    return state.select(*FETCH_KEY, "url", "first_status", "retry_status", verdict.alias("verdict"),
+                        F.col("last.n_items").alias("n_items"), F.col("last.titles").alias("sample_titles"))
 
 
 def feed_health(responses: DataFrame, sources=(RSS_SOURCE, FEED_PROBE_SOURCE)) -> DataFrame:
     """Per feed fetch: first and retry status, verdict ok/empty/failed/error, item count
     and up to three sample titles."""
-    feeds = responses.where(F.col("source").isin(list(sources)))
-    return feed_verdicts(fetch_outcomes(distinct_attempts(feeds)))
+    return verdicts(fetch_state(attempt_outcomes(responses, sources)))
 
 
 def json_profile(df: DataFrame) -> DataFrame:
@@ -81,7 +87,7 @@ def endpoint_diagnosis(responses: DataFrame) -> DataFrame:
     """Every probe fetch of a feed or JSON endpoint with its statuses, verdict, item count
     and sample titles (feeds) or keys (JSON)."""
     probes = distinct_attempts(responses.where(F.col("role") == "probe"))
-    feeds = feed_verdicts(fetch_outcomes(probes.where(F.col("source") == FEED_PROBE_SOURCE))).select(
+    feeds = feed_health(probes, [FEED_PROBE_SOURCE]).select(
         *FETCH_KEY, "url", F.lit("feed").alias("kind"), "first_status", "retry_status", "verdict", "n_items",
         F.col("sample_titles").alias("samples"))
     json_last = probes.where(F.col("source") == JSON_PROBE_SOURCE).groupBy(*FETCH_KEY) \
@@ -123,16 +129,27 @@ def stale_feed_alert(responses: DataFrame, hours=24) -> DataFrame:
 
 def collection_summary(responses: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
     """Per run: feed entries seen, rows per collector before deduplication (zeros shown)
-    and unique rows kept."""
-    runs = responses.select("run_ts").distinct()
+    and unique rows kept.
+
+    One pass: every feed item (on topic or not), page row and API row is tagged with its
+    collector rank, and a single aggregation per run counts entries, rows per collector
+    and distinct URLs of kept rows (null URLs and '' URLs each count as one key)."""
     feed = feed_items(responses)
-    entries = feed.groupBy("run_ts").agg(F.count(F.lit(1)).alias("feed_entries"))
-    rss = rss_ingest(responses, keywords, items=feed).groupBy("run_ts").agg(F.count(F.lit(1)).alias("rss_rows"))
-    pages = html_report_ingest(responses).groupBy("run_ts").agg(F.count(F.lit(1)).alias("page_rows"))
-    api = json_api_ingest(responses, keywords).groupBy("run_ts").agg(F.count(F.lit(1)).alias("api_rows"))
-    unique = collected_rows(responses, keywords, feed).groupBy("run_ts").agg(F.count(F.lit(1)).alias("unique_rows"))
-    out = runs
-    for part in (entries, rss, pages, api, unique):
-        out = out.join(part, "run_ts", "left")
-    return out.select("run_ts", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                                  for c in ("feed_entries", "rss_rows", "page_rows", "api_rows", "unique_rows")])
+    on_topic = lower_contains_any("title", keywords) | lower_contains_any("description", keywords)
+    items = feed.select("run_ts", F.lit(1).alias("rank"), on_topic.alias("kept"), F.col("link").alias("url"))
+    pages = html_report_ingest(responses).select("run_ts", F.lit(2).alias("rank"), F.lit(True).alias("kept"), "url")
+    api = json_api_ingest(responses, keywords).select("run_ts", F.lit(3).alias("rank"), F.lit(True).alias("kept"),
+                                                      "url")
+    rows = items.unionByName(pages).unionByName(api)
+    kept_url = F.when(F.col("kept"), F.col("url"))
+    per_run = rows.groupBy("run_ts").agg(
+        F.count(F.when(F.col("rank") == 1, 1)).alias("feed_entries"),
+        F.count(F.when((F.col("rank") == 1) & F.col("kept"), 1)).alias("rss_rows"),
+        F.count(F.when(F.col("rank") == 2, 1)).alias("page_rows"),
+        F.count(F.when(F.col("rank") == 3, 1)).alias("api_rows"),
+        (F.count_distinct(kept_url) + F.max(F.when(F.col("kept") & F.col("url").isNull(), 1).otherwise(0)))
+        .alias("unique_rows"))
+    runs = responses.select("run_ts").distinct()
+    return runs.join(per_run, "run_ts", "left").select(
+        "run_ts", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                    for c in ("feed_entries", "rss_rows", "page_rows", "api_rows", "unique_rows")])

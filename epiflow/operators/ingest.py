@@ -57,8 +57,9 @@ def feed_items(responses: DataFrame, source=RSS_SOURCE) -> DataFrame:
     """Every item of the last attempt of each feed fetch, with its 0-based position.
 
     The status is not checked: any body that is well-formed RSS 2.0 yields its items."""
-    feeds = last_attempts(responses.where(F.col("source") == source).select(*FETCH_KEY, "attempt", "body"))
-    parsed = feeds.select(*FETCH_KEY, rss_items_udf("body").alias("items"))
+    parsed = responses.where(F.col("source") == source) \
+                      .select(*FETCH_KEY, "attempt", rss_items_udf("body").alias("items"))
+    parsed = last_attempts(parsed)
     return parsed.select(*FETCH_KEY, F.posexplode("items").alias("item_pos", "item")) \
                  .select(*FETCH_KEY, F.col("item_pos").cast("int"), "item.*")
 
@@ -82,9 +83,9 @@ def rss_ingest(responses: DataFrame, keywords=DEFAULT_KEYWORDS, items: DataFrame
 
 def html_report_ingest(responses: DataFrame) -> DataFrame:
     """One raw row per fetched report page: first h1, paragraph text, date span, strain."""
-    pages = last_attempts(answered(responses.where(F.col("source") == PAGE_SOURCE))
-                          .select(*FETCH_KEY, "attempt", "url", "body"))
-    parsed = pages.select(*FETCH_KEY, "url", report_page_udf("body").alias("page"))
+    pages = answered(responses.where(F.col("source") == PAGE_SOURCE)) \
+        .select(*FETCH_KEY, "attempt", "url", report_page_udf("body").alias("page"))
+    parsed = last_attempts(pages)
     return parsed.select(
         *FETCH_KEY, F.lit(PAGE_SOURCE).alias("source"), F.lit(PAGE_DATA_TYPE).alias("data_type"), "url",
         F.coalesce("page.title", F.lit(DEFAULT_PAGE_TITLE)).alias("title"),
@@ -99,40 +100,50 @@ def _record_matches(e, keywords):
     return lower_contains_any(e, keywords)
 
 
+def api_answers(responses: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
+    """Per API fetch attempt, parsed where it is read: status, error, whether the body
+    is a JSON array of objects, its length, and its capped records (first 1000 of a
+    primary; of a fallback, those of its first 50 that mention a keyword)."""
+    api = responses.where(F.col("source") == API_SOURCE) \
+                   .select(*FETCH_KEY, "attempt", "role", "status", "error", "body")
+    api = api.withColumn("_v", strict_json("body"))
+    api = api.withColumns({"_elems": array_elements("_v", "body"), "objects": all_objects("_v")})
+    records = (F.when(F.col("role") == "primary", F.slice("_elems", 1, RECORD_LIMITS["primary"]))
+               .when(F.col("role") == "fallback",
+                     F.filter(F.slice("_elems", 1, RECORD_LIMITS["fallback"]), lambda e: _record_matches(e, keywords))))
+    return api.select(*FETCH_KEY, "attempt", "role", "status", "error", "objects",
+                      F.size("_elems").alias("n"), records.alias("records"))
+
+
 def fallback_select(responses: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
     """Per run, the primary API records (first 1000), or, when the primary answered with
     a non-200 status or an empty array, the keyword-filtered first 50 fallback records.
 
     A primary with an error, or a 200 body that is not a JSON array of objects, blocks
-    the run: nothing is collected and the fallback is not consulted."""
-    api = last_attempts(responses.where(F.col("source") == API_SOURCE)
-                        .select(*FETCH_KEY, "attempt", "role", "status", "error", "body"))
-    answer = F.struct("fetch_seq", "status", "error", "body")
-    runs = api.groupBy("run_ts").agg(
-        F.min_by(answer, F.when(F.col("role") == "primary", F.col("fetch_seq"))).alias("p"),
-        F.min_by(answer, F.when(F.col("role") == "fallback", F.col("fetch_seq"))).alias("f"))
-    runs = runs.withColumns({"_pv": strict_json("p.body"), "_fv": strict_json("f.body")}) \
-               .withColumns({"_p_records": array_elements("_pv", "p.body"), "_p_objects": all_objects("_pv"),
-                             "_f_records": array_elements("_fv", "f.body"), "_f_objects": all_objects("_fv")})
-    p_records, p_objects = F.col("_p_records"), F.col("_p_objects")
-    use = (F.when(F.col("p").isNull(), "none")
-           .when(F.col("p.error").isNotNull(), "none")
-           .when((F.col("p.status") == 200) & p_objects & (F.size(p_records) > 0), "primary")
-           .when((F.col("p.status") == 200) & p_objects, "fallback")
-           .when(F.col("p.status") == 200, "none")
+    the run: nothing is collected and the fallback is not consulted. Bodies are parsed
+    before the per-run shuffle, so parsing runs with the scan's parallelism and only
+    parsed records move."""
+    answers = api_answers(responses, keywords)
+    answer = F.struct("fetch_seq", "status", "error", "objects", "n", "records")
+
+    def pick(role):
+        first_fetch_last_attempt = F.struct(F.col("fetch_seq"), (-F.col("attempt")).alias("neg_attempt"))
+        return F.min_by(answer, F.when(F.col("role") == role, first_fetch_last_attempt))
+
+    runs = answers.groupBy("run_ts").agg(pick("primary").alias("p"), pick("fallback").alias("f"))
+    p_answered = (F.col("p.status") == 200) & F.col("p.error").isNull()
+    use = (F.when(F.col("p").isNull() | F.col("p.error").isNotNull(), "none")
+           .when(p_answered & F.col("p.objects") & (F.col("p.n") > 0), "primary")
+           .when(p_answered & F.col("p.objects"), "fallback")
+           .when(p_answered, "none")
            .otherwise("fallback"))
-    f_ok = F.col("f").isNotNull() & F.col("f.error").isNull() & (F.col("f.status") == 200) & F.col("_f_objects")
-    fallback_records = F.filter(F.slice("_f_records", 1, RECORD_LIMITS["fallback"]),
-                                lambda e: _record_matches(e, keywords))
+    f_ok = F.col("f").isNotNull() & F.col("f.error").isNull() & (F.col("f.status") == 200) & F.col("f.objects")
     chosen = runs.withColumn("_use", use).select(
         "run_ts",
-        F.when(F.col("_use") == "primary", F.lit("primary"))
-         .when((F.col("_use") == "fallback") & f_ok, F.lit("fallback")).alias("role"),
-        F.when(F.col("_use") == "primary", F.col("p.fetch_seq"))
-         .when((F.col("_use") == "fallback") & f_ok, F.col("f.fetch_seq")).alias("fetch_seq"),
-        F.when(F.col("_use") == "primary", F.slice(p_records, 1, RECORD_LIMITS["primary"]))
-         .when((F.col("_use") == "fallback") & f_ok, fallback_records).alias("records"))
-    return chosen.select("run_ts", "role", "fetch_seq", F.posexplode("records").alias("item_pos", "record")) \
+        F.when(F.col("_use") == "primary", F.struct(F.lit("primary").alias("role"), "p.fetch_seq", "p.records"))
+         .when((F.col("_use") == "fallback") & f_ok,
+               F.struct(F.lit("fallback").alias("role"), "f.fetch_seq", "f.records")).alias("c"))
+    return chosen.select("run_ts", "c.role", "c.fetch_seq", F.posexplode("c.records").alias("item_pos", "record")) \
                  .select("run_ts", "role", "fetch_seq", F.col("item_pos").cast("int"), "record")
 
 

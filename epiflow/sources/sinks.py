@@ -13,7 +13,10 @@ from ..schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, CLEAN_TYPES, RAW_COLUMNS
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partition: str, fmt: str = "parquet") -> None:
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition)
+    """Replace exactly the partitions present in ``df``. Rows are first clustered by the
+    partition value, so each partition folder is written by one task as one file
+    instead of one small file per task and partition."""
+    writer = df.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition)
     if fmt == "csv":
         writer.options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
                        ignoreTrailingWhiteSpace=False, emptyValue="").csv(path)

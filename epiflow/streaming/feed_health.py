@@ -9,48 +9,16 @@ where the newest batch's row per fetch wins. State holds one small row per fetch
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions.markup import rss_items_udf
-from ..functions.text import head_chars
+from ..operators.health import attempt_outcomes, fetch_state, verdicts
 from ..operators.merge import keep_last
 from ..schemas import RESPONSES_SCHEMA
 from ..sources.sinks import MasterStore
-from ..vocabulary import FEED_PROBE_SOURCE, NO_TITLE, RSS_SOURCE, SAMPLE_TITLE_CHARS, SAMPLE_TITLES
 
 KEY = ["run_ts", "fetch_seq"]
 
 
-def attempt_outcomes(responses: DataFrame, sources=(RSS_SOURCE, FEED_PROBE_SOURCE)) -> DataFrame:
-    """Per fetch attempt: status, error, item count and sample titles (body parsed once)."""
-    feeds = responses.where(F.col("source").isin(list(sources)))
-    answered = (F.col("status") == 200) & F.col("error").isNull()
-    df = feeds.select(*KEY, "attempt", "url", "status", "error",
-                      F.when(answered, rss_items_udf("body")).alias("items"), answered.alias("answered"))
-    titles = F.transform(F.slice("items", 1, SAMPLE_TITLES),
-                         lambda it: F.when(it["has_title"], head_chars(it["title"], SAMPLE_TITLE_CHARS))
-                                     .otherwise(F.lit(NO_TITLE)))
-    return df.select(*KEY, "attempt", "url", "status", "error",
-                     F.when(F.col("answered"), F.coalesce(F.size("items"), F.lit(0))).cast("int").alias("n_items"),
-                     F.coalesce(F.when(F.col("answered"), titles), F.array().cast("array<string>")).alias("titles"))
-
-
-def fetch_state(attempts: DataFrame) -> DataFrame:
-    return attempts.groupBy(*KEY).agg(
-        F.min_by("url", "attempt").alias("url"),
-        F.max(F.when(F.col("attempt") == 1, F.col("status"))).alias("first_status"),
-        F.max(F.when(F.col("attempt") == 2, F.col("status"))).alias("retry_status"),
-        F.max_by(F.struct("status", "error", "n_items", "titles"), F.col("attempt")).alias("last"))
-
-
-def verdicts(state: DataFrame) -> DataFrame:
-    verdict = (F.when(F.col("last.error").isNotNull(), "error")
-               .when(F.coalesce(F.col("last.status") != 200, F.lit(True)), "failed")
-               .when(F.col("last.n_items") > 0, "ok").otherwise("empty"))
-    return state.select(*KEY, "url", "first_status", "retry_status", verdict.alias("verdict"),
-                        F.col("last.n_items").alias("n_items"), F.col("last.titles").alias("sample_titles"))
-
-
 def streaming_feed_health(spark: SparkSession, landing_path: str, store_path: str, checkpoint_path: str,
-                          max_files_per_trigger: int = 1) -> MasterStore:
+                          max_files_per_trigger: int = None) -> MasterStore:
     """Run until every landed responses file is processed; returns the result store."""
     store = MasterStore(spark, store_path)
 
@@ -63,8 +31,10 @@ def streaming_feed_health(spark: SparkSession, landing_path: str, store_path: st
         merged = fresh if latest is None else store.read(latest).unionByName(fresh)
         store.write(keep_last(merged, KEY, [F.col("_epoch")]), version=target)
 
-    stream = spark.readStream.schema(RESPONSES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger) \
-                  .parquet(landing_path)
+    reader = spark.readStream.schema(RESPONSES_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(landing_path)
     query = fetch_state(attempt_outcomes(stream)).writeStream.outputMode("update").foreachBatch(merge) \
         .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
     query.awaitTermination()

@@ -36,7 +36,7 @@ def _versions(store: MasterStore):
 
 
 def incremental_master(spark: SparkSession, landing_path: str, gazetteer: DataFrame, base_master: DataFrame,
-                       store_path: str, checkpoint_path: str, max_files_per_trigger: int = 1,
+                       store_path: str, checkpoint_path: str, max_files_per_trigger: int = None,
                        whole_words: bool = False) -> StreamResult:
     """Run the stream until every landed file is applied (``availableNow``); a later
     call with the same paths resumes where the last one stopped."""
@@ -60,8 +60,10 @@ def incremental_master(spark: SparkSession, landing_path: str, gazetteer: DataFr
         totals.write(cases_by_country(store.read(target)), version=target)
         applied.append(epoch_id)
 
-    stream = spark.readStream.schema(RAW_REPORTS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger) \
-                  .parquet(landing_path)
+    reader = spark.readStream.schema(RAW_REPORTS_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(landing_path)
     query = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path) \
                   .trigger(availableNow=True).start()
     query.awaitTermination()
