@@ -111,8 +111,11 @@ def text_tidy(spark, tables_dir):
 def latest_country_fatality(spark, tables_dir):
     """Cases, deaths and fatality rate by country over the latest version of each report."""
     cleaned = clean.clean_reports(_raw(spark, tables_dir), _gaz(spark, tables_dir), keep=("row_pos",))
-    latest = merge.keep_last(cleaned.withColumn("url", F.nullif("url", F.lit(""))), ["url"],
-                             [F.col("source_file"), F.col("row_pos")])
+    # Only the columns the totals need travel through the deduplication, so Catalyst
+    # prunes the cleaning steps that do not feed them (dates, payload unpacking).
+    slim = cleaned.select(F.nullif("url", F.lit("")).alias("url"), "source_file", "row_pos", "country",
+                          "confirmed_cases", "confirmed_deaths")
+    latest = merge.keep_last(slim, ["url"], [F.col("source_file"), F.col("row_pos")])
     return analytics.cases_by_country(latest)
 
 

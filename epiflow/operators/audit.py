@@ -62,11 +62,11 @@ def new_reports_per_run(raw: DataFrame) -> DataFrame:
 
 def keyword_hit_counts(raw: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
     """Per keyword: raw rows matching it in title or summary, and their distinct URLs."""
-    title, summary = F.lower(F.col("title")), F.lower(F.col("summary"))
-    kws = F.array(*[F.lit(k.lower()) for k in keywords])
-    hits = F.filter(kws, lambda k: F.coalesce(F.contains(title, k), F.lit(False))
-                    | F.coalesce(F.contains(summary, k), F.lit(False)))
-    exploded = raw.select(F.explode(hits).alias("keyword"), "url")
+    low = raw.select(F.lower("title").alias("t"), F.lower("summary").alias("s"), "url")
+    hit = [F.when(F.coalesce(F.col("t").contains(k.lower()), F.lit(False))
+                  | F.coalesce(F.col("s").contains(k.lower()), F.lit(False)), F.lit(k.lower()))
+           for k in dict.fromkeys(keywords)]
+    exploded = low.select(F.explode(F.array_compact(F.array(*hit))).alias("keyword"), "url")
     counted = exploded.groupBy("keyword").agg(F.count(F.lit(1)).alias("rows"),
                                               F.count_distinct("url").alias("urls"))
     all_kw = raw.sparkSession.createDataFrame([(k.lower(),) for k in dict.fromkeys(keywords)], "keyword string")
