@@ -17,7 +17,8 @@ def approx_daily_distinct_reports(raw: DataFrame, lg_k: int = HLL_LG_K) -> DataF
     """Per (day of run, source): exact rows and an HLL estimate of distinct URLs."""
     out = raw.groupBy(F.to_date("run_ts").alias("day"), "source").agg(
         F.count(F.lit(1)).alias("exact_rows"),
-        F.hll_sketch_agg("url", lg_k).alias("_sketch"))
+        # the sketch skips empty strings, so each URL is prefixed: '' stays a distinct value
+        F.hll_sketch_agg(F.concat(F.lit("u:"), F.col("url")), lg_k).alias("_sketch"))
     return out.select("day", "source", "exact_rows",
                       F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).cast("long").alias("approx_urls"))
 
