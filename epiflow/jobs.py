@@ -440,7 +440,8 @@ def master_csv_export(spark, tables_dir):
 
 def hourly_collection(spark, tables_dir):
     """Hourly collection over all landed fetches: raw rows kept per run (snapshots landed)."""
-    run = runs.hourly_collection(_responses(spark, tables_dir), work_dir(spark, "hourly_collection"))
+    root = work_dir(spark, "hourly_collection")
+    run = runs.hourly_collection(_responses(spark, tables_dir), root + "/raw", report_path=root + "/reports")
     return run.rows.select(*RAW_COLUMNS, "run_ts", "source_file", "row_pos")
 
 
@@ -449,7 +450,7 @@ def daily_clean_and_upsert(spark, tables_dir, run_date=DEFAULT_AS_OF):
     root = work_dir(spark, "daily_clean")
     run = runs.daily_clean_and_upsert(_raw(spark, tables_dir), _master(spark, tables_dir),
                                       tables.gazetteer(spark, tables_dir), sinks.MasterStore(spark, root + "/master"),
-                                      root + "/snapshots", run_date)
+                                      root + "/snapshots", run_date, report_path=root + "/reports")
     return run.master.select(*CLEAN_COLUMNS)
 
 
@@ -458,7 +459,7 @@ def csv_clean_and_upsert(spark, tables_dir, run_date=DEFAULT_AS_OF):
     root = work_dir(spark, "csv_clean")
     run = runs.csv_clean_and_upsert(tables.raw_files(spark, tables_dir), _master(spark, tables_dir),
                                     tables.gazetteer(spark, tables_dir), sinks.MasterStore(spark, root + "/master"),
-                                    root + "/snapshots", run_date)
+                                    root + "/snapshots", run_date, report_path=root + "/reports")
     return run.master.select(*CLEAN_COLUMNS)
 
 

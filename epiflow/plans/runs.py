@@ -39,44 +39,55 @@ class CleanRun:
     skipped: DataFrame = None
 
 
+def _report(df: DataFrame, report_path: str, name: str) -> DataFrame:
+    """Write a run's figures as a small Parquet table and return them read back."""
+    if report_path is None:
+        return df
+    path = f"{report_path.rstrip('/')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def hourly_collection(responses: DataFrame, landing_path: str, keywords=DEFAULT_KEYWORDS,
-                      fmt: str = "parquet") -> CollectionRun:
+                      fmt: str = "parquet", report_path: str = None) -> CollectionRun:
     """Turn each run's fetches into raw rows (first row per URL), land each hour's
     snapshot (a later run in the hour replaces it; an empty run changes nothing) and
-    report per-run counts."""
+    report per-run counts (written to ``report_path`` when given)."""
     rows = collected_rows(responses, keywords).checkpoint()
     raw_hourly_sink(rows, landing_path, fmt)
-    return CollectionRun(rows=rows, summary=collection_summary(responses, keywords))
+    summary = _report(collection_summary(responses, keywords), report_path, "collection_summary")
+    return CollectionRun(rows=rows, summary=summary)
 
 
 def _clean_and_upsert(cleaned: DataFrame, master: DataFrame, store: MasterStore, snapshot_path: str,
-                      run_date: str) -> CleanRun:
+                      run_date: str, report_path: str = None) -> CleanRun:
     cleaned = cleaned.checkpoint()
     daily_snapshot_sink(cleaned, snapshot_path, run_date)
     version = store.write(master_upsert(master, cleaned))
     new_master = store.read(version)
-    return CleanRun(master=new_master, version=version, summary=master_summary(new_master),
-                    dedup=upsert_stats(master, cleaned), cleaned=cleaned)
+    return CleanRun(master=new_master, version=version,
+                    summary=_report(master_summary(new_master), report_path, "master_summary"),
+                    dedup=_report(upsert_stats(master, cleaned), report_path, "dedup_stats"), cleaned=cleaned)
 
 
 def daily_clean_and_upsert(raw: DataFrame, master: DataFrame, gazetteer, store: MasterStore,
-                           snapshot_path: str, run_date: str = DEFAULT_AS_OF) -> CleanRun:
+                           snapshot_path: str, run_date: str = DEFAULT_AS_OF, report_path: str = None) -> CleanRun:
     """Clean every landed raw row, snapshot them under the run date, upsert them into
     the master (last write per URL wins) as a new version, and report figures."""
     cleaned = clean_reports(raw, Gazetteer(gazetteer) if not isinstance(gazetteer, Gazetteer) else gazetteer)
-    return _clean_and_upsert(cleaned, master, store, snapshot_path, run_date)
+    return _clean_and_upsert(cleaned, master, store, snapshot_path, run_date, report_path)
 
 
 def csv_clean_and_upsert(raw_files: DataFrame, master: DataFrame, gazetteer, store: MasterStore,
-                         snapshot_path: str, run_date: str = DEFAULT_AS_OF) -> CleanRun:
+                         snapshot_path: str, run_date: str = DEFAULT_AS_OF, report_path: str = None) -> CleanRun:
     """The daily run over landed raw CSV files: read readable files by header, clean,
     snapshot and upsert; also lists skipped files and per-file load figures."""
     records = csv_records(raw_files).checkpoint()
     raw = raw_conform(records).withColumnRenamed("file_name", "source_file")
     gaz = Gazetteer(gazetteer) if not isinstance(gazetteer, Gazetteer) else gazetteer
-    run = _clean_and_upsert(clean_reports(raw, gaz), master, store, snapshot_path, run_date)
-    run.load_stats = file_load_stats(records)
-    run.skipped = skipped_files(records)
+    run = _clean_and_upsert(clean_reports(raw, gaz), master, store, snapshot_path, run_date, report_path)
+    run.load_stats = _report(file_load_stats(records), report_path, "file_load_stats")
+    run.skipped = _report(skipped_files(records), report_path, "skipped_files")
     return run
 
 

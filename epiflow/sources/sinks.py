@@ -12,11 +12,18 @@ from ..operators.merge import blank_to_null
 from ..schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, CLEAN_TYPES, RAW_COLUMNS
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition: str, fmt: str = "parquet") -> None:
-    """Replace exactly the partitions present in ``df``. Rows are first clustered by the
-    partition value, so each partition folder is written by one task as one file
-    instead of one small file per task and partition."""
-    writer = df.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition)
+def _dynamic_overwrite(df: DataFrame, path: str, partition: str, fmt: str = "parquet",
+                       cluster: bool = False) -> None:
+    """Replace exactly the partitions present in ``df``.
+
+    With ``cluster`` the rows are first hash-partitioned by the partition value, so each
+    partition folder is written by one task as one file; use it only when every
+    partition is bounded in size (one collection run per hour). Without it each task
+    writes its own file into every partition it holds, which keeps a single large
+    partition (a whole day's snapshot) spread over all tasks."""
+    if cluster:
+        df = df.repartition(partition)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition)
     if fmt == "csv":
         writer.options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
                        ignoreTrailingWhiteSpace=False, emptyValue="").csv(path)
@@ -40,7 +47,7 @@ def raw_hourly_sink(raw: DataFrame, path: str, fmt: str = "parquet") -> None:
     df = df.join(latest, "snapshot_hour").where(F.col("run_ts") == F.col("_latest"))
     out = blank_to_null(df.select(*RAW_COLUMNS, "run_ts", "row_pos", "snapshot_hour"),
                         [c for c in RAW_COLUMNS if c not in ("confirmed_cases", "confirmed_deaths")])
-    _dynamic_overwrite(out, path, "snapshot_hour", fmt)
+    _dynamic_overwrite(out, path, "snapshot_hour", fmt, cluster=True)
 
 
 def read_hourly(spark: SparkSession, path: str) -> DataFrame:

@@ -230,3 +230,51 @@ def test_html_report_ingest(spark, folder):
     df = jobs.html_report_ingest(spark, folder)
     cols = list(rows[0]) if rows else ["run_ts"]
     assert got(df, cols) == want(rows, cols)
+
+
+DEFAULTS = {"source": "Unknown", "strain": "Unknown", "data_type": "Unknown", "title": "", "summary": "", "url": "",
+            "published_date": "", "collected_at": ""}
+
+
+def conformed_csv(spark, folder):
+    csv.field_size_limit(1 << 30)
+    out = []
+    for name, (status, header, recs) in csv_files(spark, folder).items():
+        for pos, rec in enumerate(recs):
+            d = {"source_file": name, "row_pos": pos}
+            for c in RAW_COLUMNS:
+                if c in header:
+                    i = header.index(c)
+                    v = rec[i] if i < len(rec) else None
+                    v = None if v == "" else v
+                    d[c] = whole(v) if c in ("confirmed_cases", "confirmed_deaths") else v
+                else:
+                    d[c] = DEFAULTS.get(c)
+            out.append(d)
+    return out
+
+
+def test_raw_conform(spark, folder):
+    rows = [dict(r, file_name=r["source_file"]) for r in conformed_csv(spark, folder)]
+    df = jobs.raw_conform(spark, folder)
+    g, w = got(df), want(rows, df.columns)
+    assert g == w, diff(g, w)
+
+
+def test_csv_clean_and_upsert(spark, folder):
+    gaz = [(r.priority, r.alias, r.country) for r in tables.gazetteer(spark, folder).collect()]
+    clean = [pyref.clean_row(r, gaz) for r in conformed_csv(spark, folder)]
+    master = [r.asDict() for r in tables.master_prior(spark, folder).collect()]
+    rows = upserted(master, clean, lambda r: (r["source_file"], r["row_pos"]))
+    g, w = got(jobs.csv_clean_and_upsert(spark, folder)), want(rows, CLEAN_COLUMNS)
+    assert g == w, diff(g, w)
+
+
+def test_daily_snapshot_sink(spark, folder):
+    import datetime
+    _, clean = cleaned_rows(spark, folder)
+    rows = [dict(blank_to_none({k: v for k, v in r.items() if k != "landed_at"}),
+                 snapshot_date=datetime.date(2026, 9, 1)) for r in clean]
+    df = jobs.daily_snapshot_sink(spark, folder)
+    g, w = got(df), want(rows, df.columns)
+    assert g == w, diff(g, w)
