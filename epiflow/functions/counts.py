@@ -37,7 +37,10 @@ def gated_extract(low, pattern: str, gate: str) -> Column:
 def ranked_count(text, patterns) -> Column:
     """The first pattern that matches anywhere wins, at its leftmost match; its digit
     run is the count, null when it does not fit a long. Null or '' text gives null.
-    (?U) makes \\s match every Unicode space, no-break space included."""
+    (?U) makes \\s match every Unicode space, no-break space included.
+
+    Single-expression form for ad-hoc use; ``operators.clean.extract_counts`` stages
+    the captures as columns and is the one the jobs use."""
     low = F.lower(col(text))
     expr = None
     for p in patterns:

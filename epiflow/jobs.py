@@ -11,10 +11,11 @@ from .operators import analytics, approx, audit, clean, health, ingest, linkage,
 from .operators.curated import curated_load as _curated_load
 from .operators.gazetteer import Gazetteer
 from .plans import runs
-from .schemas import CLEAN_COLUMNS, RAW_COLUMNS
+from .functions.text import lower_contains_any
+from .schemas import CDC_COLUMNS, CLEAN_COLUMNS, RAW_COLUMNS
 from .session import work_dir
 from .sources import csv_files, sinks, tables
-from .vocabulary import DEFAULT_AS_OF
+from .vocabulary import DEFAULT_AS_OF, DEFAULT_KEYWORDS
 
 
 def _gaz(spark, tables_dir):
@@ -60,14 +61,12 @@ def date_normalize(spark, tables_dir):
 
 def case_count_extract(spark, tables_dir):
     """Case count read from every raw row's summary."""
-    from .functions.counts import case_count
-    return _raw(spark, tables_dir).select("source_file", "row_pos", case_count("summary").alias("cases"))
+    return clean.extract_counts(_raw(spark, tables_dir)).select("source_file", "row_pos", "cases")
 
 
 def death_count_extract(spark, tables_dir):
     """Death count read from every raw row's summary."""
-    from .functions.counts import death_count
-    return _raw(spark, tables_dir).select("source_file", "row_pos", death_count("summary").alias("deaths"))
+    return clean.extract_counts(_raw(spark, tables_dir)).select("source_file", "row_pos", "deaths")
 
 
 def count_backfill(spark, tables_dir):
@@ -89,7 +88,6 @@ def strain_tag(spark, tables_dir):
 
 def surveillance_json_unpack(spark, tables_dir):
     """The six surveillance fields unpacked from API rows' JSON summaries."""
-    from .schemas import CDC_COLUMNS
     return clean.surveillance_json_unpack(_raw(spark, tables_dir)).select("source_file", "row_pos", *CDC_COLUMNS)
 
 
@@ -156,6 +154,11 @@ def state_weekly_trend(spark, tables_dir):
     return analytics.state_weekly_trend(_master(spark, tables_dir))
 
 
+def strain_weekly_trend(spark, tables_dir):
+    """Weekly cases and deaths per strain."""
+    return analytics.strain_weekly_trend(_master(spark, tables_dir))
+
+
 def country_daily_trend(spark, tables_dir):
     """Outbreak totals per country and publication day."""
     return analytics.country_daily_trend(_master(spark, tables_dir))
@@ -270,8 +273,6 @@ def dedup_keep_last(spark, tables_dir):
 
 def keyword_filter(spark, tables_dir):
     """Raw rows whose title or summary mentions the topic vocabulary."""
-    from .functions.text import lower_contains_any
-    from .vocabulary import DEFAULT_KEYWORDS
     raw = _raw(spark, tables_dir)
     return raw.where(lower_contains_any("title", DEFAULT_KEYWORDS) | lower_contains_any("summary", DEFAULT_KEYWORDS))
 

@@ -62,6 +62,13 @@ def state_weekly_trend(master: DataFrame, country="United States") -> DataFrame:
     return totals_by(df, ["state_province", "week_start"], rate=False)
 
 
+def strain_weekly_trend(master: DataFrame) -> DataFrame:
+    """Weekly (Monday-based) reports, cases and deaths per strain by publication week,
+    for rows with a real yyyy-MM-dd publication date; null strain forms its own group."""
+    df = with_day(master).withColumn("week_start", F.trunc("day", "week"))
+    return totals_by(df, ["strain", "week_start"], rate=False)
+
+
 def dashboard_slice(master: DataFrame, countries=("Chile", "Argentina", "United States"),
                     start="2025-12-01", end="2026-02-28", strains=None) -> DataFrame:
     """Rows passing every filter that is set; rows are returned unchanged."""

@@ -9,8 +9,9 @@ planned by Spark as two aggregation levels, so no group is ever gathered whole.
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.dates import iso_day
-from ..functions.text import lower_contains_any, ustrip
+from ..functions.text import ustrip
 from ..vocabulary import DEFAULT_KEYWORDS, SURVEILLANCE_MARKER
+from .clean import count_backfill, date_normalize
 from .gazetteer import Gazetteer
 
 
@@ -20,7 +21,6 @@ def _hours_between(start, end):
 
 def unparsed_date_audit(raw: DataFrame) -> DataFrame:
     """Per source: rows, rows whose normalised published date is not an ISO date, rows without one."""
-    from .clean import date_normalize
     pub = F.col("published_date")
     return date_normalize(raw.select("source", "published_date"), ["published_date"]).groupBy("source").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -119,7 +119,6 @@ def count_revision_log(raw: DataFrame) -> DataFrame:
     (url, source_file) group finds in-file predecessors, and a window over the much
     smaller per-file summary (one row per URL and file) supplies the predecessor of each
     file's first version. Identical repeated rows compare equal and drop out."""
-    from .clean import count_backfill
     df = count_backfill(raw.where(F.col("url").isNotNull() & (F.col("url") != ""))).select(
         "url", "source_file", "row_pos",
         F.col("confirmed_cases").alias("cases"), F.col("confirmed_deaths").alias("deaths"))

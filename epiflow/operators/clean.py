@@ -69,29 +69,38 @@ def date_normalize(df: DataFrame, columns=("published_date", "collected_at"), ou
     return df.drop(*[t for pair in tmp.values() for t in pair])
 
 
-def _ranked(prefix, n, given):
+def _ranked(prefix, n):
     expr = None
     for i in range(n):
         g = F.col(f"{prefix}{i}")
         expr = F.when(g != "", g.try_cast("long")) if expr is None else expr.when(g != "", g.try_cast("long"))
-    return F.coalesce(F.col(given), expr)
+    return expr.otherwise(F.lit(None).cast("long"))
 
 
-def count_backfill(df: DataFrame, text="summary") -> DataFrame:
-    """A given count wins (zero included); each missing count is read from the text by
-    its ranked patterns (the first pattern matching anywhere wins, at its leftmost
-    match; a value too large for a long gives null)."""
+def extract_counts(df: DataFrame, text="summary", cases_out="cases", deaths_out="deaths") -> DataFrame:
+    """Case and death counts read from ``text`` by their ranked patterns: the first
+    pattern matching anywhere wins, at its leftmost match; a value too large for a
+    long gives null; null or '' text gives null. Each regex runs once per row, and only
+    on texts containing the pattern's literal word."""
     df = df.withColumn("_cb_low", F.lower(F.col(text)))
     low = F.col("_cb_low")
     extracts = {f"_cb_c{i}": gated_extract(low, p, g) for i, (p, g) in enumerate(zip(CASE_PATTERNS, CASE_GATES))}
     extracts.update({f"_cb_d{i}": gated_extract(low, p, g)
                      for i, (p, g) in enumerate(zip(DEATH_PATTERNS, DEATH_GATES))})
     df = df.withColumns(extracts)
-    df = df.withColumns({"confirmed_cases": _ranked("_cb_c", len(CASE_PATTERNS), "confirmed_cases"),
-                         "confirmed_deaths": _ranked("_cb_d", len(DEATH_PATTERNS), "confirmed_deaths")})
+    df = df.withColumns({cases_out: _ranked("_cb_c", len(CASE_PATTERNS)),
+                         deaths_out: _ranked("_cb_d", len(DEATH_PATTERNS))})
     return df.drop("_cb_low", *extracts)
 
 
+def count_backfill(df: DataFrame, text="summary") -> DataFrame:
+    """A given count wins (zero included); each missing count is read from the text."""
+    df = extract_counts(df, text, "_cb_cases", "_cb_deaths")
+    return df.withColumns({"confirmed_cases": F.coalesce(F.col("confirmed_cases"), F.col("_cb_cases")),
+                           "confirmed_deaths": F.coalesce(F.col("confirmed_deaths"), F.col("_cb_deaths"))}) \
+             .drop("_cb_cases", "_cb_deaths")
+
+
 def fatality_rate(df: DataFrame) -> DataFrame:
     return df.withColumn("case_fatality_rate", case_fatality_rate("confirmed_cases", "confirmed_deaths"))
 

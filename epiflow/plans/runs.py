@@ -8,7 +8,7 @@ recomputes from the checkpoint rather than from the landed payloads.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 from ..operators.analytics import master_summary
 from ..operators.clean import clean_reports
