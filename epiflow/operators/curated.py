@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.counts import whole_number
+from .merge import master_upsert, order_key
 from ..functions.text import ustrip
 from ..schemas import CDC_COLUMNS, CLEAN_COLUMNS
 from ..vocabulary import CURATED_FILE_NAME, DEFAULT_AS_OF
@@ -25,3 +26,12 @@ def curated_load(records: DataFrame, as_of=DEFAULT_AS_OF, file_name=CURATED_FILE
     )
     cols.update({c: F.lit(None).cast("string") for c in CDC_COLUMNS})
     return records.select(*[cols[c].alias(c) for c in CLEAN_COLUMNS], "entry_seq")
+
+
+def curated_upsert(master: DataFrame, curated: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Overlay hand-entered records on the master in entry order: conformed rows rank
+    after every master row, the last entry per URL wins whole, and curated rows keep
+    their own fatality rate (0.0 included)."""
+    conformed = curated if "case_fatality_rate" in curated.columns and \
+        dict(curated.dtypes).get("case_fatality_rate") == "double" else curated_load(curated, as_of)
+    return master_upsert(master, conformed, batch_key=order_key(1, pos="entry_seq"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from ..operators.analytics import master_summary
 from ..operators.clean import clean_reports
-from ..operators.curated import curated_load
+from ..operators.curated import curated_load, curated_upsert
 from ..operators.gazetteer import Gazetteer
 from ..operators.health import collection_summary
 from ..operators.ingest import collected_rows
@@ -99,7 +99,7 @@ def curated_seed_publish(records: DataFrame, master: DataFrame, store: MasterSto
     conformed.drop("entry_seq").write.mode("overwrite").options(
         header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
         emptyValue="").csv(side_copy_path)
-    version = store.write(master_upsert(master, conformed, batch_key=order_key(1, pos="entry_seq")))
+    version = store.write(curated_upsert(master, conformed))
     new_master = store.read(version)
     return CleanRun(master=new_master, version=version, summary=master_summary(new_master),
                     dedup=upsert_stats(master, conformed), cleaned=conformed)

@@ -101,6 +101,10 @@ class MasterStore:
             return self.spark.createDataFrame([], schema or CLEAN_SCHEMA)
         return self.spark.read.parquet(f"{self.path}/version={version}")
 
+    def export_csv(self, path: str, version=None) -> None:
+        """Export the given or latest version as one headed CSV file for BI tools."""
+        master_csv_export(self.read(version), path)
+
     def write(self, df: DataFrame, version=None) -> int:
         """Write ``df`` as a new version (or as ``version`` when given) and return it."""
         version = (self.latest_version() or 0) + 1 if version is None else version
