@@ -1,20 +1,24 @@
 """Streaming master maintenance.
 
-Raw snapshot files are read as a file stream. Each micro-batch is cleaned and upserted
-into the master inside ``foreachBatch``, and the result is written as master version
-``epoch + 1`` (version 0 is the starting master).
-
-Every stored row keeps its order key (phase, landed_at, source_file, row_pos), and the
-upsert keeps the greatest key per URL. That makes the result independent of how
-arrivals are cut into micro-batches, and makes applying a batch twice harmless. A
-replayed epoch whose version is already committed is skipped; one that failed midway
-rewrites its version folder. Late files are never dropped (no watermark): a late file
-wins over earlier-landed rows of the same URL because its landing time is greater.
+Raw snapshot files are read as a file stream. Each micro-batch is cleaned inside
+``foreachBatch`` and committed as a new master version: its rows, with their order
+key (phase, landed_at, source_file, row_pos), are written as the delta
+``deltas/epoch=<n>``, so a batch costs what the batch holds, not what the master holds.
+``StreamingMaster.read(epoch)`` returns the master as of any applied batch. Every
+``compact_every`` batches the deltas are merged into a full version
+``master/version=<epoch + 1>`` (version 0 is the starting master), which bounds the
+merge work of readers.
+
+The master is the greatest order key per URL over the latest version and the deltas
+written after it. Keeping the greatest key is commutative and idempotent, so the result
+does not depend on how arrivals are cut into micro-batches, and a replayed epoch simply
+rewrites its own delta. Late files are never dropped (no watermark): a late file wins
+over earlier-landed rows of the same URL because its landing time is greater.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.analytics import cases_by_country
 from ..operators.clean import clean_reports
@@ -26,7 +30,7 @@ from ..sources.sinks import MasterStore
 
 @dataclass
 class StreamResult:
-    master: MasterStore
+    master: "StreamingMaster"
     totals: MasterStore
     batches: int
 
@@ -35,29 +39,71 @@ def _versions(store: MasterStore):
     return store._versions()
 
 
+class StreamingMaster:
+    """Compacted master versions plus the per-batch deltas written after them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.versions = MasterStore(spark, self.path + "/master")
+        self.deltas_path = self.path + "/deltas"
+
+    def write_delta(self, keyed: DataFrame, epoch: int) -> None:
+        keyed.select(*CLEAN_COLUMNS, "_order").write.mode("overwrite").parquet(f"{self.deltas_path}/epoch={epoch}")
+
+    def _has_deltas(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.deltas_path)
+        return root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(root)
+
+    def _deltas_between(self, first_epoch: int, last_epoch=None) -> DataFrame:
+        if not self._has_deltas():
+            return None
+        deltas = self.spark.read.parquet(self.deltas_path)
+        if "epoch" not in deltas.columns:
+            return None
+        cond = F.col("epoch") >= first_epoch
+        if last_epoch is not None:
+            cond = cond & (F.col("epoch") <= last_epoch)
+        return deltas.where(cond).drop("epoch")
+
+    def read_keyed(self, epoch=None) -> DataFrame:
+        """The master with its order keys, as of the latest batch or as of batch
+        ``epoch``: the newest compacted version that batch had reached, merged with
+        the deltas written after it up to that batch."""
+        committed = _versions(self.versions)
+        version = committed[-1] if epoch is None else max(v for v in committed if v <= epoch + 1)
+        base = self.versions.read(version)
+        deltas = self._deltas_between(version, epoch)
+        return base if deltas is None else master_upsert(base, deltas, keep_order=True)
+
+    def compact(self, epoch: int) -> None:
+        target = epoch + 1
+        if target not in _versions(self.versions):
+            self.versions.write(self.read_keyed(), version=target)
+
+    def read(self, epoch=None) -> DataFrame:
+        return self.read_keyed(epoch).select(*CLEAN_COLUMNS)
+
+
 def incremental_master(spark: SparkSession, landing_path: str, gazetteer: DataFrame, base_master: DataFrame,
                        store_path: str, checkpoint_path: str, max_files_per_trigger: int = None,
-                       whole_words: bool = False) -> StreamResult:
+                       whole_words: bool = False, compact_every: int = 8) -> StreamResult:
     """Run the stream until every landed file is applied (``availableNow``); a later
     call with the same paths resumes where the last one stopped."""
-    store = MasterStore(spark, store_path + "/master")
+    store = StreamingMaster(spark, store_path)
     totals = MasterStore(spark, store_path + "/country_totals")
     gaz = Gazetteer(gazetteer)
-    if store.latest_version() is None:
-        store.write(with_order(base_master, order_key(0, pos="row_pos")), version=0)
+    if store.versions.latest_version() is None:
+        store.versions.write(with_order(base_master, order_key(0, pos="row_pos")), version=0)
     applied = []
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        target = epoch_id + 1
-        committed = _versions(store)
-        if target in committed:
-            return
-        base = max(v for v in committed if v < target)
-        current = store.read(base)
         cleaned = clean_reports(batch, gaz, whole_words, keep=("row_pos", "landed_at"))
-        keyed = with_order(cleaned, order_key(1, landed="landed_at", name="source_file", pos="row_pos"))
-        store.write(master_upsert(current, keyed, keep_order=True), version=target)
-        totals.write(cases_by_country(store.read(target)), version=target)
+        store.write_delta(with_order(cleaned, order_key(1, landed="landed_at", name="source_file", pos="row_pos")),
+                          epoch_id)
+        if (epoch_id + 1) % compact_every == 0:
+            store.compact(epoch_id)
+        totals.write(cases_by_country(store.read()), version=epoch_id + 1)
         applied.append(epoch_id)
 
     reader = spark.readStream.schema(RAW_REPORTS_SCHEMA)
@@ -71,11 +117,11 @@ def incremental_master(spark: SparkSession, landing_path: str, gazetteer: DataFr
 
 
 def read_master(result: StreamResult) -> DataFrame:
-    return result.master.read().select(*CLEAN_COLUMNS)
+    return result.master.read()
 
 
 def read_country_totals(result: StreamResult) -> DataFrame:
-    """Country totals of the latest master version (of the starting master when no
+    """Country totals after the latest applied batch (of the starting master when no
     batch has been applied yet)."""
     if result.totals.latest_version() is None:
         return cases_by_country(read_master(result))
