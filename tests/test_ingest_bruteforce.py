@@ -68,3 +68,28 @@ def test_json_shape_profile(spark, folder):
 def test_feed_health(spark, folder):
     got, want = got_rows(jobs.feed_health(spark, folder)), want_rows(ref.feed_health(responses(spark, folder)))
     assert got == want, diff(got, want)
+
+
+def test_record_keyword_filter(spark, folder):
+    rows = []
+    for r in ref.distinct(responses(spark, folder)):
+        if r["source"] != "CDC_API" or r["role"] != "fallback" or r["status"] != 200 or r["error"] is not None:
+            continue
+        ok, v = ref.loads(r["body"])
+        if ok and isinstance(v, list):
+            rows += [(r["run_ts"], r["fetch_seq"], i, ref.canon(e)) for i, e in enumerate(v)
+                     if ref.on_topic(json.dumps(e))]
+    got, want = got_rows(jobs.record_keyword_filter(spark, folder), {"record"}), want_rows(rows)
+    assert got == want, diff(got, want)
+
+
+def test_source_union_counts(spark, folder):
+    resp = responses(spark, folder)
+    want = Counter()
+    for run, seq, i, *_ in ref.rss_rows(resp):
+        want[(run, 1, seq, i)] += 1
+    for run, role, i, *_ in ref.api_rows(resp):
+        want[(run, 3, ref.api_selection(resp)[run][1], i)] += 1
+    df = jobs.source_union(spark, folder)
+    got = got_rows(df.where("source_rank != 2").select("run_ts", "source_rank", "fetch_seq", "item_pos"))
+    assert got == want_rows(list(want.elements())), diff(got, want_rows(list(want.elements())))

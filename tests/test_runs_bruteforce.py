@@ -278,3 +278,11 @@ def test_daily_snapshot_sink(spark, folder):
     df = jobs.daily_snapshot_sink(spark, folder)
     g, w = got(df), want(rows, df.columns)
     assert g == w, diff(g, w)
+
+
+def test_schema_drift_union(spark, folder):
+    master = [r.asDict() for r in tables.master_prior(spark, folder).collect()]
+    rows = [dict(r, entry_seq=None) for r in master] + [dict(r, row_pos=None) for r in curated(spark, folder)]
+    df = jobs.schema_drift_union(spark, folder)
+    g, w = got(df), want(rows, df.columns)
+    assert g == w, diff(g, w)
