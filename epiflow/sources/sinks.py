@@ -75,7 +75,7 @@ class MasterStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
-    def _versions(self):
+    def versions(self):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
@@ -91,7 +91,7 @@ class MasterStore:
         return sorted(out)
 
     def latest_version(self):
-        v = self._versions()
+        v = self.versions()
         return v[-1] if v else None
 
     def read(self, version=None, schema=None) -> DataFrame:

@@ -24,7 +24,7 @@ def streaming_feed_health(spark: SparkSession, landing_path: str, store_path: st
 
     def merge(updates: DataFrame, epoch_id: int) -> None:
         target = epoch_id + 1
-        if target in store._versions():
+        if target in store.versions():
             return
         fresh = updates.withColumn("_epoch", F.lit(epoch_id).cast("long"))
         latest = store.latest_version()

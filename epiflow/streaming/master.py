@@ -35,10 +35,6 @@ class StreamResult:
     batches: int
 
 
-def _versions(store: MasterStore):
-    return store._versions()
-
-
 class StreamingMaster:
     """Compacted master versions plus the per-batch deltas written after them."""
 
@@ -70,7 +66,7 @@ class StreamingMaster:
         """The master with its order keys, as of the latest batch or as of batch
         ``epoch``: the newest compacted version that batch had reached, merged with
         the deltas written after it up to that batch."""
-        committed = _versions(self.versions)
+        committed = self.versions.versions()
         version = committed[-1] if epoch is None else max(v for v in committed if v <= epoch + 1)
         base = self.versions.read(version)
         deltas = self._deltas_between(version, epoch)
@@ -78,7 +74,7 @@ class StreamingMaster:
 
     def compact(self, epoch: int) -> None:
         target = epoch + 1
-        if target not in _versions(self.versions):
+        if target not in self.versions.versions():
             self.versions.write(self.read_keyed(), version=target)
 
     def read(self, epoch=None) -> DataFrame:
