@@ -1,9 +1,9 @@
 """End-to-end batch runs.
 
-Each run materialises its central intermediate once with ``checkpoint()`` (written to
-the shared ``spark.checkpoint.dir``), so the snapshot write, the upsert and the
-figures read it instead of recomputing the parse and clean, and a lost executor
-recomputes from the checkpoint rather than from the landed payloads.
+Each run materialises its central intermediate once -- with ``checkpoint()`` (written
+to the shared ``spark.checkpoint.dir``) or as the snapshot it must write anyway -- so
+the later writes and figures read it instead of recomputing the parse and clean, and a
+lost executor recomputes from that copy rather than from the landed payloads.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ from ..operators.health import collection_summary
 from ..operators.ingest import collected_rows
 from ..operators.merge import master_upsert, order_key, upsert_stats
 from ..sources.csv_files import csv_records, file_load_stats, raw_conform, skipped_files
-from ..sources.sinks import MasterStore, daily_snapshot_sink, raw_hourly_sink
+from ..sources.sinks import MasterStore, daily_snapshot_sink, raw_hourly_sink, read_daily
 from ..vocabulary import DEFAULT_AS_OF, DEFAULT_KEYWORDS
 
 
@@ -61,8 +61,12 @@ def hourly_collection(responses: DataFrame, landing_path: str, keywords=DEFAULT_
 
 def _clean_and_upsert(cleaned: DataFrame, master: DataFrame, store: MasterStore, snapshot_path: str,
                       run_date: str, report_path: str = None) -> CleanRun:
-    cleaned = cleaned.checkpoint()
+    # The day's snapshot is written once and read back as the upsert's input: it cuts
+    # the lineage (a lost executor re-reads the snapshot instead of re-cleaning) without
+    # writing the cleaned rows a second time. The snapshot stores '' as null, as the
+    # upsert does anyway.
     daily_snapshot_sink(cleaned, snapshot_path, run_date)
+    cleaned = read_daily(cleaned.sparkSession, snapshot_path, run_date).drop("snapshot_date")
     version = store.write(master_upsert(master, cleaned))
     new_master = store.read(version)
     return CleanRun(master=new_master, version=version,
