@@ -5,7 +5,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Session settings the jobs are written for: adaptive execution (runtime coalescing and
-# skew-join splitting), UTC so zone-less timestamps never shift, and no web UI.
+# skew-join splitting), UTC so zone-less timestamps never shift, no web UI, and JSON
+# objects with a repeated key read with the last value (as JSON parsers commonly do)
+# instead of being rejected.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -14,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -191,3 +191,10 @@ def test_whole_number(spark, as_text, expected):
     from epiflow.functions.counts import whole_number
     df = spark.createDataFrame([(as_text,)], "t string")
     assert df.select(whole_number("t").alias("v")).first().v == expected
+
+
+def test_repeated_json_key_keeps_last_value(spark):
+    df = clean.surveillance_json_unpack(raw(spark, [{"source": "CDC_API",
+                                                     "summary": '{"group": "a", "group": "b", "sex": 1.5}'}]))
+    r = df.first()
+    assert (r.cdc_group, r.cdc_sex) == ("b", "1.5")
