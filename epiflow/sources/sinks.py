@@ -75,7 +75,8 @@ class MasterStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
-    def versions(self):
+    def _version_dirs(self):
+        """(version, committed) for every version folder present."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
@@ -85,11 +86,15 @@ class MasterStore:
         out = []
         for st in fs.listStatus(root):
             name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("version=") and \
-                    fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
+            if st.isDirectory() and name.startswith("version="):
+                done = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+                out.append((int(name.split("=", 1)[1]), done))
         return sorted(out)
 
+    def versions(self):
+        """Committed versions, ascending."""
+        return [v for v, done in self._version_dirs() if done]
+
     def latest_version(self):
         v = self.versions()
         return v[-1] if v else None
@@ -106,9 +111,18 @@ class MasterStore:
         master_csv_export(self.read(version), path)
 
     def write(self, df: DataFrame, version=None) -> int:
-        """Write ``df`` as a new version (or as ``version`` when given) and return it."""
-        version = (self.latest_version() or 0) + 1 if version is None else version
-        df.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        """Write ``df`` as a new version and return its number.
+
+        Without ``version`` the number is one above every version folder present,
+        committed or not, and the write refuses to touch an existing folder. With
+        ``version`` (a streaming epoch) the folder is rewritten, so a replayed epoch
+        replaces its own earlier, possibly partial, output."""
+        if version is None:
+            present = [v for v, _ in self._version_dirs()]
+            version = max(present) + 1 if present else 1
+            df.write.mode("errorifexists").parquet(f"{self.path}/version={version}")
+        else:
+            df.write.mode("overwrite").parquet(f"{self.path}/version={version}")
         return version
 
 
