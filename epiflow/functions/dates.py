@@ -86,18 +86,6 @@ def iso_from_parts(parts) -> Column:
     return F.when(parts.isNotNull(), _iso_from_parts(parts))
 
 
-def normalize_date(c) -> Column:
-    """Null or '' gives null. Otherwise the stripped text; when it fits one of the
-    known layouts in full, the written calendar date as yyyy-MM-dd (no zone shift).
-
-    Single-expression form; ``operators.clean.date_normalize`` stages the same steps as
-    columns, which keeps generated code small when several dates are normalised."""
-    c = col(c)
-    s = ustrip(c)
-    return F.when(c.isNull() | (c == ""), F.lit(None).cast("string")) \
-            .otherwise(F.coalesce(iso_from_parts(date_parts(s)), s))
-
-
 def iso_day(c) -> Column:
     """The date when ``c`` is a real calendar date written exactly as yyyy-MM-dd, else null."""
     c = col(c)

@@ -45,10 +45,3 @@ def all_objects(v) -> Column:
     v = col(v)
     elems = F.try_variant_get(v, "$", "array<variant>")
     return (json_kind(v) == "array") & F.forall(elems, lambda e: json_kind(e) == "object")
-
-
-def object_field_text(record, key: str) -> Column:
-    """Value of ``key`` in a JSON object text: strings as is, other values as JSON text,
-    null for JSON null or an absent key."""
-    return F.get_json_object(col(record), "$." + key) if key.isidentifier() else \
-        F.get_json_object(col(record), "$['" + key + "']")

@@ -39,7 +39,7 @@ def rss_items(body):
     if body is None:
         return None
     try:
-        root = ElementTree.fromstring(body.encode("utf-8"))
+        root = ElementTree.fromstring(body.encode("utf-8"), ElementTree.XMLParser(encoding="utf-8"))
     except (ElementTree.ParseError, ValueError):
         return None
     if root.tag != "rss":
@@ -90,10 +90,12 @@ class _Node:
         self.tag, self.attrs, self.children = tag, attrs, []
 
     def walk(self):
-        yield self
-        for c in self.children:
-            if isinstance(c, _Node):
-                yield from c.walk()
+        """This element and those below it, in document order, however deep they lie."""
+        stack = [self]
+        while stack:
+            node = stack.pop()
+            yield node
+            stack.extend(c for c in reversed(node.children) if isinstance(c, _Node))
 
     def text(self):
         """Every text node below, each stripped, joined with nothing."""

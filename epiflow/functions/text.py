@@ -19,10 +19,6 @@ def ustrip(c) -> Column:
     return F.regexp_replace(col(c), _EDGE_WHITESPACE, "")
 
 
-def empty_to_null(c) -> Column:
-    return F.nullif(col(c), F.lit(""))
-
-
 def tidy(c) -> Column:
     """Null or '' gives null; otherwise the stripped text (blanks only give '')."""
     c = col(c)

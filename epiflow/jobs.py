@@ -11,11 +11,10 @@ from .operators import analytics, approx, audit, clean, health, ingest, linkage,
 from .operators.curated import curated_load as _curated_load
 from .operators.gazetteer import Gazetteer
 from .plans import runs
-from .functions.text import lower_contains_any
 from .schemas import CDC_COLUMNS, CLEAN_COLUMNS, RAW_COLUMNS
 from .session import work_dir
 from .sources import csv_files, sinks, tables
-from .vocabulary import DEFAULT_AS_OF, DEFAULT_KEYWORDS
+from .vocabulary import DEFAULT_AS_OF
 
 
 def _gaz(spark, tables_dir):
@@ -273,8 +272,7 @@ def dedup_keep_last(spark, tables_dir):
 
 def keyword_filter(spark, tables_dir):
     """Raw rows whose title or summary mentions the topic vocabulary."""
-    raw = _raw(spark, tables_dir)
-    return raw.where(lower_contains_any("title", DEFAULT_KEYWORDS) | lower_contains_any("summary", DEFAULT_KEYWORDS))
+    return ingest.keyword_filter(_raw(spark, tables_dir))
 
 
 def dedup_stats(spark, tables_dir):

@@ -7,7 +7,7 @@ projection, so a scan, the cleaning and the next shuffle run as one stage.
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..functions.counts import CASE_GATES, CASE_PATTERNS, DEATH_GATES, DEATH_PATTERNS, gated_extract
+from ..functions import counts
 from ..functions.dates import date_parts, iso_from_parts
 from ..functions.jsonx import json_kind, strict_json
 from ..functions.rates import case_fatality_rate
@@ -69,28 +69,17 @@ def date_normalize(df: DataFrame, columns=("published_date", "collected_at"), ou
     return df.drop(*[t for pair in tmp.values() for t in pair])
 
 
-def _ranked(prefix, n):
-    expr = None
-    for i in range(n):
-        g = F.col(f"{prefix}{i}")
-        expr = F.when(g != "", g.try_cast("long")) if expr is None else expr.when(g != "", g.try_cast("long"))
-    return expr.otherwise(F.lit(None).cast("long"))
-
-
 def extract_counts(df: DataFrame, text="summary", cases_out="cases", deaths_out="deaths") -> DataFrame:
-    """Case and death counts read from ``text`` by their ranked patterns: the first
-    pattern matching anywhere wins, at its leftmost match; a value too large for a
-    long gives null; null or '' text gives null. Each regex runs once per row, and only
-    on texts containing the pattern's literal word."""
-    df = df.withColumn("_cb_low", F.lower(F.col(text)))
+    """Case and death counts read from ``text``: of the mentions in it the best-ranked kind wins, at
+    its leftmost place; a value too large for a long gives null; null or '' text gives null."""
     low = F.col("_cb_low")
-    extracts = {f"_cb_c{i}": gated_extract(low, p, g) for i, (p, g) in enumerate(zip(CASE_PATTERNS, CASE_GATES))}
-    extracts.update({f"_cb_d{i}": gated_extract(low, p, g)
-                     for i, (p, g) in enumerate(zip(DEATH_PATTERNS, DEATH_GATES))})
-    df = df.withColumns(extracts)
-    df = df.withColumns({cases_out: _ranked("_cb_c", len(CASE_PATTERNS)),
-                         deaths_out: _ranked("_cb_d", len(DEATH_PATTERNS))})
-    return df.drop("_cb_low", *extracts)
+    df = df.withColumn("_cb_low", counts.readable(text)).withColumns({
+        "_cb_c": counts.mentions(low, counts.CASE_MENTION, "case"),
+        "_cb_d": counts.mentions(low, counts.DEATH_MENTION, "death", "fatal", "died"),
+        "_cb_ca": counts.number_after(low, "case"), "_cb_da": counts.number_after(low, "death")})
+    df = df.withColumns({cases_out: counts.ranked_cases(F.col("_cb_c"), F.col("_cb_ca")),
+                         deaths_out: counts.ranked_deaths(F.col("_cb_d"), F.col("_cb_da"))})
+    return df.drop("_cb_low", "_cb_c", "_cb_d", "_cb_ca", "_cb_da")
 
 
 def count_backfill(df: DataFrame, text="summary") -> DataFrame:

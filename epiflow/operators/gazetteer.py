@@ -1,32 +1,22 @@
 """Country gazetteer lookups: exact alias match and first alias found in text.
 
-A gazetteer of bounded size (checked by counting at most ``max_inline + 1`` rows) is
-compiled into the plan as literals: a map for exact lookup and a priority-ordered
-CASE chain for text search, both evaluated inside whole-stage codegen with no join.
-A larger gazetteer is joined instead: an equi-join on the normalised value, and for
-text search an equi-join of every text substring of each alias length against the
-aliases, so the work stays distributed whatever the table size.
+The gazetteer is a small fixed table of country aliases. It is compiled into the plan as
+literals: a map for exact lookup and a priority-ordered CASE chain for text search, both
+evaluated where the rows are, with no join.
 """
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.text import col, title_case, ustrip, whole_word_pattern
 
-MAX_INLINE_ALIASES = 5000
-
 
 class Gazetteer:
-    def __init__(self, df: DataFrame, max_inline: int = MAX_INLINE_ALIASES):
-        self.df = df.select(F.col("priority").cast("int").alias("priority"), "alias", "country")
-        head = self.df.orderBy("priority", "alias").limit(max_inline + 1).collect()
-        self.inline = len(head) <= max_inline
-        self.rows = []
-        if self.inline:
-            seen = set()
-            for r in head:
-                if r.alias is not None and r.alias not in seen:
-                    seen.add(r.alias)
-                    self.rows.append((r.priority, r.alias, r.country))
+    def __init__(self, df: DataFrame):
+        self.rows, seen = [], set()
+        for r in df.select(F.col("priority").cast("int"), "alias", "country").orderBy("priority", "alias").collect():
+            if r.alias is not None and r.alias not in seen:
+                seen.add(r.alias)
+                self.rows.append((r.priority, r.alias, r.country))
 
     # exact lookup --------------------------------------------------------------------
     def standardize(self, df: DataFrame, value, out: str) -> DataFrame:
@@ -35,21 +25,10 @@ class Gazetteer:
         value = col(value)
         key = F.lower(ustrip(value))
         fallback = title_case(ustrip(value))
-        if self.inline:
-            if self.rows:
-                lookup = F.create_map(*[F.lit(x) for _, a, c in self.rows for x in (a, c)])
-                hit = F.try_element_at(lookup, key)
-            else:
-                hit = F.lit(None).cast("string")
-            std = F.when(value.isNull() | (value == ""), F.lit(None).cast("string")) \
-                   .otherwise(F.coalesce(hit, fallback))
-            return df.withColumn(out, std)
-        aliases = self.df.select(F.col("alias").alias("_gz_alias"), F.col("country").alias("_gz_country")) \
-                         .dropDuplicates(["_gz_alias"])
-        joined = df.withColumn("_gz_key", key).join(aliases, F.col("_gz_key") == F.col("_gz_alias"), "left")
-        std = F.when(value.isNull() | (value == ""), F.lit(None).cast("string")) \
-               .otherwise(F.coalesce(F.col("_gz_country"), fallback))
-        return joined.withColumn(out, std).drop("_gz_key", "_gz_alias", "_gz_country")
+        hit = F.lit(None).cast("string")
+        if self.rows:
+            hit = F.try_element_at(F.create_map(*[F.lit(x) for _, a, c in self.rows for x in (a, c)]), key)
+        return df.withColumn(out, F.when(value.isNotNull() & (value != ""), F.coalesce(hit, fallback)))
 
     # text search ----------------------------------------------------------------------
     def first_alias_expr(self, text: Column, whole_words: bool = False) -> Column:
@@ -63,29 +42,5 @@ class Gazetteer:
     def search(self, df: DataFrame, text, out: str, whole_words: bool = False, only_when=None) -> DataFrame:
         """Add ``out`` = country of the first alias found in ``text`` (evaluated only
         where ``only_when`` holds, when given)."""
-        text = col(text)
-        if self.inline:
-            found = self.first_alias_expr(text, whole_words)
-            return df.withColumn(out, found if only_when is None else F.when(only_when, found))
-        return self._search_by_join(df, text, out, whole_words, only_when)
-
-    def _search_by_join(self, df, text, out, whole_words, only_when):
-        base = df.withColumn("_gz_text", text if only_when is None else F.when(only_when, text))
-        lengths = [r[0] for r in self.df.select(F.length("alias").alias("n")).distinct().collect()]
-        texts = base.select("_gz_text").where(F.col("_gz_text").isNotNull()).distinct()
-        def grams_of_length(n):
-            def gram(i):
-                return F.struct(i.alias("pos"), F.lit(n).alias("len"), F.substr("_gz_text", i, F.lit(n)).alias("gram"))
-            return F.transform(F.sequence(F.lit(1), F.greatest(F.length("_gz_text") - n + 1, F.lit(0))), gram)
-
-        grams = texts.select(
-            "_gz_text", F.inline(F.flatten(F.array(*[grams_of_length(n) for n in lengths if n and n > 0]))),
-        ).where(F.col("pos") > 0)
-        if whole_words:
-            edge = r"[\p{L}\p{Nd}]"
-            before = F.when(F.col("pos") > 1, F.substr("_gz_text", F.col("pos") - 1, F.lit(1))).otherwise("")
-            after = F.substr("_gz_text", F.col("pos") + F.col("len"), F.lit(1))
-            grams = grams.where(~before.rlike(edge) & ~F.coalesce(after, F.lit("")).rlike(edge))
-        hits = grams.join(self.df, F.col("gram") == F.col("alias")) \
-                    .groupBy("_gz_text").agg(F.min_by("country", F.struct("priority", "alias")).alias("_gz_found"))
-        return base.join(hits, "_gz_text", "left").withColumnRenamed("_gz_found", out).drop("_gz_text")
+        found = self.first_alias_expr(col(text), whole_words)
+        return df.withColumn(out, found if only_when is None else F.when(only_when, found))

@@ -244,3 +244,11 @@ def collected_rows(responses: DataFrame, keywords=DEFAULT_KEYWORDS, feed: DataFr
         "country", "state_province", "strain", "data_type", "run_ts",
         F.concat(F.lit("outbreak_raw_"), F.date_format("run_ts", "yyyy-MM-dd_HH"), F.lit("00.csv")).alias("source_file"),
         (F.row_number().over(order) - 1).cast("long").alias("row_pos"))
+
+
+def keyword_filter(df: DataFrame, columns=("title", "summary"), keywords=DEFAULT_KEYWORDS) -> DataFrame:
+    """Rows with a keyword, in any case, inside the value of one of ``columns``; a null never matches."""
+    found = F.lit(False)
+    for column in columns:
+        found = found | lower_contains_any(column, keywords)
+    return df.where(found)

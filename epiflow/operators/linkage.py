@@ -4,15 +4,14 @@ Two URLs are linked when they share a page address (the URL up to its first '#',
 except the surveillance dataset, whose fragments are positions) or carry the same
 non-empty title after stripping and lower-casing. The graph is kept bipartite -- URL
 to shared key -- so a key shared by millions of URLs is one node with many edges, never
-a quadratic set of URL pairs. Components are found by min-label propagation: each
-round sends every URL's label to its keys and back, each step a map-side-combined
-aggregation. Each round's labels are checkpointed, which cuts the lineage.
+a quadratic set of URL pairs.
 """
 
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.text import ustrip
 from ..vocabulary import SURVEILLANCE_DATASET_URL
+from .components import connected_components
 
 
 def link_keys(master: DataFrame, dataset_url: str = SURVEILLANCE_DATASET_URL) -> DataFrame:
@@ -25,20 +24,13 @@ def link_keys(master: DataFrame, dataset_url: str = SURVEILLANCE_DATASET_URL) ->
     return by_page.unionByName(by_title).where(F.col("key").isNotNull()).distinct()
 
 
-def report_linkage_components(master: DataFrame, max_rounds: int = 10000) -> DataFrame:
+def report_linkage_components(master: DataFrame) -> DataFrame:
     """One row per URL: component = smallest URL of its group, component_size."""
-    nodes = master.where(F.col("url").isNotNull() & (F.col("url") != "")).select("url").distinct()
-    edges = link_keys(master).checkpoint()
-    labels = nodes.select("url", F.col("url").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "url").groupBy("key").agg(F.min("label").alias("klabel"))
-        best = edges.join(key_label, "key").groupBy("url").agg(F.min("klabel").alias("best"))
-        new = labels.join(best, "url", "left").select(
-            "url", F.least("label", F.coalesce("best", "label")).alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "url") \
-                     .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+    # URLs sort before keys, so a component's smallest node is a URL.
+    edges = link_keys(master).select(F.concat(F.lit("0"), "url").alias("a"), F.concat(F.lit("1"), "key").alias("b"))
+    urls = connected_components(edges).where(F.col("node").startswith("0")) \
+        .select(F.expr("substring(node, 2)").alias("url"), F.expr("substring(component, 2)").alias("label"))
+    every = master.where("url <> ''").select("url").distinct()
+    labels = every.join(urls, "url", "left").withColumn("label", F.coalesce("label", "url"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("url", F.col("label").alias("component"), "component_size")

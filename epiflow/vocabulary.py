@@ -9,33 +9,10 @@ DEFAULT_KEYWORDS = [
     "hondius", "hantaviral", "sin nombre", "hantaan", "seoul virus",
 ]
 
-# Default country gazetteer as (priority, alias, standard name); lower priority is searched first.
-DEFAULT_GAZETTEER = [
-    (1, "usa", "United States"),
-    (2, "u.s.", "United States"),
-    (3, "u.s.a.", "United States"),
-    (4, "united states", "United States"),
-    (5, "us", "United States"),
-    (6, "argentina", "Argentina"),
-    (7, "chile", "Chile"),
-    (8, "brazil", "Brazil"),
-    (9, "brasil", "Brazil"),
-    (10, "bolivia", "Bolivia"),
-    (11, "panama", "Panama"),
-    (12, "paraguay", "Paraguay"),
-    (13, "uruguay", "Uruguay"),
-    (14, "peru", "Peru"),
-    (15, "colombia", "Colombia"),
-    (16, "venezuela", "Venezuela"),
-    (17, "multi-country", "Multi-country"),
-    (18, "global", "Global"),
-]
-
 # Collector names and the data type each one emits.
 RSS_SOURCE, RSS_DATA_TYPE = "WHO_RSS", "news_item"
 PAGE_SOURCE, PAGE_DATA_TYPE = "WHO_DON", "official_don_report"
 API_SOURCE, API_DATA_TYPE = "CDC_API", "surveillance_record"
-CURATED_SOURCE = "WHO_DON_MANUAL"
 FEED_PROBE_SOURCE, JSON_PROBE_SOURCE = "DIAG_RSS", "DIAG_JSON"
 
 # Rows whose source contains this marker (case-sensitive) are surveillance-API rows.

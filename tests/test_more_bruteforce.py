@@ -177,7 +177,7 @@ def test_text_tidy_and_strain_tag(spark, folder):
 def test_count_extracts(spark, folder):
     from . import pyref
     raw = [r.asDict() for r in tables.raw_reports(spark, folder).collect()]
-    cases = Counter((r["source_file"], r["row_pos"], pyref.ranked(r["summary"], pyref.CASE_RULES)) for r in raw)
-    deaths = Counter((r["source_file"], r["row_pos"], pyref.ranked(r["summary"], pyref.DEATH_RULES)) for r in raw)
+    cases = Counter((r["source_file"], r["row_pos"], pyref.count_in(r["summary"], pyref.CASES_BEHIND)) for r in raw)
+    deaths = Counter((r["source_file"], r["row_pos"], pyref.count_in(r["summary"], pyref.DEATHS_BEHIND)) for r in raw)
     assert rows_of(jobs.case_count_extract(spark, folder)) == cases
     assert rows_of(jobs.death_count_extract(spark, folder)) == deaths

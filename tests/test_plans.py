@@ -10,7 +10,7 @@ def plan(df):
 
 
 def test_clean_reports_is_jvm_only_and_does_not_shuffle_by_key(spark, tables_dir):
-    p = plan(clean.clean_reports(tables.read_table(spark, tables_dir, "raw_reports", spread_rows=False),
+    p = plan(clean.clean_reports(tables.read_table(spark, tables_dir, "raw_reports"),
                                  tables.gazetteer(spark, tables_dir)))
     assert "EvalPython" not in p
     assert "Exchange" not in p
@@ -23,7 +23,7 @@ def test_filters_and_columns_reach_the_scan(spark, tables_dir):
 
 
 def test_keep_last_combines_before_the_shuffle(spark, tables_dir):
-    raw = tables.read_table(spark, tables_dir, "raw_reports", spread_rows=False)
+    raw = tables.read_table(spark, tables_dir, "raw_reports")
     p = plan(merge.dedup_keep_last(raw))
     assert p.count("Exchange") == 1
     assert "partial_max_by" in p

@@ -34,7 +34,7 @@ def test_upsert_is_idempotent_and_keys_unique(spark, odd_dir):
 
 def test_results_do_not_depend_on_partitioning(spark, odd_dir):
     gaz = Gazetteer(tables.gazetteer(spark, odd_dir))
-    raw = tables.read_table(spark, odd_dir, "raw_reports", spread_rows=False)
+    raw = tables.read_table(spark, odd_dir, "raw_reports")
     master = tables.master_prior(spark, odd_dir)
     results = []
     for n in (1, 3, 7):

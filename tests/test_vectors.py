@@ -6,13 +6,23 @@ from pyspark.sql import functions as F
 from epiflow.functions.markup import report_page, rss_items, csv_records
 from epiflow.operators import analytics, clean, merge
 from epiflow.operators.gazetteer import Gazetteer
-from epiflow.sources.tables import default_gazetteer
 
 RAW_DDL = ("source string, title string, summary string, url string, published_date string, "
            "collected_at string, confirmed_cases bigint, confirmed_deaths bigint, country string, "
            "state_province string, strain string, data_type string, source_file string, row_pos bigint")
 
 
+# A short gazetteer made up for these tests: priority, alias, country.
+ALIASES = [(1, "usa", "United States"), (2, "u.s.", "United States"), (3, "u.s.a.", "United States"), (4, "united states", "United States"),
+           (5, "us", "United States"), (6, "argentina", "Argentina"), (7, "chile", "Chile"), (8, "brazil", "Brazil"),
+           (9, "brasil", "Brazil"), (10, "panama", "Panama"), (11, "peru", "Peru"), (12, "global", "Global"),
+           (13, "multi-country", "Multi-country")]
+
+
+def default_gazetteer(spark):
+    return spark.createDataFrame(ALIASES, "priority int, alias string, country string")
+
+
 def raw(spark, rows):
     base = dict(source="WHO_RSS", title=None, summary=None, url=None, published_date=None, collected_at=None,
                 confirmed_cases=None, confirmed_deaths=None, country=None, state_province=None, strain=None,
@@ -91,14 +101,6 @@ def test_country_whole_words(spark):
     assert df.first().country == "Chile"
 
 
-def test_country_join_path_matches_inline(spark):
-    rows = [{"country": c, "title": t} for c, t, _ in COUNTRY_VECTORS]
-    inline = clean.country_from_text(raw(spark, rows), Gazetteer(default_gazetteer(spark)))
-    joined = clean.country_from_text(raw(spark, rows), Gazetteer(default_gazetteer(spark), max_inline=1))
-    key = ["row_pos", "country"]
-    assert sorted(inline.select(*key).collect()) == sorted(joined.select(*key).collect())
-
-
 def test_cdc_unknown_country_defaults(spark):
     df = clean.clean_reports(raw(spark, [{"source": "CDC_API", "title": "Alert in Norway", "summary": "not json"},
                                          {"source": "cdc_api", "title": "Alert in Norway"}]),
@@ -198,3 +200,19 @@ def test_repeated_json_key_keeps_last_value(spark):
                                                      "summary": '{"group": "a", "group": "b", "sex": 1.5}'}]))
     r = df.first()
     assert (r.cdc_group, r.cdc_sex) == ("b", "1.5")
+
+
+def test_counts_in_any_digits_and_blanks(spark):
+    texts = ["１２ cases", "12\x1ccases", "5 suspected cases and 2 confirmed cases", "1,234 cases", "cases: 12 deaths: 4",
+             "3 confirmed laboratory confirmed cases", "99999999999999999999 cases", "4 people have died", "eight cases", None]
+    df = clean.extract_counts(raw(spark, [{"summary": t} for t in texts])).orderBy("row_pos")
+    assert [tuple(r) for r in df.select("cases", "deaths").collect()] == [
+        (12, None), (12, None), (2, None), (234, None), (12, 12), (3, None), (None, None), (None, 4), (None, None), (None, None)]
+
+
+def test_keyword_filter_takes_columns_and_keywords(spark):
+    from epiflow.operators.ingest import keyword_filter
+
+    df = raw(spark, [{"title": "Measles", "summary": "a Cough"}, {"title": "cough"}, {"title": None}])
+    assert keyword_filter(df, ["title"], ["COUGH"]).select("title").collect() == [("cough",)]
+    assert keyword_filter(df, ["title", "summary"], ["cough"]).count() == 2
