@@ -20,10 +20,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the certified quality rules reject."""
-    featured = quality_rules.with_features(docs)
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
-    levels = quality_rules.certified_levels(quality_rules.good_documents(featured, labels))
-    return featured.where(quality_rules.accepted(levels)).drop("features")
+    row = fresh_name(docs, "row")
+    numbered = with_row_id(docs, row)
+    counted = stored(quality_rules.with_features(numbered.select(row, "doc_id", "lang", "text")).drop("text"), "features")
+    levels = quality_rules.certified_levels(quality_rules.good_documents(counted, labels))
+    rejected = counted.where(~quality_rules.accepted(levels)).select(row)
+    return numbered.join(rejected, row, "left_anti").drop(row)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
