@@ -79,10 +79,10 @@ def in_id_order(docs: DataFrame, rows_per_bucket: int = 2000) -> DataFrame:
     row); the last row is followed by the first. Rows are dealt into buckets of neighbouring ids.
 
     Bucket limits are ids of the table. The rows with a bucket's lowest id also visit the bucket
-    before, where they follow its last row. Null ids come first."""
-    docs = docs.select("row", "doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    before, where they follow its last row. Null ids come first. Whatever columns a reader takes, the
+    deal of the texts is the same, so several readers share one shuffle."""
     least = -(1 << 63)
-    keyed = docs.withColumn("key", F.coalesce("doc_id", F.lit(least)))
+    keyed = docs.select("row", F.coalesce("doc_id", F.lit(least)).alias("key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = keyed.agg(F.count(F.lit(1)), F.min("key")).first()
     buckets = max(1, -(-found[0] // rows_per_bucket))
     limits = keyed.agg(F.percentile_approx("key", [k / buckets for k in range(1, buckets)], 10 * buckets)).first()[0] if buckets > 1 else []
@@ -96,4 +96,5 @@ def in_id_order(docs: DataFrame, rows_per_bucket: int = 2000) -> DataFrame:
         .drop("bucket").repartition(F.col("place"))
     order = Window.partitionBy("place").orderBy("visitor", "key", "row")
     return visits.withColumns({"next_row": F.lead("row").over(order), "next_text": F.lead("text").over(order)}) \
-        .where("visitor = 0").drop("visitor", "key")
+        .where("visitor = 0 and next_row is not null") \
+        .select("place", "row", "next_row", F.nullif("key", F.lit(least)).alias("doc_id"), "text", "next_text")
