@@ -7,6 +7,8 @@ training word among its segmentations. Forward passes run in numpy over many wor
 and a text's score is the sum over its words.
 """
 
+from itertools import chain
+
 import numpy as np
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
@@ -19,6 +21,7 @@ SAMPLE_PER_LANGUAGE = 600  # documents of each language that the probabilities a
 ROUNDS = 4
 LONGEST_PIECE = 7
 LONGEST_RUN = 40  # letters scored together; longer words are scored in runs of this length
+LEADING_BITS = 21
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -38,6 +41,8 @@ class Pieces:
         hashes = np.array([self.hashes(self.codes([p]), len(p))[0, 0] for p in self.texts], np.uint64)
         self.order = np.argsort(hashes)
         self.sorted = hashes[self.order]
+        self.leading = np.zeros(1 << LEADING_BITS, bool)  # which first bits the hashes of pieces have
+        self.leading[hashes >> np.uint64(64 - LEADING_BITS)] = True
 
     @staticmethod
     def codes(words: list[str]) -> np.ndarray:
@@ -58,10 +63,13 @@ class Pieces:
         """For each length from 1: the piece at every position, or the number of pieces for none."""
         out = []
         for length in range(1, min(LONGEST_PIECE, codes.shape[1]) + 1):
-            wanted = self.hashes(codes, length)
+            hashes = self.hashes(codes, length)
+            maybe = np.nonzero(self.leading[hashes >> np.uint64(64 - LEADING_BITS)] & (codes[:, length - 1:] > 0))
+            wanted = hashes[maybe]
             at = np.minimum(np.searchsorted(self.sorted, wanted), len(self.sorted) - 1)
-            hit = (self.sorted[at] == wanted) & (codes[:, length - 1:] > 0)
-            out.append(np.where(hit, self.order[at], len(self.texts)))
+            pieces = np.full(hashes.shape, len(self.texts))
+            pieces[maybe] = np.where(self.sorted[at] == wanted, self.order[at], len(self.texts))
+            out.append(pieces)
         return out
 
 
@@ -149,33 +157,38 @@ def train(labelled: DataFrame, model_file: str, per_language: int = SAMPLE_PER_L
 
 
 class _Words:
-    """Scores of the words met so far, in one growing array."""
+    """Scores of the words met so far: a growing row for each language, and one for the letters."""
 
     def __init__(self, model: LanguageModel):
         self.model = model
         self.clear()
 
     def clear(self):
-        self.at, self.scores, self.used = {}, np.zeros((1024, len(self.model.languages) + 1)), 0
+        self.at, self.scores = {}, np.zeros((len(self.model.languages) + 1, 1024))
+
+    def _add(self, new: list[str]) -> None:
+        runs = [letter_runs(w) for w in new]
+        flat = list(chain.from_iterable(runs))
+        used, owner = len(self.at), np.repeat(np.arange(len(new)), [len(r) for r in runs])
+        while used + len(new) > self.scores.shape[1]:
+            self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)], axis=1)
+        if flat:
+            values = [*self.model.log_likelihoods(flat).T, np.fromiter(map(len, flat), float, len(flat))]
+            for row, value in zip(self.scores, values):
+                row[used:used + len(new)] = np.bincount(owner, value, len(new))
+        self.at.update(zip(new, range(used, used + len(new))))
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Log-likelihoods of each text in every language, and its number of letters."""
-        if self.used > 1_000_000:
+        if len(self.at) > 1_000_000:
             self.clear()
         words = [t.lower().split() for t in texts]
-        new = list({w for ws in words for w in ws}.difference(self.at))
-        runs = [letter_runs(w) for w in new]
-        flat = [r for rs in runs for r in rs]
-        value = np.zeros((len(new), self.scores.shape[1]))
-        owner = np.repeat(np.arange(len(new)), [len(r) for r in runs])
-        if flat:
-            np.add.at(value, owner, np.column_stack([self.model.log_likelihoods(flat), [len(r) for r in flat]]))
-        while self.used + len(new) > len(self.scores):
-            self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-        self.scores[self.used:self.used + len(new)] = value
-        self.at.update(zip(new, range(self.used, self.used + len(new))))
-        self.used += len(new)
-        return np.array([self.scores[list(map(self.at.__getitem__, ws))].sum(0) if ws else np.zeros(value.shape[1]) for ws in words])
+        self._add(list(set().union(*words).difference(self.at)))
+        out = np.zeros((len(texts), len(self.scores)))
+        for k, ws in enumerate(words):
+            at = np.fromiter(map(self.at.__getitem__, ws), np.int64, len(ws))
+            out[k] = [row[at].sum() for row in self.scores]
+        return out
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
