@@ -14,7 +14,7 @@ from .plans import runs
 from .schemas import CDC_COLUMNS, CLEAN_COLUMNS, RAW_COLUMNS
 from .session import work_dir
 from .sources import csv_files, sinks, tables
-from .vocabulary import DEFAULT_AS_OF
+from .vocabulary import DEFAULT_AS_OF, DEFAULT_KEYWORDS
 
 
 def _gaz(spark, tables_dir):
@@ -260,6 +260,11 @@ def count_revision_log(spark, tables_dir):
     return audit.count_revision_log(_raw(spark, tables_dir))
 
 
+def report_first_seen_lag(spark, tables_dir):
+    """Per report URL, days between its publication date and the first run that collected it."""
+    return audit.report_first_seen_lag(_raw(spark, tables_dir))
+
+
 def dedup_keep_first(spark, tables_dir):
     """First row per URL within each collection run."""
     return merge.dedup_keep_first(_raw(spark, tables_dir))
@@ -270,9 +275,9 @@ def dedup_keep_last(spark, tables_dir):
     return merge.dedup_keep_last(_raw(spark, tables_dir))
 
 
-def keyword_filter(spark, tables_dir):
-    """Raw rows whose title or summary mentions the topic vocabulary."""
-    return ingest.keyword_filter(_raw(spark, tables_dir))
+def keyword_filter(spark, tables_dir, columns=("title", "summary"), keywords=DEFAULT_KEYWORDS):
+    """Raw rows that mention a keyword in one of the columns."""
+    return ingest.keyword_filter(_raw(spark, tables_dir), columns, keywords)
 
 
 def dedup_stats(spark, tables_dir):
@@ -378,6 +383,11 @@ def feed_uptime_daily(spark, tables_dir):
     return health.feed_uptime_daily(_responses(spark, tables_dir))
 
 
+def run_source_health(spark, tables_dir):
+    """Per run and collector: fetches, rows given and a verdict."""
+    return health.run_source_health(_responses(spark, tables_dir))
+
+
 def stale_feed_alert(spark, tables_dir):
     """Addresses without a successful fetch in the last 24 hours of the record."""
     return health.stale_feed_alert(_responses(spark, tables_dir))

@@ -41,8 +41,9 @@ def unknown_country_values(raw: DataFrame, gazetteer) -> DataFrame:
 
 
 def repeated_delivery_audit(raw: DataFrame) -> DataFrame:
-    """Files whose rows arrived more than once, with the number of extra copies."""
-    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Files whose rows arrived more than once, with the number of extra copies. A row is known by
+    its file and its place there."""
+    distinct = raw.groupBy("source_file", "row_pos").agg(F.count(F.lit(1)).alias("copies"))
     per_file = distinct.groupBy("source_file").agg(
         F.sum("copies").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return per_file.withColumn("repeated", F.col("rows") - F.col("distinct_rows")).where(F.col("repeated") > 0)
@@ -118,10 +119,11 @@ def count_revision_log(raw: DataFrame) -> DataFrame:
     of all rows, so the comparison is split in two levels: a window inside each
     (url, source_file) group finds in-file predecessors, and a window over the much
     smaller per-file summary (one row per URL and file) supplies the predecessor of each
-    file's first version. Identical repeated rows compare equal and drop out."""
+    file's first version. The counts are read from the texts once and stored, as both levels
+    need them. Identical repeated rows compare equal and drop out."""
     df = count_backfill(raw.where(F.col("url").isNotNull() & (F.col("url") != ""))).select(
         "url", "source_file", "row_pos",
-        F.col("confirmed_cases").alias("cases"), F.col("confirmed_deaths").alias("deaths"))
+        F.col("confirmed_cases").alias("cases"), F.col("confirmed_deaths").alias("deaths")).checkpoint()
     in_file = Window.partitionBy("url", "source_file").orderBy("row_pos")
     df = df.withColumn("_prev", F.lag(F.struct("cases", "deaths")).over(in_file))
     per_file = df.groupBy("url", "source_file").agg(
@@ -135,3 +137,15 @@ def count_revision_log(raw: DataFrame) -> DataFrame:
     return df.where(changed).select("url", "source_file", "row_pos",
                                     prev["cases"].alias("prev_cases"), "cases",
                                     prev["deaths"].alias("prev_deaths"), "deaths")
+
+
+def report_first_seen_lag(raw: DataFrame) -> DataFrame:
+    """Per report URL: the first run that carried it, the earliest publication date given in that
+    run, and the days from that date to the run."""
+    dated = date_normalize(raw.where(F.col("url") != "").select("url", "run_ts", "published_date"), ["published_date"]) \
+        .select("url", "run_ts", iso_day("published_date").cast("date").alias("day"))
+    # The least of these is in the first run, where dated rows come before undated ones.
+    first = dated.groupBy("url").agg(F.min(F.struct(
+        F.col("run_ts").isNull().alias("unknown"), "run_ts", F.col("day").isNull().alias("undated"), "day")).alias("first"))
+    return first.select("url", F.col("first.run_ts").alias("first_run"), F.col("first.day").alias("published"),
+                        F.datediff(F.col("first.run_ts").cast("date"), "first.day").alias("lag_days"))

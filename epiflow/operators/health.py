@@ -7,8 +7,8 @@ from ..functions.jsonx import json_kind, strict_json
 from ..functions.markup import rss_items_udf
 from ..functions.text import head_chars, lower_contains_any
 from ..vocabulary import (API_SOURCE, DEFAULT_KEYWORDS, FEED_PROBE_SOURCE, JSON_PROBE_SOURCE, JSON_PROFILE_KEYS,
-                          NO_TITLE, RSS_SOURCE, SAMPLE_TITLE_CHARS, SAMPLE_TITLES)
-from .ingest import ATTEMPT_KEY, FETCH_KEY, distinct_attempts, feed_items, html_report_ingest, json_api_ingest
+                          NO_TITLE, PAGE_SOURCE, RSS_SOURCE, SAMPLE_TITLE_CHARS, SAMPLE_TITLES)
+from .ingest import ATTEMPT_KEY, FETCH_KEY, feed_items, html_report_ingest, json_api_ingest
 
 
 def _empty():
@@ -79,20 +79,21 @@ def json_profile(df: DataFrame) -> DataFrame:
 
 def json_shape_profile(responses: DataFrame, sources=(API_SOURCE, JSON_PROBE_SOURCE)) -> DataFrame:
     """Per JSON fetch attempt: array, object, unexpected, failed or error, with length and keys."""
-    df = distinct_attempts(responses.where(F.col("source").isin(list(sources))))
-    return json_profile(df).select(*ATTEMPT_KEY, "url", "status", "verdict", "n_items", "keys")
+    profiles = json_profile(responses.where(F.col("source").isin(list(sources))))
+    return profiles.select(*ATTEMPT_KEY, "url", "status", "verdict", "n_items", "keys").dropDuplicates(ATTEMPT_KEY)
 
 
 def endpoint_diagnosis(responses: DataFrame) -> DataFrame:
     """Every probe fetch of a feed or JSON endpoint with its statuses, verdict, item count
     and sample titles (feeds) or keys (JSON)."""
-    probes = distinct_attempts(responses.where(F.col("role") == "probe"))
+    probes = responses.where(F.col("role") == "probe")
     feeds = feed_health(probes, [FEED_PROBE_SOURCE]).select(
         *FETCH_KEY, "url", F.lit("feed").alias("kind"), "first_status", "retry_status", "verdict", "n_items",
         F.col("sample_titles").alias("samples"))
-    json_last = probes.where(F.col("source") == JSON_PROBE_SOURCE).groupBy(*FETCH_KEY) \
-        .agg(F.max_by(F.struct("url", "status", "error", "body"), F.col("attempt")).alias("a")).select(*FETCH_KEY, "a.*")
-    jsons = json_profile(json_last).select(
+    profile = F.struct("url", "status", "verdict", "n_items", "keys")
+    last = json_profile(probes.where(F.col("source") == JSON_PROBE_SOURCE)) \
+        .groupBy(*FETCH_KEY).agg(F.max_by(profile, F.col("attempt")).alias("a")).select(*FETCH_KEY, "a.*")
+    jsons = last.select(
         *FETCH_KEY, "url", F.lit("json").alias("kind"), F.col("status").alias("first_status"),
         F.lit(None).cast("int").alias("retry_status"), "verdict", "n_items", F.col("keys").alias("samples"))
     return feeds.unionByName(jsons)
@@ -101,7 +102,7 @@ def endpoint_diagnosis(responses: DataFrame) -> DataFrame:
 def feed_uptime_daily(responses: DataFrame) -> DataFrame:
     """Per fetched address and day: fetches, successes, errors and success share; a
     fetch's outcome is its highest attempt."""
-    last = distinct_attempts(responses).groupBy(*FETCH_KEY).agg(
+    last = responses.groupBy(*FETCH_KEY).agg(
         F.max_by(F.struct("url", "status", "error"), F.col("attempt")).alias("o"))
     ok = (F.col("o.status") == 200) & F.col("o.error").isNull()
     out = last.groupBy(F.col("o.url").alias("url"), F.to_date("run_ts").alias("day")).agg(
@@ -113,34 +114,35 @@ def feed_uptime_daily(responses: DataFrame) -> DataFrame:
 
 def stale_feed_alert(responses: DataFrame, hours=24) -> DataFrame:
     """Addresses with no successful fetch in the ``hours`` before the latest run, or never."""
-    last = distinct_attempts(responses).groupBy(*FETCH_KEY).agg(
+    last = responses.groupBy(*FETCH_KEY).agg(
         F.max_by(F.struct("url", "status", "error"), F.col("attempt")).alias("o"))
     ok = (F.col("o.status") == 200) & F.col("o.error").isNull()
     per_url = last.groupBy(F.col("o.url").alias("url")).agg(
         F.max("run_ts").alias("last_fetch"), F.max(F.when(ok, F.col("run_ts"))).alias("last_ok"))
-    latest = responses.agg(F.max("run_ts")).first()[0]
-    if latest is None:
-        return per_url.where(F.lit(False)).withColumn("hours_stale", F.lit(None).cast("double"))
-    t = F.lit(latest).cast("timestamp_ntz")
+    t = responses.agg(F.max("run_ts")).scalar()
     stale = F.col("last_ok").isNull() | (F.col("last_ok") < t - F.expr(f"INTERVAL {int(hours)} HOURS"))
     return per_url.where(stale).withColumn(
         "hours_stale", F.timestamp_diff("MICROSECOND", F.col("last_ok"), t) / 3.6e9)
 
 
-def collection_summary(responses: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
+def collection_summary(responses: DataFrame, keywords=DEFAULT_KEYWORDS, feed: DataFrame = None,
+                       union: DataFrame = None) -> DataFrame:
     """Per run: feed entries seen, rows per collector before deduplication (zeros shown)
     and unique rows kept.
 
     One pass: every feed item (on topic or not), page row and API row is tagged with its
     collector rank, and a single aggregation per run counts entries, rows per collector
-    and distinct URLs of kept rows (null URLs and '' URLs each count as one key)."""
-    feed = feed_items(responses)
+    and distinct URLs of kept rows (null URLs and '' URLs each count as one key). Give
+    ``feed`` (``feed_items``) and ``union`` (``source_union``) where they are stored already."""
+    feed = feed_items(responses) if feed is None else feed
     on_topic = lower_contains_any("title", keywords) | lower_contains_any("description", keywords)
     items = feed.select("run_ts", F.lit(1).alias("rank"), on_topic.alias("kept"), F.col("link").alias("url"))
-    pages = html_report_ingest(responses).select("run_ts", F.lit(2).alias("rank"), F.lit(True).alias("kept"), "url")
-    api = json_api_ingest(responses, keywords).select("run_ts", F.lit(3).alias("rank"), F.lit(True).alias("kept"),
-                                                      "url")
-    rows = items.unionByName(pages).unionByName(api)
+    if union is None:
+        pages = html_report_ingest(responses).select("run_ts", F.lit(2).alias("source_rank"), "url")
+        api = json_api_ingest(responses, keywords).select("run_ts", F.lit(3).alias("source_rank"), "url")
+        union = pages.unionByName(api)
+    others = union.where("source_rank > 1").select("run_ts", F.col("source_rank").alias("rank"), F.lit(True).alias("kept"), "url")
+    rows = items.unionByName(others)
     kept_url = F.when(F.col("kept"), F.col("url"))
     per_run = rows.groupBy("run_ts").agg(
         F.count(F.when(F.col("rank") == 1, 1)).alias("feed_entries"),
@@ -153,3 +155,25 @@ def collection_summary(responses: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataF
     return runs.join(per_run, "run_ts", "left").select(
         "run_ts", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                     for c in ("feed_entries", "rss_rows", "page_rows", "api_rows", "unique_rows")])
+
+
+def run_source_health(responses: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
+    """Per run and collector: fetches, whether one was answered, rows given before deduplication
+    and a verdict. Every run lists all collectors, so that a collector that never ran shows.
+
+    ok: rows came; missing: no fetch; error: no fetch got an answer; empty: an answer of
+    status 200 gave no rows; failed: any other status."""
+    outcomes = responses.groupBy(*FETCH_KEY, "source").agg(
+        F.max_by(F.struct("status", "error"), F.col("attempt")).alias("o"))
+    answered = F.col("o.error").isNull()
+    fetched = outcomes.groupBy("run_ts", "source").agg(
+        F.count(F.lit(1)).alias("fetches"), F.bool_or(answered).alias("answered"),
+        F.bool_or(answered & F.coalesce(F.col("o.status") == 200, F.lit(False))).alias("succeeded"))
+    figures = {RSS_SOURCE: "rss_rows", PAGE_SOURCE: "page_rows", API_SOURCE: "api_rows"}
+    given = collection_summary(responses, keywords).select("run_ts", F.inline(F.array(*[
+        F.struct(F.lit(source).alias("source"), F.col(rows).alias("rows")) for source, rows in figures.items()])))
+    verdict = (F.when(F.col("rows") > 0, "ok").when(F.col("fetches").isNull(), "missing")
+               .when(~F.col("answered"), "error").when(F.col("succeeded"), "empty").otherwise("failed"))
+    return given.join(fetched, ["run_ts", "source"], "left").select(
+        "run_ts", "source", F.coalesce("fetches", F.lit(0)).cast("long").alias("fetches"),
+        F.coalesce("answered", F.lit(False)).alias("answered"), "rows", verdict.alias("verdict"))

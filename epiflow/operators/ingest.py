@@ -32,11 +32,6 @@ def _andes(text):
     return F.when(F.lower(text).contains("andes"), "Andes").otherwise("Unknown")
 
 
-def distinct_attempts(responses: DataFrame) -> DataFrame:
-    """One row per fetch attempt; identical repeated rows count once."""
-    return responses.dropDuplicates(ATTEMPT_KEY)
-
-
 def last_attempts(responses: DataFrame) -> DataFrame:
     """The highest attempt of every fetch (run_ts, fetch_seq)."""
     return keep_last(responses, FETCH_KEY, [F.col("attempt")])
@@ -175,44 +170,45 @@ def json_api_ingest(responses: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFram
         F.get_json_object("record", "$.state").alias("state_province"), F.lit("Unknown").alias("strain"))
 
 
-def json_array_items(responses: DataFrame) -> DataFrame:
-    """Elements of JSON-array answers (status 200, no error) with their positions."""
-    ok = distinct_attempts(answered(responses).select(*ATTEMPT_KEY, "source", "role", "body"))
-    ok = ok.withColumn("_v", strict_json("body")).withColumn("_items", array_elements("_v", "body"))
-    return ok.select(*ATTEMPT_KEY, "source", "role", F.posexplode("_items").alias("item_pos", "item")) \
+def json_array_items(responses: DataFrame, limits=None) -> DataFrame:
+    """Elements of JSON-array answers (status 200, no error) with their positions, at most
+    ``limits[role]`` of each answer. An attempt that was logged twice gives its elements twice."""
+    ok = answered(responses).withColumn("_v", strict_json("body")).withColumn("_items", array_elements("_v", "body"))
+    items = F.col("_items")
+    if limits:
+        cap = F.try_element_at(F.create_map(*[F.lit(x) for kv in limits.items() for x in kv]), F.col("role"))
+        items = F.slice(items, F.lit(1), F.coalesce(cap, F.lit(2 ** 31 - 1)))
+    return ok.select(*ATTEMPT_KEY, "role", F.posexplode(items).alias("item_pos", "item")) \
              .withColumn("item_pos", F.col("item_pos").cast("int"))
 
 
+def _once(items: DataFrame) -> DataFrame:
+    """Each element once, however often its attempt was logged."""
+    return items.dropDuplicates([*ATTEMPT_KEY, "item_pos"])
+
+
 def first_n_per_response(responses: DataFrame, limits=None) -> DataFrame:
     """Cap each JSON array answer at the record limit of its role."""
-    limits = RECORD_LIMITS if limits is None else limits
-    ok = distinct_attempts(answered(responses).select(*ATTEMPT_KEY, "role", "body"))
-    cap = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for kv in limits.items() for x in kv]), F.col("role")),
-                     F.lit(2 ** 31 - 1))
-    ok = ok.withColumn("_v", strict_json("body")).withColumn("_items", array_elements("_v", "body"))
-    capped = ok.select(*ATTEMPT_KEY, "role", F.slice("_items", 1, cap).alias("items"))
-    return capped.select(*ATTEMPT_KEY, "role", F.posexplode("items").alias("item_pos", "item")) \
-                 .withColumn("item_pos", F.col("item_pos").cast("int"))
+    return _once(json_array_items(responses, RECORD_LIMITS if limits is None else limits))
 
 
 def record_keyword_filter(responses: DataFrame, keywords=DEFAULT_KEYWORDS) -> DataFrame:
     """Fallback API records whose JSON text, key names included, mentions a keyword."""
     items = json_array_items(responses.where((F.col("source") == API_SOURCE) & (F.col("role") == "fallback")))
-    return items.where(_record_matches(F.col("item"), keywords)) \
-                .select("run_ts", "fetch_seq", "item_pos", F.col("item").alias("record"))
+    return _once(items.where(_record_matches(F.col("item"), keywords))) \
+        .select("run_ts", "fetch_seq", "item_pos", F.col("item").alias("record"))
 
 
 def field_filter(responses: DataFrame, contains="HANTA", equals=None) -> DataFrame:
     """API records whose group contains ``contains`` (ignoring case) and, when set,
     whose disease equals ``equals``."""
-    items = json_array_items(responses.where(F.col("source") == API_SOURCE))
-    items = items.select("run_ts", "fetch_seq", "item_pos",
-                         F.get_json_object("item", "$.group").alias("grp"),
-                         F.get_json_object("item", "$.disease").alias("disease"))
+    items = json_array_items(responses.where(F.col("source") == API_SOURCE)).select(
+        *ATTEMPT_KEY, "item_pos", F.get_json_object("item", "$.group").alias("grp"),
+        F.get_json_object("item", "$.disease").alias("disease"))
     cond = F.coalesce(F.upper("grp").contains(contains.upper()), F.lit(False))
     if equals is not None:
         cond = cond & F.coalesce(F.col("disease") == equals, F.lit(False))
-    return items.where(cond)
+    return _once(items.where(cond)).drop("attempt")
 
 
 # --------------------------------------------------------------------- run assembly
@@ -229,12 +225,11 @@ def source_union(responses: DataFrame, keywords=DEFAULT_KEYWORDS, feed: DataFram
     return rss.unionByName(pages).unionByName(api)
 
 
-def collected_rows(responses: DataFrame, keywords=DEFAULT_KEYWORDS, feed: DataFrame = None) -> DataFrame:
-    """The raw rows each collection run keeps: the first row per URL in the order
+def collected_rows(union: DataFrame) -> DataFrame:
+    """The rows of ``source_union`` that each collection run keeps: the first row per URL in the order
     (source_rank, fetch_seq, item_pos), with the run's file name and row positions.
 
     The per-run ranking window is bounded by the per-answer record caps."""
-    union = source_union(responses, keywords, feed)
     kept = keep_first(union, ["run_ts", "url"], [F.col("source_rank"), F.col("fetch_seq"), F.col("item_pos")])
     order = Window.partitionBy("run_ts").orderBy("source_rank", "fetch_seq", "item_pos")
     return kept.select(

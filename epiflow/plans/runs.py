@@ -15,7 +15,7 @@ from ..operators.clean import clean_reports
 from ..operators.curated import curated_load, curated_upsert
 from ..operators.gazetteer import Gazetteer
 from ..operators.health import collection_summary
-from ..operators.ingest import collected_rows
+from ..operators.ingest import collected_rows, feed_items, source_union
 from ..operators.merge import master_upsert, order_key, upsert_stats
 from ..sources.csv_files import csv_records, file_load_stats, raw_conform, skipped_files
 from ..sources.sinks import MasterStore, daily_snapshot_sink, raw_hourly_sink, read_daily
@@ -53,9 +53,11 @@ def hourly_collection(responses: DataFrame, landing_path: str, keywords=DEFAULT_
     """Turn each run's fetches into raw rows (first row per URL), land each hour's
     snapshot (a later run in the hour replaces it; an empty run changes nothing) and
     report per-run counts (written to ``report_path`` when given)."""
-    rows = collected_rows(responses, keywords).checkpoint()
+    feed = feed_items(responses).checkpoint()
+    union = source_union(responses, keywords, feed).checkpoint()
+    rows = collected_rows(union).checkpoint()
     raw_hourly_sink(rows, landing_path, fmt)
-    summary = _report(collection_summary(responses, keywords), report_path, "collection_summary")
+    summary = _report(collection_summary(responses, keywords, feed, union), report_path, "collection_summary")
     return CollectionRun(rows=rows, summary=summary)
 
 

@@ -16,13 +16,11 @@ def _dynamic_overwrite(df: DataFrame, path: str, partition: str, fmt: str = "par
                        cluster: bool = False) -> None:
     """Replace exactly the partitions present in ``df``.
 
-    With ``cluster`` the rows are first hash-partitioned by the partition value, so each
-    partition folder is written by one task as one file; use it only when every
-    partition is bounded in size (one collection run per hour). Without it each task
-    writes its own file into every partition it holds, which keeps a single large
-    partition (a whole day's snapshot) spread over all tasks."""
+    With ``cluster`` the rows are first gathered by the partition value, so that a small
+    partition becomes one file; adaptive execution splits one that is large. Without it each
+    task writes its own file into every partition it holds."""
     if cluster:
-        df = df.repartition(partition)
+        df = df.hint("rebalance", partition)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition)
     if fmt == "csv":
         writer.options(header=True, escape='"', ignoreLeadingWhiteSpace=False,

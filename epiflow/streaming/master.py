@@ -3,7 +3,7 @@
 Raw snapshot files are read as a file stream. Each micro-batch is cleaned inside
 ``foreachBatch`` and committed as a new master version: its rows, with their order
 key (phase, landed_at, source_file, row_pos), are written as the delta
-``deltas/epoch=<n>``, so a batch costs what the batch holds, not what the master holds.
+``deltas/version=<n>``, so a batch costs what the batch holds, not what the master holds.
 ``StreamingMaster.read(epoch)`` returns the master as of any applied batch. Every
 ``compact_every`` batches the deltas are merged into a full version
 ``master/version=<epoch + 1>`` (version 0 is the starting master), which bounds the
@@ -41,26 +41,19 @@ class StreamingMaster:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
         self.versions = MasterStore(spark, self.path + "/master")
-        self.deltas_path = self.path + "/deltas"
+        self.deltas = MasterStore(spark, self.path + "/deltas")  # a version for each micro-batch
 
     def write_delta(self, keyed: DataFrame, epoch: int) -> None:
-        keyed.select(*CLEAN_COLUMNS, "_order").write.mode("overwrite").parquet(f"{self.deltas_path}/epoch={epoch}")
+        self.deltas.write(keyed.select(*CLEAN_COLUMNS, "_order"), version=epoch)
 
-    def _has_deltas(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.deltas_path)
-        return root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(root)
+    def published(self) -> list[int]:
+        """The applied batches, ascending; ``read`` gives the master as of each."""
+        return self.deltas.versions()
 
     def _deltas_between(self, first_epoch: int, last_epoch=None) -> DataFrame:
-        if not self._has_deltas():
-            return None
-        deltas = self.spark.read.parquet(self.deltas_path)
-        if "epoch" not in deltas.columns:
-            return None
-        cond = F.col("epoch") >= first_epoch
-        if last_epoch is not None:
-            cond = cond & (F.col("epoch") <= last_epoch)
-        return deltas.where(cond).drop("epoch")
+        """Rows of committed deltas; what an interrupted batch left behind is not read."""
+        epochs = [e for e in self.published() if e >= first_epoch and (last_epoch is None or e <= last_epoch)]
+        return self.spark.read.parquet(*[f"{self.deltas.path}/version={e}" for e in epochs]) if epochs else None
 
     def read_keyed(self, epoch=None) -> DataFrame:
         """The master with its order keys, as of the latest batch or as of batch
@@ -83,9 +76,13 @@ class StreamingMaster:
 
 def incremental_master(spark: SparkSession, landing_path: str, gazetteer: DataFrame, base_master: DataFrame,
                        store_path: str, checkpoint_path: str, max_files_per_trigger: int = None,
-                       whole_words: bool = False, compact_every: int = 8) -> StreamResult:
+                       whole_words: bool = False, compact_every: int = 8,
+                       country_totals: bool = False) -> StreamResult:
     """Run the stream until every landed file is applied (``availableNow``); a later
-    call with the same paths resumes where the last one stopped."""
+    call with the same paths resumes where the last one stopped.
+
+    With ``country_totals`` every batch also publishes the totals by country, which reads the
+    whole master; without it a batch costs only what it holds."""
     store = StreamingMaster(spark, store_path)
     totals = MasterStore(spark, store_path + "/country_totals")
     gaz = Gazetteer(gazetteer)
@@ -99,7 +96,8 @@ def incremental_master(spark: SparkSession, landing_path: str, gazetteer: DataFr
                           epoch_id)
         if (epoch_id + 1) % compact_every == 0:
             store.compact(epoch_id)
-        totals.write(cases_by_country(store.read()), version=epoch_id + 1)
+        if country_totals:
+            totals.write(cases_by_country(store.read()), version=epoch_id + 1)
         applied.append(epoch_id)
 
     reader = spark.readStream.schema(RAW_REPORTS_SCHEMA)
