@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from epiflow import jobs
+from epiflow.operators import approx
 from epiflow.sources import tables
 
 from . import pyref_ingest
@@ -107,6 +108,14 @@ def test_approx_top_report_urls(spark, folder):
     assert all(abs(out[u] - counts[u]) <= 0.005 * n for u in out)
 
 
+def test_every_heavy_url_is_listed(spark):
+    heavy = [(f"h{i:02}",) for i in range(30) for _ in range(30)]
+    light = [(f"l{i:03}",) for i in range(100)]
+    urls = spark.createDataFrame(heavy + light + [(None,)] * 500, "url string")
+    assert {r.url: r.est_rows for r in approx.approx_top_report_urls(urls).collect()} == {u: 30 for u, in heavy}
+    assert approx.approx_top_report_urls(urls.where("url like 'l%'")).count() == 20
+
+
 def test_raw_hourly_sink(spark, folder):
     raw = [r.asDict() for r in tables.raw_reports(spark, folder).collect()]
     latest = {}
