@@ -7,7 +7,9 @@ Every such string is dealt to a bucket by the smallest hash among its short subs
 strings meet in one bucket. Neighbouring strings mostly share that smallest hash and travel as one
 stretch of text. Equal stretches are recognised whole, before the shuffle among what a task has
 read and after it among what a bucket holds, so a passage that a third of all documents share
-arrives as one stretch from each task. What is left, stretches that agree in part, is compared by
+arrives as one stretch from each task. Where a smallest hash has more differing stretches than a
+bucket should hold, as at the end of such a passage, where each document goes on differently, its
+strings are dealt one by one, by a hash of the whole string. What is left, stretches that agree in part, is compared by
 a suffix array built block by block: each block of suffixes is sorted by its first bytes, and
 longer ties are resolved by ranks computed beforehand at the positions of a difference cover. The
 memory needed depends on the block, not on how long the suffixes agree.
@@ -25,6 +27,7 @@ SUBSTRING = 20  # bytes of the short substrings whose hashes choose the bucket
 BUCKET_BYTES = 8 << 20  # text for each bucket, about
 CHUNK_BYTES = 12 << 20  # text looked at together before the shuffle; positions in it take 24 bits
 LONGEST_STRETCH = 1 << 15
+STRINGS = 1 << 18  # single strings packed at a time
 BLOCK = 1 << 20  # suffixes sorted at a time
 NO_ID = -(1 << 63)
 
@@ -89,6 +92,17 @@ def stretches(text: np.ndarray, ends: np.ndarray, length: int):
     return first[keep], count[keep], value[first[keep]], twice[keep]
 
 
+def string_hashes(text: np.ndarray, length: int) -> np.ndarray:
+    """40-bit hashes of the whole strings that start at every position."""
+    words = eight_bytes(text)
+    n = len(text) - length + 1
+    h = np.zeros(n, np.uint64)
+    for offset in [*range(0, length - 8, 8), length - 8]:
+        h = (h ^ words[offset:n + offset]) * np.uint64(0x9E3779B97F4A7C15)
+        h ^= h >> np.uint64(32)
+    return (h >> np.uint64(24)).astype(np.int64)
+
+
 def _ranks(keys: list[np.ndarray]) -> np.ndarray:
     """Dense ranks of rows ordered by several keys, the first counting most."""
     order = np.lexsort(keys[::-1])
@@ -177,48 +191,96 @@ def _first_of_equals(texts: list[bytes]) -> np.ndarray:
     return out
 
 
-def _spread_out(documents: DataFrame, length: int, buckets: int) -> DataFrame:
+def _chunks(batches, length: int):
+    """Texts of CHUNK_BYTES together, in order: lists of (doc_id, row, offset in the text, part of the text)."""
+    held, size = [], 0
+    for batch in batches:
+        for doc_id, row, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row", "text"))):
+            if text and len(text) >= length:
+                # Longer texts are looked at in parts that overlap by a string less one byte.
+                for at in range(0, len(text) - length + 1, CHUNK_BYTES):
+                    part = text[at:at + CHUNK_BYTES + length - 1]
+                    if held and size + len(part) > CHUNK_BYTES:
+                        yield sorted(held, key=lambda x: x[:3])
+                        held, size = [], 0
+                    held.append((NO_ID if doc_id is None else doc_id, row, at, part))
+                    size += len(part)
+    if held:
+        yield sorted(held, key=lambda x: x[:3])
+
+
+def crowded_hashes(documents: DataFrame, length: int, total: int, bucket_bytes: int) -> tuple[np.ndarray, int]:
+    """Smallest hashes whose differing stretches exceed a bucket, sorted, and the number of their strings.
+
+    A chunk reports a hash from its share of ``bucket_bytes`` on. What chunks leave out of a hash
+    thus stays below one bucket, so every hash with two buckets of text is found."""
+    def run(batches):
+        for held in _chunks(batches, length):
+            joined = b"".join(x[3] for x in held)
+            first, count, value, _ = stretches(np.frombuffer(joined, np.uint8), np.cumsum([len(x[3]) for x in held]), length)
+            least, size = bucket_bytes * len(joined) / total, count + length - 1
+            kinds, kind = np.unique(value, return_inverse=True)
+            near = np.flatnonzero(np.bincount(kind, size, len(kinds))[kind] >= least)
+            near = near[_first_of_equals([joined[a:b] for a, b in zip(first[near].tolist(), (first + size)[near].tolist())])]
+            weight, strings = (np.bincount(kind[near], x[near], len(kinds)).astype(np.int64) for x in (size, count))
+            found = (weight >= least) & (weight > 0)
+            if found.any():
+                yield {"value": kinds[found], "size": weight[found], "strings": strings[found]}
+
+    found = map_arrow(documents, run, "value long, size long, strings long").groupBy("value") \
+        .agg(F.sum("size").alias("size"), F.sum("strings").alias("strings")).where(F.col("size") >= bucket_bytes).toArrow()
+    return np.sort(found["value"].to_numpy()), int(found["strings"].to_numpy().sum())
+
+
+def _spread_out(documents: DataFrame, length: int, buckets: int, crowded: np.ndarray) -> DataFrame:
     """Stretches of every document, packed for each bucket, and in bucket -1 - x what is already
-    known to be repeated."""
-    def chunks(batches):
-        held, size = [], 0
-        for batch in batches:
-            for doc_id, row, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row", "text"))):
-                if text and len(text) >= length:
-                    # Longer texts are looked at in parts that overlap by a string less one byte.
-                    for at in range(0, len(text) - length + 1, CHUNK_BYTES):
-                        part = text[at:at + CHUNK_BYTES + length - 1]
-                        if held and size + len(part) > CHUNK_BYTES:
-                            yield held
-                            held, size = [], 0
-                        held.append((NO_ID if doc_id is None else doc_id, row, at, part))
-                        size += len(part)
-        if held:
-            yield held
-
+    known to be repeated. Stretches with ``crowded`` hashes are taken apart into single strings."""
     def run(batches):
         packer = zstandard.ZstdCompressor(level=1)
-        for held in chunks(batches):
-            held.sort(key=lambda x: x[:3])
-            joined = b"".join(x[3] for x in held)
-            sizes = np.array([len(x[3]) for x in held])
-            ends = np.cumsum(sizes)
-            first, count, value, twice = stretches(np.frombuffer(joined, np.uint8), ends, length)
-            texts = [joined[a:b] for a, b in zip(first.tolist(), (first + count + length - 1).tolist())]
+
+        def packed(table, joined, begins):
+            """Rows for the stretches in ``table`` whose texts begin at ``begins``."""
+            texts = [joined[a:b] for a, b in zip(begins.tolist(), (begins + table[3] + length - 1).tolist())]
             fresh = _first_of_equals(texts)
-            owner = np.searchsorted(ends, first, "right")
-            ids, rows, ats = (np.array([x[k] for x in held], np.int64)[owner] for k in range(3))
-            table = np.stack([ids, rows, first - (ends - sizes)[owner] + ats, count, value, twice.astype(np.int64)])
-            bucket = value % buckets
+            bucket = table[4] % buckets
             repeated = ~fresh
-            out = [(-1 - int(rows[0]) % buckets, table[:, repeated], b"")] if repeated.any() else []
+            out = [(-1 - int(table[1, 0]) % buckets, table[:, repeated], b"")] if repeated.any() else []
             order = np.flatnonzero(fresh)
             order = order[np.argsort(bucket[order], kind="stable")]
             for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                 if len(part):
                     out.append((int(bucket[part[0]]), table[:, part], b"".join([texts[i] for i in part.tolist()])))
-            yield {"bucket": [o[0] for o in out], "stretches": [packer.compress(o[1].tobytes()) for o in out],
-                   "text": [packer.compress(o[2]) for o in out]}
+            return {"bucket": [o[0] for o in out], "stretches": [packer.compress(o[1].tobytes()) for o in out],
+                    "text": [packer.compress(o[2]) for o in out]}
+
+        for held in _chunks(batches, length):
+            joined = b"".join(x[3] for x in held)
+            text, sizes = np.frombuffer(joined, np.uint8), np.array([len(x[3]) for x in held])
+            ends = np.cumsum(sizes)
+            first, count, value, twice = stretches(text, ends, length)
+            owner = np.searchsorted(ends, first, "right")
+            ids, rows, ats = (np.array([x[k] for x in held], np.int64)[owner] for k in range(3))
+            table = np.stack([ids, rows, first - (ends - sizes)[owner] + ats, count, value, twice.astype(np.int64)])
+            apart = np.isin(value, crowded)
+            if not apart.all():
+                yield packed(table[:, ~apart], joined, first[~apart])
+            if not apart.any():
+                continue
+            # Equal stretches are recognised whole here too; only the first of them is taken apart.
+            among = np.flatnonzero(apart)
+            fresh = _first_of_equals([joined[a:b] for a, b in zip(first[among].tolist(), (first + count + length - 1)[among].tolist())])
+            if not fresh.all():
+                again = table[:, among[~fresh]]
+                yield {"bucket": [-1 - int(again[1, 0]) % buckets], "stretches": [packer.compress(again.tobytes())], "text": [packer.compress(b"")]}
+            among, hashes = among[fresh], string_hashes(text, length)
+            of = np.repeat(among, count[among])
+            inside = np.arange(len(of)) - np.repeat(np.cumsum(count[among]) - count[among], count[among])
+            for at in range(0, len(of), STRINGS):
+                part, offset = of[at:at + STRINGS], inside[at:at + STRINGS]
+                single = table[:, part]
+                single[2] += offset
+                single[3], single[4], single[5] = 1, hashes[first[part] + offset], 0
+                yield packed(single, joined, first[part] + offset)
 
     return map_arrow(documents, run, "bucket long, stretches binary, text binary")
 
@@ -265,11 +327,17 @@ def _compared(table: pa.Table, length: int) -> pa.Table:
     return pa.table({k: np.concatenate([f[k] for f in found]).astype(np.int64) for k in ("row", "start", "end")})
 
 
-def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(row, start, end) of repeated bytes, which may overlap, for (row, doc_id, text as binary)."""
+def dealt_stretches(documents: DataFrame, length: int = LENGTH, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """(bucket, stretches, text) for (row, doc_id, text as binary), with about ``bucket_bytes`` of text a bucket."""
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = _spread_out(documents, length, max(1, -(-total // BUCKET_BYTES)))
-    return dealt.groupBy("bucket").applyInArrow(lambda table: _compared(table, length), "row long, start long, end long")
+    crowded, strings = crowded_hashes(documents, length, max(1, total), bucket_bytes)
+    return _spread_out(documents, length, max(1, -(-(total + strings * length) // bucket_bytes)), crowded)
+
+
+def repeated_spans(documents: DataFrame, length: int = LENGTH, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """(row, start, end) of repeated bytes, which may overlap, for (row, doc_id, text as binary)."""
+    return dealt_stretches(documents, length, bucket_bytes).groupBy("bucket") \
+        .applyInArrow(lambda table: _compared(table, length), "row long, start long, end long")
 
 
 def merged_spans(spans, size: int) -> list[tuple[int, int]]:
