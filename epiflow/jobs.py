@@ -7,7 +7,7 @@ Jobs that write (snapshots, master versions, exports) write below the shared
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from .operators import analytics, approx, audit, clean, health, ingest, linkage, merge
+from .operators import analytics, approx, audit, clean, health, history, ingest, linkage, merge, surveillance
 from .operators.curated import curated_load as _curated_load
 from .operators.gazetteer import Gazetteer
 from .plans import runs
@@ -301,6 +301,33 @@ def approx_top_report_urls(spark, tables_dir):
     return approx.approx_top_report_urls(_raw(spark, tables_dir))
 
 
+# --------------------------------------------------------- history and surveillance
+
+def master_history(spark, tables_dir):
+    """Every state of every report in the master, with the time in which it was current."""
+    return runs.publish_history(_raw(spark, tables_dir), _gaz(spark, tables_dir), work_dir(spark, "master_history"))
+
+
+def dashboard_history(spark, tables_dir):
+    """The dashboard's headline cards at the end of every past day."""
+    return history.daily_cards(clean.clean_reports(_raw(spark, tables_dir), _gaz(spark, tables_dir), keep=("row_pos", "landed_at")))
+
+
+def surveillance_record_master(spark, tables_dir):
+    """One row per real surveillance record, known by its content."""
+    return surveillance.record_master(_raw(spark, tables_dir))
+
+
+def surveillance_weekly_curve(spark, tables_dir):
+    """Weekly hantavirus cases per state from the surveillance counts."""
+    return surveillance.weekly_curve(surveillance.record_master(_raw(spark, tables_dir)))
+
+
+def surveillance_nowcast(spark, tables_dir, weeks=20):
+    """Cases of recent weeks, and what they will reach once late reports are in."""
+    return surveillance.nowcast(_raw(spark, tables_dir), weeks)
+
+
 # ------------------------------------------------------------------------ fetches
 
 def status_filter(spark, tables_dir):
@@ -478,3 +505,14 @@ def curated_seed_publish(spark, tables_dir, as_of=DEFAULT_AS_OF):
     run = runs.curated_seed_publish(tables.curated_records(spark, tables_dir), _master(spark, tables_dir),
                                     sinks.MasterStore(spark, root + "/master"), root + "/side_copy", as_of)
     return run.master.select(*CLEAN_COLUMNS)
+
+
+def master_change_feed(spark, tables_dir, run_date=DEFAULT_AS_OF):
+    """What the daily run adds to and alters in the prior master."""
+    master = daily_clean_and_upsert(spark, tables_dir, run_date)
+    return runs.publish_changes(_master(spark, tables_dir), master, work_dir(spark, "master_changes"))
+
+
+def outbreak_event_totals(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Cases and deaths per outbreak report page, clusters counted once."""
+    return analytics.event_totals(curated_seed_publish(spark, tables_dir, as_of))

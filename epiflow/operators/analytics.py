@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.dates import iso_day
 from ..functions.rates import pooled_rate
+from ..vocabulary import CLUSTER_TOTAL, SURVEILLANCE_DATASET_URL
 
 
 def _sum0(c):
@@ -113,6 +114,23 @@ def dashboard_cards(master: DataFrame) -> DataFrame:
                         pooled_rate("total_cases", "total_deaths").alias("fatality_rate"), "primary_strain")
 
 
+def event_totals(master: DataFrame, leave_out=SURVEILLANCE_DATASET_URL) -> DataFrame:
+    """Cases and deaths per outbreak report page, its URL up to the first '#'.
+
+    A page may list a cluster's parts and, as '#cluster-total', their total. Where that row has a case count it alone
+    counts, as it includes the others. Rows without a URL and those of the ``leave_out`` address, whose fragments
+    are positions and not parts, are left out. A total URL is expected once; of several the one with most cases counts."""
+    page = F.substring_index("url", "#", 1)
+    rows = master.withColumn("event", page).where(F.col("event").isNotNull() & (F.col("event") != leave_out))
+    is_total = (F.col("url") == F.concat("event", F.lit("#" + CLUSTER_TOTAL))) & F.col("confirmed_cases").isNotNull()
+    sums = rows.groupBy("event").agg(
+        *_totals(), F.max(F.when(is_total, F.struct("confirmed_cases", "confirmed_deaths"))).alias("total"))
+    either = lambda c, s: F.when(F.col("total").isNotNull(), F.coalesce(f"total.{c}", F.lit(0))).otherwise(F.col(s)).alias(s)
+    return sums.select("event", "reports", F.col("total").isNotNull().alias("has_total"), either("confirmed_cases", "total_cases"),
+                       either("confirmed_deaths", "total_deaths")) \
+        .withColumn("fatality_rate", pooled_rate("total_cases", "total_deaths"))
+
+
 def source_contribution(master: DataFrame) -> DataFrame:
     return master.groupBy("source").agg(
         F.count(F.lit(1)).alias("reports"),

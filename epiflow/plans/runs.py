@@ -15,6 +15,7 @@ from ..operators.clean import clean_reports
 from ..operators.curated import curated_load, curated_upsert
 from ..operators.gazetteer import Gazetteer
 from ..operators.health import collection_summary
+from ..operators.history import master_changes, state_history
 from ..operators.ingest import collected_rows, feed_items, source_union
 from ..operators.merge import master_upsert, order_key, upsert_stats
 from ..sources.csv_files import csv_records, file_load_stats, raw_conform, skipped_files
@@ -109,3 +110,16 @@ def curated_seed_publish(records: DataFrame, master: DataFrame, store: MasterSto
     new_master = store.read(version)
     return CleanRun(master=new_master, version=version, summary=master_summary(new_master),
                     dedup=upsert_stats(master, conformed), cleaned=conformed)
+
+
+def publish_history(raw: DataFrame, gazetteer, path: str) -> DataFrame:
+    """Archive every state that each report had in the master as the table ``path``, and return it."""
+    cleaned = clean_reports(raw, gazetteer, keep=("row_pos", "landed_at"))
+    state_history(cleaned).write.mode("errorifexists").parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
+def publish_changes(old: DataFrame, new: DataFrame, path: str) -> DataFrame:
+    """Write what a run changed in the master as the table ``path``, and return it."""
+    master_changes(old, new).write.mode("errorifexists").parquet(path)
+    return old.sparkSession.read.parquet(path)

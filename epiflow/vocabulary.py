@@ -21,6 +21,9 @@ SURVEILLANCE_MARKER = "CDC"
 # Address of the surveillance dataset; API rows get this plus '#<position>' as their URL.
 SURVEILLANCE_DATASET_URL = "https://open-data.example.gov/resource/hx7q-2mfd"
 
+# Fragment under which an outbreak page's row gives the total of its other rows.
+CLUSTER_TOTAL = "cluster-total"
+
 # Stored summary length, in characters, per collector.
 SUMMARY_CHARS = {RSS_SOURCE: 600, PAGE_SOURCE: 800}
 
