@@ -93,7 +93,6 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
         tokenizer = word_bpe(tokenizer_file)
         for batch in batches:
             for part in slices(batch):
-                tokenizer.words.trim()
                 pieces = []
                 for at, text in enumerate(part.column("text").to_pylist()):
                     ids = tokenizer.encode(text or "") + end

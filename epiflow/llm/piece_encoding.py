@@ -131,8 +131,6 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         encoder = piece_encoder(model_file)
         for batch in batches:
             for part in slices(batch):
-                encoder.words.trim()
-                encoder.fits.trim()
                 encoded = [encoder.encode(t or "") for t in part.column("text").to_pylist()]
                 offsets, values = id_lists(encoded)
                 decoded = [encoder.library.decode(np.frombuffer(e, np.int32).tolist()) if e else "" for e in encoded]

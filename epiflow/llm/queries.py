@@ -1,6 +1,6 @@
 """One ready-to-run query per corpus operator: ``query(spark, tables_dir) -> DataFrame``.
 
-They run on documents.parquet, labels.parquet and pages.parquet below ``tables_dir``. Tokenizer
+They run on documents.parquet, labels.parquet, pages.parquet and embeddings.parquet below ``tables_dir``. Tokenizer
 files are taken from the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -8,7 +8,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import language_id, language_model, order_minhash, packing, piece_encoding, quality_rules, shards, simhash, suffix_dedup, warc
+from . import (alignment, language_id, language_model, order_minhash, packing, piece_encoding, quality_rules, shards, simhash, suffix_dedup,
+               toxicity, warc, whitening)
 from .frames import stored, with_row_id
 
 SEQUENCE_TOKENS = 2048
@@ -126,3 +127,28 @@ def archived_pages(spark, tables_dir):
     return warc.archive_pages(_table(spark, tables_dir, "pages").withColumn("captured_at", at)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive", "offset",
         "index_part", "index_place")
+
+
+def whitened_embeddings(spark, tables_dir):
+    """Every embedding's first four whitened components, with how far the vector lies from the mean."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    model = whitening.fit(vectors)
+    explained = F.element_at(F.array(*[F.lit(float(e)) for e in model.explained[:4]], F.lit(0.0)), F.col("component"))
+    return whitening.whiten(vectors, model, 4).select(
+        "vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"),
+        F.lit(model.identity_error(4)).alias("identity_error"))
+
+
+def token_alignment(spark, tables_dir):
+    """How the tokens of two tokenizers overlap in every document, and how usual those overlaps are in the corpus."""
+    pieces = tokenizer_file("piece_bpe_32k.model")
+    aligned = alignment.align(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), pieces)
+    return aligned.drop("pairs").join(alignment.link_counts(aligned, alignment.piece_count(pieces)), "row") \
+        .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def toxicity_scores(spark, tables_dir):
+    """How likely every document is toxic; a quarter of the documents is never learned from."""
+    docs, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    model = toxicity.train(docs.where(_fold(4) != 2), labels.where(_fold(4) != 2))
+    return toxicity.score(docs, model).select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

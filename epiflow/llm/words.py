@@ -1,26 +1,33 @@
 """Encoding texts word by word: most words of a corpus recur, so each is encoded once a worker."""
 
+import sys
+
 import numpy as np
 
-CACHED_WORDS = 1_000_000
+CACHE_BYTES = 128 << 20
+LARGEST_KEY = 200  # bytes; longer words, such as whole sentences without spaces, hardly recur
 
 
 class WordCache(dict):
-    """``cache[word]`` computes a word's value once. ``trim`` bounds the memory; what it drops
-    is computed again when met."""
+    """``cache[word]`` computes a word's value once. Words above ``LARGEST_KEY`` are not kept, and when the kept ones
+    fill ``limit`` bytes they are dropped; what is missing is computed again when met."""
 
-    def __init__(self, compute, limit: int = CACHED_WORDS):
+    def __init__(self, compute, limit: int = CACHE_BYTES):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.held = compute, limit, 0
 
     def __missing__(self, word):
-        value = self[word] = self.compute(word)
+        value = self.compute(word)
+        key_size = sys.getsizeof(word)
+        if key_size <= LARGEST_KEY:
+            size = 100 + key_size + sys.getsizeof(value)  # with the entry itself
+            if self.held + size > self.limit:
+                self.clear()
+                self.held = 0
+            self.held += size
+            self[word] = value
         return value
 
-    def trim(self):
-        if len(self) > self.limit:
-            self.clear()
-
 
 def slices(batch, rows: int = 512):
     """A record batch in parts of at most ``rows`` rows, so that results stay small."""
