@@ -17,7 +17,7 @@ from ..operators.gazetteer import Gazetteer
 from ..operators.health import collection_summary
 from ..operators.history import master_changes, state_history
 from ..operators.ingest import collected_rows, feed_items, source_union
-from ..operators.merge import master_upsert, order_key, upsert_stats
+from ..operators.merge import upsert_stats
 from ..sources.csv_files import csv_records, file_load_stats, raw_conform, skipped_files
 from ..sources.sinks import MasterStore, daily_snapshot_sink, raw_hourly_sink, read_daily
 from ..vocabulary import DEFAULT_AS_OF, DEFAULT_KEYWORDS
@@ -70,7 +70,7 @@ def _clean_and_upsert(cleaned: DataFrame, master: DataFrame, store: MasterStore,
     # upsert does anyway.
     daily_snapshot_sink(cleaned, snapshot_path, run_date)
     cleaned = read_daily(cleaned.sparkSession, snapshot_path, run_date).drop("snapshot_date")
-    version = store.write(master_upsert(master, cleaned))
+    version = store.upsert(master, cleaned)
     new_master = store.read(version)
     return CleanRun(master=new_master, version=version,
                     summary=_report(master_summary(new_master), report_path, "master_summary"),
@@ -80,7 +80,9 @@ def _clean_and_upsert(cleaned: DataFrame, master: DataFrame, store: MasterStore,
 def daily_clean_and_upsert(raw: DataFrame, master: DataFrame, gazetteer, store: MasterStore,
                            snapshot_path: str, run_date: str = DEFAULT_AS_OF, report_path: str = None) -> CleanRun:
     """Clean every landed raw row, snapshot them under the run date, upsert them into
-    the master (last write per URL wins) as a new version, and report figures."""
+    the master (last write per URL wins) as a new version, and report figures.
+
+    With a ``PartedMaster`` as ``store`` a run rewrites only the parts of the master that it touches."""
     cleaned = clean_reports(raw, Gazetteer(gazetteer) if not isinstance(gazetteer, Gazetteer) else gazetteer)
     return _clean_and_upsert(cleaned, master, store, snapshot_path, run_date, report_path)
 

@@ -8,7 +8,7 @@ overwrites the one being read, which Spark cannot do safely in a single plan.
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators.merge import blank_to_null
+from ..operators.merge import blank_to_null, master_upsert
 from ..schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, CLEAN_TYPES, RAW_COLUMNS
 
 
@@ -64,6 +64,17 @@ def read_daily(spark: SparkSession, path: str, run_date: str) -> DataFrame:
     return spark.read.parquet(path).where(F.col("snapshot_date") == F.to_date(F.lit(str(run_date))))
 
 
+def child_folders(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Names of the folders in ``path``, and whether each holds a committed write."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return {}
+    return {st.getPath().getName(): fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+            for st in fs.listStatus(root) if st.isDirectory()}
+
+
 class MasterStore:
     """Versioned master table: ``<path>/version=<n>/`` folders of Parquet.
 
@@ -75,19 +86,8 @@ class MasterStore:
 
     def _version_dirs(self):
         """(version, committed) for every version folder present."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return []
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("version="):
-                done = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-                out.append((int(name.split("=", 1)[1]), done))
-        return sorted(out)
+        return sorted((int(name.split("=", 1)[1]), done) for name, done in child_folders(self.spark, self.path).items()
+                      if name.startswith("version="))
 
     def versions(self):
         """Committed versions, ascending."""
@@ -123,6 +123,10 @@ class MasterStore:
             df.write.mode("overwrite").parquet(f"{self.path}/version={version}")
         return version
 
+    def upsert(self, master: DataFrame, batch: DataFrame) -> int:
+        """Write ``master`` with ``batch`` applied as a new version and return its number."""
+        return self.write(master_upsert(master, batch))
+
 
 def master_csv_export(master: DataFrame, path: str) -> None:
     """Write the master as one headed UTF-8 CSV file in ``path`` (Spark's part file).

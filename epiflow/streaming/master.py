@@ -20,18 +20,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators.analytics import cases_by_country
 from ..operators.clean import clean_reports
 from ..operators.gazetteer import Gazetteer
 from ..operators.merge import master_upsert, order_key, with_order
 from ..schemas import CLEAN_COLUMNS, RAW_REPORTS_SCHEMA
 from ..sources.sinks import MasterStore
+from .totals import CountryTotals
 
 
 @dataclass
 class StreamResult:
     master: "StreamingMaster"
-    totals: MasterStore
+    totals: CountryTotals
     batches: int
 
 
@@ -81,10 +81,10 @@ def incremental_master(spark: SparkSession, landing_path: str, gazetteer: DataFr
     """Run the stream until every landed file is applied (``availableNow``); a later
     call with the same paths resumes where the last one stopped.
 
-    With ``country_totals`` every batch also publishes the totals by country, which reads the
-    whole master; without it a batch costs only what it holds."""
+    With ``country_totals`` every batch also publishes the totals by country. They follow from what the
+    batch changes, so a batch reads the master whole only once, when the totals are first asked for."""
     store = StreamingMaster(spark, store_path)
-    totals = MasterStore(spark, store_path + "/country_totals")
+    totals = CountryTotals(spark, store_path + "/country_totals")
     gaz = Gazetteer(gazetteer)
     if store.versions.latest_version() is None:
         store.versions.write(with_order(base_master, order_key(0, pos="row_pos")), version=0)
@@ -97,7 +97,7 @@ def incremental_master(spark: SparkSession, landing_path: str, gazetteer: DataFr
         if (epoch_id + 1) % compact_every == 0:
             store.compact(epoch_id)
         if country_totals:
-            totals.write(cases_by_country(store.read()), version=epoch_id + 1)
+            totals.apply(store.deltas.read(epoch_id), epoch_id, lambda: store.read_keyed(epoch_id - 1))
         applied.append(epoch_id)
 
     reader = spark.readStream.schema(RAW_REPORTS_SCHEMA)
@@ -117,6 +117,4 @@ def read_master(result: StreamResult) -> DataFrame:
 def read_country_totals(result: StreamResult) -> DataFrame:
     """Country totals after the latest applied batch (of the starting master when no
     batch has been applied yet)."""
-    if result.totals.latest_version() is None:
-        return cases_by_country(read_master(result))
-    return result.totals.read()
+    return result.totals.read(result.master.read_keyed)
