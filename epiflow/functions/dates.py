@@ -10,21 +10,21 @@ _MON = "(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)"
 _MONTH = "(" + "|".join(_MONTHS) + ")"
 _WEEKDAY = "(?:mon|tue|wed|thu|fri|sat|sun)"
 _D12 = r"([0-9]{1,2})"
-_Y4 = r"([0-9]{4})"
-_TIME = r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
+_Y4 = r"((?!0000)[0-9]{4})"
+_TIME = "(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
 # Offsets: +hhmm, -hhmm, +hh:mm, or an upper-case Z.
-_OFFSET = r"((?-i:Z)|[+-][0-9]{2}:?[0-5][0-9])"
+_OFFSET = "(?:(?-i:Z)|[+-](?:[01][0-9]|2[0-3]):?[0-5][0-9])"
 
-# Layouts as (pattern, rewrite of a full match to "year|month|day|hour|minute|second|offset").
-# Every blank in a layout matches one or more whitespace characters (B).
+# Layouts as (pattern, rewrite of a full match to "year|month|day"). The patterns only let real times
+# and offsets pass. Every blank in a layout matches one or more whitespace characters (B).
 B = WS + "+"
 _LAYOUTS = [
-    (rf"(?i)^{_Y4}-{_D12}-{_D12}t{_TIME}$", "$1|$2|$3|$4|$5|$6|"),
-    (rf"(?i)^{_Y4}-{_D12}-{_D12}$", "$1|$2|$3||||"),
-    (rf"(?i)^{_WEEKDAY},{B}{_D12}{B}{_MON}{B}{_Y4}{B}{_TIME}{B}{_OFFSET}$", "$3|$2|$1|$4|$5|$6|$7"),
-    (rf"(?i)^{_WEEKDAY},{B}{_D12}{B}{_MON}{B}{_Y4}{B}{_TIME}{B}gmt$", "$3|$2|$1|$4|$5|$6|"),
-    (rf"(?i)^{_D12}{B}{_MON}{B}{_Y4}$", "$3|$2|$1||||"),
-    (rf"(?i)^{_MONTH}{B}{_D12},{B}{_Y4}$", "$3|$1|$2||||"),
+    (rf"(?i)^{_Y4}-{_D12}-{_D12}t{_TIME}$", "$1|$2|$3"),
+    (rf"(?i)^{_Y4}-{_D12}-{_D12}$", "$1|$2|$3"),
+    (rf"(?i)^{_WEEKDAY},{B}{_D12}{B}{_MON}{B}{_Y4}{B}{_TIME}{B}{_OFFSET}$", "$3|$2|$1"),
+    (rf"(?i)^{_WEEKDAY},{B}{_D12}{B}{_MON}{B}{_Y4}{B}{_TIME}{B}gmt$", "$3|$2|$1"),
+    (rf"(?i)^{_D12}{B}{_MON}{B}{_Y4}$", "$3|$2|$1"),
+    (rf"(?i)^{_MONTH}{B}{_D12},{B}{_Y4}$", "$3|$1|$2"),
 ]
 
 
@@ -35,7 +35,7 @@ _ALL = "(?i)^(?:" + "|".join("(?:" + p[len("(?i)^"):-1] + ")" for p, _ in _LAYOU
 
 
 def _rewrite_all():
-    fields = [[] for _ in range(7)]
+    fields = [[] for _ in range(3)]
     base = 0
     for p, r in _LAYOUTS:
         for i, part in enumerate(r.split("|")):
@@ -54,36 +54,24 @@ _ALL_REWRITE = _rewrite_all()
 
 
 def date_parts(stripped) -> Column:
-    """Array of seven parts (year, month, day, hour, minute, second, offset) when the
-    stripped text fits a layout in full, else null."""
+    """"year|month|day" as written when the stripped text fits a layout in full, else null."""
     s = col(stripped)
-    return F.split(F.when(s.rlike(_ALL), F.regexp_replace(s, _ALL, _ALL_REWRITE)), r"\|", -1)
+    return F.when(s.rlike(_ALL), F.regexp_replace(s, _ALL, _ALL_REWRITE))
 
 
 def _MONTH_NUMBERS():
-    pairs = [(n, i + 1) for i, n in enumerate(_MONTHS)] + [(n[:3], i + 1) for i, n in enumerate(_MONTHS) if n != "may"]
-    return F.create_map(*[F.lit(x) for kv in pairs for x in kv])
-
-
-def _iso_from_parts(parts: Column) -> Column:
-    """yyyy-MM-dd from canonical parts when they form a real date and time, else null."""
-    y = F.get(parts, 0).try_cast("int")
-    month = F.lower(F.get(parts, 1))
-    m = F.coalesce(month.try_cast("int"), F.try_element_at(_MONTH_NUMBERS(), month))
-    d = F.get(parts, 2).try_cast("int")
-    hour, minute, second, offset = F.get(parts, 3), F.get(parts, 4), F.get(parts, 5), F.get(parts, 6)
-    iso = F.concat_ws("-", F.lpad(y.cast("string"), 4, "0"), F.lpad(m.cast("string"), 2, "0"),
-                      F.lpad(d.cast("string"), 2, "0"))
-    time_ok = (hour == "") | ((hour.try_cast("int") <= 23) & (minute.try_cast("int") <= 59)
-                             & (second.try_cast("int") <= 59))
-    offset_ok = (offset == "") | (offset == "Z") | (F.substring(offset, 2, 2).try_cast("int") <= 23)
-    return F.when((y >= 1) & time_ok & offset_ok & F.try_to_date(iso, "yyyy-MM-dd").isNotNull(), iso)
+    """Every way to write a month and its two digits."""
+    written = {f"{i:0{width}}": i for width in (1, 2) for i in range(1, 13)}
+    written |= {n[:size]: i for i, n in enumerate(_MONTHS, 1) for size in (3, len(n))}
+    return F.create_map(*[F.lit(x) for name, i in written.items() for x in (name, f"{i:02}")])
 
 
 def iso_from_parts(parts) -> Column:
-    """yyyy-MM-dd from ``date_parts`` when they form a real date and time, else null."""
+    """yyyy-MM-dd from ``date_parts`` when they form a real date, else null."""
     parts = col(parts)
-    return F.when(parts.isNotNull(), _iso_from_parts(parts))
+    iso = F.concat_ws("-", F.substring(parts, 1, 4), F.try_element_at(_MONTH_NUMBERS(), F.lower(F.split_part(parts, F.lit("|"), F.lit(2)))),
+                      F.lpad(F.substring_index(parts, "|", -1), 2, "0"))
+    return F.date_format(F.try_to_date(iso, "yyyy-MM-dd"), "yyyy-MM-dd")
 
 
 def iso_day(c) -> Column:

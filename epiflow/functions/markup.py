@@ -20,6 +20,8 @@ from xml.etree import ElementTree
 import pandas as pd
 from pyspark.sql import functions as F, types as T
 
+from ..vocabulary import PAGE_SOURCE, SUMMARY_CHARS
+
 # ---------------------------------------------------------------------------- RSS
 
 RSS_ITEM = T.StructType([
@@ -72,7 +74,8 @@ def rss_items_udf(bodies: pd.Series) -> pd.Series:
 
 REPORT_PAGE = T.StructType([
     T.StructField("title", T.StringType()),
-    T.StructField("paragraphs", T.StringType()),
+    T.StructField("summary", T.StringType()),
+    T.StructField("andes", T.BooleanType()),
     T.StructField("date", T.StringType()),
 ])
 
@@ -140,29 +143,69 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
+def _page_parts(body):
+    """(title, date, all text pieces of the page in order, range of pieces of every p element). Paragraphs may lie
+    in each other, so their texts are only put together where they are needed."""
+    builder = _TreeBuilder()
+    builder.feed(body)
+    builder.close()
+    title, date, pieces, paragraphs = None, None, [], []
+    stack = [builder.root]
+    while stack:
+        node = stack.pop()
+        if isinstance(node, str):
+            if piece := node.strip():
+                pieces.append(piece)
+        elif isinstance(node, list):  # the end of a paragraph
+            node.append(len(pieces))
+        else:
+            if node.tag == "h1" and title is None:
+                title = node.text()
+            elif node.tag == "p":
+                paragraphs.append([len(pieces)])
+                stack.append(paragraphs[-1])
+            elif node.tag == "span" and date is None and "date" in (node.attrs.get("class") or "").lower():
+                date = node.text()
+            if node.tag not in _NO_TEXT:
+                stack.extend(reversed(node.children))
+    return title, date, pieces, paragraphs
+
+
 def report_page(body):
     """(first h1 text or None, texts of all p elements joined by one space, text of the
     first span whose class contains 'date' in any case or None)."""
     if body is None:
         return None
-    builder = _TreeBuilder()
-    builder.feed(body)
-    builder.close()
-    title, paragraphs, date = None, [], None
-    for node in builder.root.walk():
-        if node.tag == "h1" and title is None:
-            title = node.text()
-        elif node.tag == "p":
-            paragraphs.append(node.text())
-        elif node.tag == "span" and date is None and "date" in (node.attrs.get("class") or "").lower():
-            date = node.text()
-    return {"title": title, "paragraphs": " ".join(paragraphs), "date": date}
+    title, date, pieces, paragraphs = _page_parts(body)
+    return {"title": title, "paragraphs": " ".join("".join(pieces[a:b]) for a, b in paragraphs), "date": date}
+
+
+def page_summary(body, chars):
+    """As ``report_page``, with only the first ``chars`` characters of the paragraphs and whether they mention the Andes.
+
+    The work grows with the page even where thousands of paragraphs are never closed and each holds all that follow."""
+    if body is None:
+        return {}
+    title, date, pieces, paragraphs = _page_parts(body)
+    head, room = [], chars
+    for start, end in paragraphs:
+        if room <= 0:
+            break
+        for piece in [" "] * bool(head) + pieces[start:min(end, start + room)]:
+            head.append(piece)
+            room -= len(piece)
+        head = head or [""]
+    andes, read_to = False, 0
+    for start, end in paragraphs:
+        if start >= read_to:  # not inside one that was read
+            andes = andes or "andes" in "".join(pieces[start:end]).lower()
+            read_to = end
+    return {"title": title, "summary": "".join(head)[:chars], "andes": andes, "date": date}
 
 
 @F.pandas_udf(REPORT_PAGE)
 def report_page_udf(bodies: pd.Series) -> pd.DataFrame:
-    parsed = [report_page(b) or {"title": None, "paragraphs": None, "date": None} for b in bodies]
-    return pd.DataFrame(parsed, columns=["title", "paragraphs", "date"])
+    return pd.DataFrame([page_summary(b, SUMMARY_CHARS[PAGE_SOURCE]) for b in bodies], columns=["title", "summary", "andes", "date"])
 
 
 # --------------------------------------------------------------------------- CSV
@@ -177,38 +220,45 @@ CSV_ROWS = T.StructType([
 
 
 def csv_records(content):
-    """(status, header, data records) of one CSV file's bytes.
+    """(status, header, iterator of data records) of one CSV file's bytes.
 
     status is 'empty' for zero bytes, 'invalid_utf8' when the bytes are not UTF-8, else
     'loaded'. A leading byte-order mark is ignored and blank lines are skipped."""
     if content is None or len(content) == 0:
-        return "empty", None, []
+        return "empty", None, iter(())
     try:
         text = bytes(content).decode("utf-8-sig")
     except UnicodeDecodeError:
-        return "invalid_utf8", None, []
+        return "invalid_utf8", None, iter(())
     csv.field_size_limit(sys.maxsize)
-    records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
-    if not records:
-        return "loaded", [], []
-    return "loaded", records[0], records[1:]
+    records = (r for r in csv.reader(io.StringIO(text, newline="")) if r)
+    return "loaded", next(records, []), records
+
 
+def _csv_frame(rows):
+    frame = pd.DataFrame(rows, columns=[f.name for f in CSV_ROWS])
+    frame["row_pos"] = frame["row_pos"].astype("Int64")
+    return frame
 
-def csv_file_rows(batches):
+
+def csv_file_rows(batches, rows=5000, chars=8 << 20):
     """mapInPandas body: one output row per data record, plus one row with a null
-    row_pos for every file that has no data record (skipped or header-only)."""
+    row_pos for every file that has no data record (skipped or header-only).
+
+    Records are handed on whenever ``rows`` of them or ``chars`` characters are read, so a large file is
+    never held as rows."""
+    held, size = [], 0
     for pdf in batches:
-        out = {"file_name": [], "status": [], "header": [], "row_pos": [], "fields": []}
         for name, content in zip(pdf["file_name"], pdf["content"]):
             status, header, records = csv_records(content)
-            if not records:
-                records = [None]
-            for pos, rec in enumerate(records):
-                out["file_name"].append(name)
-                out["status"].append(status)
-                out["header"].append(header)
-                out["row_pos"].append(None if rec is None else pos)
-                out["fields"].append(rec)
-        frame = pd.DataFrame(out)
-        frame["row_pos"] = frame["row_pos"].astype("Int64")
-        yield frame
+            pos = -1
+            for pos, record in enumerate(records):
+                held.append((name, status, header, pos, record))
+                size += sum(map(len, record))
+                if len(held) >= rows or size >= chars:
+                    yield _csv_frame(held)
+                    held, size = [], 0
+            if pos < 0:
+                held.append((name, status, header, None, None))
+    if held:
+        yield _csv_frame(held)

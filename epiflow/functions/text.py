@@ -6,8 +6,8 @@ from pyspark.sql import Column, functions as F
 # the information separators 1C-1F, NEL, no-break space and the Unicode space separators.
 WS = r"[\t\n\x0b\f\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
-# Whitespace at either end; Spark's trim() only removes blanks.
-_EDGE_WHITESPACE = f"^{WS}+|{WS}+$"
+# The same characters one by one, for trimming.
+_BLANKS = "\t\n\x0b\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200b))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def col(c):
@@ -16,13 +16,13 @@ def col(c):
 
 def ustrip(c) -> Column:
     """Remove leading and trailing Unicode whitespace (null stays null)."""
-    return F.regexp_replace(col(c), _EDGE_WHITESPACE, "")
+    return F.btrim(col(c), F.lit(_BLANKS))
 
 
 def tidy(c) -> Column:
     """Null or '' gives null; otherwise the stripped text (blanks only give '')."""
     c = col(c)
-    return F.when(c == "", F.lit(None).cast("string")).otherwise(ustrip(c))
+    return F.when(c != "", ustrip(c))
 
 
 def title_case(c) -> Column:

@@ -94,8 +94,7 @@ def surveillance_overrides(spark, tables_dir):
     """Country, state, strain and published date after surveillance-record overrides."""
     df = clean.surveillance_json_unpack(_raw(spark, tables_dir))
     df = clean.country_from_text(df, _gaz(spark, tables_dir))
-    df = clean.date_normalize(df, ["published_date"])
-    return clean.surveillance_overrides(df).select(
+    return clean.date_normalize(clean.surveillance_overrides(df), ["published_date"]).select(
         "source_file", "row_pos", "country", "state_province", "strain", "published_date")
 
 

@@ -26,10 +26,6 @@ def is_surveillance(source="source"):
     return F.coalesce(F.col(source).contains(SURVEILLANCE_MARKER), F.lit(False))
 
 
-def _non_empty(c):
-    return F.col(c).isNotNull() & (F.col(c) != "")
-
-
 def country_standardize(df: DataFrame, gazetteer, column="country", out="country_std") -> DataFrame:
     """Map each country value to its standard name; unknown names are title-cased."""
     return _gaz(gazetteer).standardize(df, column, out)
@@ -56,15 +52,13 @@ def date_normalize(df: DataFrame, columns=("published_date", "collected_at"), ou
     """Rewrite dates in the six known layouts as yyyy-MM-dd; other text passes through
     stripped; null or '' gives null. ``out`` maps a column to a different output name.
 
-    The stripped text and the parsed parts are staged as columns, so each regex runs
-    once per value and the generated code stays small."""
+    The stripped text and the parsed parts are staged as columns, so each regex runs once per value."""
     out = out or {}
     tmp = {c: (f"_dn_s_{i}", f"_dn_p_{i}") for i, c in enumerate(columns)}
     df = df.withColumns({tmp[c][0]: ustrip(c) for c in columns})
     df = df.withColumns({tmp[c][1]: date_parts(tmp[c][0]) for c in columns})
     df = df.withColumns({
-        out.get(c, c): F.when(F.col(c).isNull() | (F.col(c) == ""), F.lit(None).cast("string"))
-                        .otherwise(F.coalesce(iso_from_parts(tmp[c][1]), F.col(tmp[c][0])))
+        out.get(c, c): F.when(F.col(c) != "", F.coalesce(iso_from_parts(tmp[c][1]), F.col(tmp[c][0])))
         for c in columns})
     return df.drop(*[t for pair in tmp.values() for t in pair])
 
@@ -115,18 +109,20 @@ def surveillance_json_unpack(df: DataFrame, summary="summary") -> DataFrame:
 
 def surveillance_overrides(df: DataFrame) -> DataFrame:
     """On surveillance rows, take state, strain, a default country and a fallback date
-    from the unpacked payload. Expects country (after text search), cdc_* columns and
-    a normalised published_date."""
-    cdc = is_surveillance()
-    state = tidy("state_province")
-    df = date_normalize(df, ["cdc_start_date"], out={"cdc_start_date": "_cdc_start_iso"})
+    from the unpacked payload. Expects country (after text search) and the cdc_* columns.
+    Dates may be normalised before or after; the fallback date is as written."""
+    cdc = F.col("source").contains(SURVEILLANCE_MARKER)
+
+    def given(c):
+        return F.when(cdc & (F.col(c) != ""), F.col(c))
+
+    dated = F.when(ustrip("published_date") != "", F.col("published_date"))
     return df.withColumns({
-        "state_province": F.when(cdc & _non_empty("cdc_state"), tidy("cdc_state")).otherwise(state),
-        "strain": F.when(cdc & _non_empty("cdc_group"), F.col("cdc_group")).otherwise(F.col("strain")),
-        "country": F.when(cdc & ~_non_empty("country"), F.lit("United States")).otherwise(F.col("country")),
-        "published_date": F.when(cdc & ~_non_empty("published_date") & _non_empty("cdc_start_date"),
-                                 F.col("_cdc_start_iso")).otherwise(F.col("published_date")),
-    }).drop("_cdc_start_iso")
+        "state_province": tidy(F.coalesce(given("cdc_state"), "state_province")),
+        "strain": F.coalesce(given("cdc_group"), "strain"),
+        "country": F.coalesce(F.nullif("country", F.lit("")), F.when(cdc, F.lit("United States")), "country"),
+        "published_date": F.coalesce(dated, given("cdc_start_date"), "published_date"),
+    })
 
 
 def text_tidy(df: DataFrame) -> DataFrame:
@@ -144,8 +140,8 @@ def clean_reports(raw: DataFrame, gazetteer, whole_words=False, keep=("row_pos",
     df = count_backfill(raw)
     df = surveillance_json_unpack(df)
     df = country_from_text(df, gazetteer, whole_words)
-    df = date_normalize(df)
     df = surveillance_overrides(df)
+    df = date_normalize(df)
     df = df.withColumn("title", tidy("title"))
     df = fatality_rate(df)
     return df.select(*CLEAN_COLUMNS, *[c for c in keep if c not in CLEAN_COLUMNS])

@@ -84,9 +84,9 @@ def html_report_ingest(responses: DataFrame) -> DataFrame:
     return parsed.select(
         *FETCH_KEY, F.lit(PAGE_SOURCE).alias("source"), F.lit(PAGE_DATA_TYPE).alias("data_type"), "url",
         F.coalesce("page.title", F.lit(DEFAULT_PAGE_TITLE)).alias("title"),
-        head_chars("page.paragraphs", SUMMARY_CHARS[PAGE_SOURCE]).alias("summary"),
+        F.col("page.summary").alias("summary"),
         F.col("page.date").alias("published_date"), F.lit("Multi-country").alias("country"),
-        _andes(F.col("page.paragraphs")).alias("strain"))
+        F.when(F.col("page.andes"), "Andes").otherwise("Unknown").alias("strain"))
 
 
 # ------------------------------------------------------------------- surveillance API

@@ -27,3 +27,10 @@ def test_keep_last_combines_before_the_shuffle(spark, tables_dir):
     p = plan(merge.dedup_keep_last(raw))
     assert p.count("Exchange") == 1
     assert "partial_max_by" in p
+
+
+def test_generated_methods_of_the_cleaning_step_are_compiled(spark, tables_dir):
+    """The JVM never compiles methods above 8,000 bytes by default."""
+    for job in (jobs.clean_reports, jobs.surveillance_overrides, jobs.date_normalize):
+        stages = job(spark, tables_dir)._jdf.queryExecution().debug().codegenToSeq()
+        assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000

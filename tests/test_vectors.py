@@ -153,7 +153,7 @@ def test_csv_records():
     # made-up snapshot file for the test
     content = '﻿url,title\r\nu1,"a ""b"", c"\r\nu2,"line\nbreak"\r\n'.encode("utf-8")
     status, header, rows = csv_records(content)
-    assert (status, header, rows) == ("loaded", ["url", "title"], [["u1", 'a "b", c'], ["u2", "line\nbreak"]])
+    assert (status, header, list(rows)) == ("loaded", ["url", "title"], [["u1", 'a "b", c'], ["u2", "line\nbreak"]])
     assert csv_records(b"")[0] == "empty"
     assert csv_records(b"\xff\xfe")[0] == "invalid_utf8"
 
