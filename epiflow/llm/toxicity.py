@@ -26,19 +26,16 @@ SIZES = (3, 4, 5, 6)  # characters of a sequence, with a mark at either end of t
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def sequences(word: str) -> set[str]:
-    """The character sequences of the letters in a word, and each run of letters itself."""
-    out = set()
-    for run in LETTERS.findall(word):
-        marked = f"^{run}$"
-        out.add(marked)
-        out.update(marked[at:at + size] for size in SIZES for at in range(len(marked) - size + 1))
-    return out
+def sequences(letters: str, known=None) -> list[str]:
+    """A word between its marks and the character sequences in it; with ``known`` only those that it has."""
+    marked = f"^{letters}$"
+    out = [marked] + [marked[at:at + size] for size in SIZES for at in range(len(marked) - size + 1)]
+    return out if known is None else [s for s in out if s in known]
 
 
-def text_sequences(text: str | None, known: dict) -> set:
-    """What ``known`` gives for the words of a text, together."""
-    return set().union(*map(known.__getitem__, set((text or "").lower().split())))
+def text_sequences(text: str | None, of_word: dict) -> set:
+    """What ``of_word`` gives for the words of a text, together."""
+    return set().union(*map(of_word.__getitem__, set(LETTERS.findall((text or "").lower()))))
 
 
 def sample_texts(docs: DataFrame, labels: DataFrame, toxic_sample: int, unlabelled_sample: int) -> tuple[DataFrame, float]:
@@ -127,7 +124,7 @@ def train(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_SAMPLE,
     place = {s: k for k, s in enumerate(chosen)}
 
     def run(batches):
-        words = WordCache(lambda w: [place[s] for s in sequences(w) if s in place])
+        words = WordCache(lambda w: [place[s] for s in sequences(w, place)])
         for batch in batches:
             for part in slices(batch, 64):
                 rows = np.zeros((len(part), len(place)), bool)
@@ -151,7 +148,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches):
         weights, bias = shared.value.weights, shared.value.bias
-        words = WordCache(lambda w: [s for s in sequences(w) if s in weights])
+        words = WordCache(lambda w: tuple(sequences(w, weights)))
         for batch in batches:
             for part in slices(batch):
                 sums = [sum(map(weights.__getitem__, text_sequences(t, words))) for t in part.column("text").to_pylist()]
