@@ -18,8 +18,8 @@ def fresh_name(df: DataFrame, name: str) -> str:
 
 
 def with_row_id(df: DataFrame, name: str = "row") -> DataFrame:
-    """Number the rows. Rows keep their number whenever the same files are scanned again,
-    so repeated or missing document ids never mix two rows up."""
+    """Number the rows, for use within one scan: how files are split, and with it the numbers, can change from
+    one scan to the next. ``numbered`` gives numbers that last."""
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
@@ -31,25 +31,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")  # once written, nothing reads this query's shuffles again
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str = "row") -> DataFrame:
+    """``df``, stored, with a number for every row, so that repeated or missing document ids never mix two rows up.
+    The number is part of what is stored and stays the same however often and on how many executors it is read."""
+    return stored(with_row_id(df, name), "numbered")
+
+
 def _array(values, kind):
     if not isinstance(values, pa.Array):
         return pa.array(values, kind)
     return values if values.type == kind else values.cast(kind)
 
 
-def map_arrow(df: DataFrame, function, schema: str) -> DataFrame:
+def map_arrow(df: DataFrame, function, schema) -> DataFrame:
     """``function`` maps an iterator of record batches to an iterator of {column: values};
     an empty result yields no batch."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
-    arrow = to_arrow_schema(StructType.fromDDL(schema))
+    arrow = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches):
         for columns in function(batches):

@@ -20,12 +20,14 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-from .frames import fresh_name, map_arrow, stored, with_row_id
+from .frames import fresh_name, map_arrow, numbered, stored
+from .words import slices
 
 LENGTH = 100
 SUBSTRING = 20  # bytes of the short substrings whose hashes choose the bucket
 BUCKET_BYTES = 8 << 20  # text for each bucket, about
-CHUNK_BYTES = 12 << 20  # text looked at together before the shuffle; positions in it take 24 bits
+CHUNK_BYTES = 12 << 20  # text looked at together before the shuffle
+HASHED_BYTES = 1 << 20  # text hashed at a time; a multiple of the longest stretch
 LONGEST_STRETCH = 1 << 15
 STRINGS = 1 << 18  # single strings packed at a time
 BLOCK = 1 << 20  # suffixes sorted at a time
@@ -74,22 +76,22 @@ def smallest_substrings(text: np.ndarray, length: int) -> np.ndarray:
 def stretches(text: np.ndarray, ends: np.ndarray, length: int):
     """Maximal runs of neighbouring strings of one document that share their smallest hash: first
     string, number of strings, hash, and whether the run may hold a string twice."""
-    empty = np.zeros(0, np.int64)
-    if len(text) < length:
-        return empty, empty, empty, empty.astype(bool)
-    least = smallest_substrings(text, length)
-    value, place = (least >> np.uint64(24)).astype(np.int64), least & np.uint64(0xFFFFFF)
-    valid = np.ones(len(least), bool)
+    valid = np.ones(max(0, len(text) - length + 1), bool)
     for end in ends.tolist():
         valid[max(0, end - length + 1):end] = False
-    cut = np.ones(len(least), bool)
-    cut[1:] = (value[1:] != value[:-1]) | (valid[1:] != valid[:-1])
-    cut[::LONGEST_STRETCH] = True
-    first = np.flatnonzero(cut)
-    count = np.diff(np.append(first, len(least)))
-    twice = place[first] != place[first + count - 1]
-    keep = valid[first]
-    return first[keep], count[keep], value[first[keep]], twice[keep]
+    found = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, bool),)]
+    for at in range(0, len(valid), HASHED_BYTES):
+        least = smallest_substrings(text[at:at + HASHED_BYTES + length - 1], length)
+        value, place, own = (least >> np.uint64(24)).astype(np.int64), least & np.uint64(0xFFFFFF), valid[at:at + HASHED_BYTES]
+        cut = np.ones(len(least), bool)
+        cut[1:] = (value[1:] != value[:-1]) | (own[1:] != own[:-1])
+        cut[::LONGEST_STRETCH] = True
+        first = np.flatnonzero(cut)
+        count = np.diff(np.append(first, len(least)))
+        keep = own[first]
+        twice = place[first] != place[first + count - 1]
+        found.append((first[keep] + at, count[keep], value[first[keep]], twice[keep]))
+    return tuple(np.concatenate(part) for part in zip(*found))
 
 
 def string_hashes(text: np.ndarray, length: int) -> np.ndarray:
@@ -103,6 +105,17 @@ def string_hashes(text: np.ndarray, length: int) -> np.ndarray:
     return (h >> np.uint64(24)).astype(np.int64)
 
 
+def perhaps_repeated(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Of the strings at ``starts`` those whose hash another one has. Equal strings always have equal hashes."""
+    base, inverse = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
+    sums = np.cumsum((text + np.uint64(1)) * np.cumprod(np.full(len(text), base, np.uint64)), dtype=np.uint64)
+    hashes = sums[starts + length - 1] - np.where(starts > 0, sums[starts - 1], np.uint64(0))
+    hashes *= np.cumprod(np.full(len(text), inverse, np.uint64))[starts]
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    return np.sort(starts[order[np.append(same, False) | np.append(False, same)]])
+
+
 def _ranks(keys: list[np.ndarray]) -> np.ndarray:
     """Dense ranks of rows ordered by several keys, the first counting most."""
     order = np.lexsort(keys[::-1])
@@ -167,6 +180,8 @@ def sorted_suffixes(text: np.ndarray, starts: np.ndarray, length: int, block: in
 
 def repeated_strings(text: np.ndarray, starts: np.ndarray, priority: np.ndarray, length: int) -> np.ndarray:
     """Of the strings at ``starts``, those that equal one of lower priority number."""
+    if not len(starts):
+        return starts
     later, rank = [], np.zeros(len(text) + 1, np.int64)
     rank[starts] = priority
     for at, words in sorted_suffixes(text, starts, length):
@@ -194,7 +209,7 @@ def _first_of_equals(texts: list[bytes]) -> np.ndarray:
 def _chunks(batches, length: int):
     """Texts of CHUNK_BYTES together, in order: lists of (doc_id, row, offset in the text, part of the text)."""
     held, size = [], 0
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole, 64)):
         for doc_id, row, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row", "text"))):
             if text and len(text) >= length:
                 # Longer texts are looked at in parts that overlap by a string less one byte.
@@ -317,6 +332,7 @@ def _compared(table: pa.Table, length: int) -> pa.Table:
         owner = np.repeat(np.arange(len(left)), sizes)
         inside = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         starts = base[owner] + inside
+        starts = perhaps_repeated(text, starts, length)
         repeated = repeated_strings(text, starts, np.arange(len(starts)), length)
         if len(repeated):
             run = np.searchsorted(base, repeated, "right") - 1
@@ -351,18 +367,12 @@ def merged_spans(spans, size: int) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """One row per row of ``docs``: row, doc_id, n_bytes, kept (binary: the bytes left) and removed (array
-    of start and end of each maximal removed run).
-
-    A null text counts as empty. Rows without doc_id come before all others; rows with equal ids
-    follow each other as they are stored."""
-    documents = with_row_id(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")))
+def _without_repeats(documents: DataFrame, length: int) -> DataFrame:
     spans = stored(repeated_spans(documents, length), "spans")
     by_row = spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def run(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             kept, removed, sizes = [], [], []
             for text, found in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
                 text = text or b""
@@ -377,11 +387,25 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                      "row long, doc_id long, n_bytes long, kept binary, removed array<struct<start:long,end:long>>")
 
 
+def _documents(docs: DataFrame, row: str) -> DataFrame:
+    return docs.select(F.col(row).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """One row per row of ``docs``: row, doc_id, n_bytes, kept (binary: the bytes left) and removed (array
+    of start and end of each maximal removed run).
+
+    A null text counts as empty. Rows without doc_id come before all others; rows with equal ids
+    follow each other as they are stored."""
+    return _without_repeats(_documents(numbered(docs.select("doc_id", "text")), "row"), length)
+
+
 def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``; a character that a cut splits goes whole.
     Rows of which a cut leaves nothing are dropped, rows without a repeat stay as they are."""
     row = fresh_name(docs, "row")
-    cut = remove_repeats(docs, length).where(F.size("removed") > 0) \
+    rows = numbered(docs, row)
+    cut = _without_repeats(_documents(rows, row), length).where(F.size("removed") > 0) \
         .select(F.col("row").alias(row), F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "").alias(row + "_text"))
-    joined = with_row_id(docs, row).join(cut, row, "left").where(F.coalesce(F.col(row + "_text"), F.lit("x")) != "")
+    joined = rows.join(cut, row, "left").where(F.coalesce(F.col(row + "_text"), F.lit("x")) != "")
     return joined.withColumn("text", F.coalesce(row + "_text", "text")).select(docs.columns)
