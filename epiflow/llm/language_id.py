@@ -7,37 +7,35 @@ training word among its segmentations. Forward passes run in numpy over many wor
 and a text's score is the sum over its words.
 """
 
-from itertools import chain
+import re
+import sys
 
 import numpy as np
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from .frames import map_arrow, with_row_id
-from .words import slices
+from .frames import map_arrow
+from .words import CACHE_BYTES, LARGEST_KEY, slices
 
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 600  # documents of each language that the probabilities are fitted to, about
 ROUNDS = 4
-LONGEST_PIECE = 7
-LONGEST_RUN = 40  # letters scored together; longer words are scored in runs of this length
+TRAINING_LETTERS = 40  # of a word that the probabilities are fitted to; scoring takes words of any length
+RESCALED = 16  # letters after which probabilities are scaled up, before they get too small
+LETTERS = re.compile(r"[^\W\d_]+")
 LEADING_BITS = 21
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def letter_runs(word: str) -> list[str]:
-    """A word's letters, in lower case, in runs that a forward pass takes."""
-    letters = word if word.isalpha() else "".join(filter(str.isalpha, word))
-    return [letters[at:at + LONGEST_RUN] for at in range(0, len(letters), LONGEST_RUN)]
-
-
 class Pieces:
     """The vocabulary as sorted hashes, so that all substrings of many words are found at once."""
 
     def __init__(self, model_file: str):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         known = {model.id_to_piece(i).lstrip("▁").lower() for i in range(model.get_piece_size())}
-        self.texts = sorted(p for p in known if p.isalpha() and len(p) <= LONGEST_PIECE)
+        self.texts = sorted(p for p in known if p.isalpha())
+        self.longest = max(map(len, self.texts))
         hashes = np.array([self.hashes(self.codes([p]), len(p))[0, 0] for p in self.texts], np.uint64)
         self.order = np.argsort(hashes)
         self.sorted = hashes[self.order]
@@ -62,7 +60,7 @@ class Pieces:
     def found(self, codes: np.ndarray) -> list[np.ndarray]:
         """For each length from 1: the piece at every position, or the number of pieces for none."""
         out = []
-        for length in range(1, min(LONGEST_PIECE, codes.shape[1]) + 1):
+        for length in range(1, min(self.longest, codes.shape[1]) + 1):
             hashes = self.hashes(codes, length)
             maybe = np.nonzero(self.leading[hashes >> np.uint64(64 - LEADING_BITS)] & (codes[:, length - 1:] > 0))
             wanted = hashes[maybe]
@@ -84,6 +82,29 @@ def forward(found: list[np.ndarray], table: np.ndarray, width: int) -> np.ndarra
     return alpha
 
 
+def log_forward(found: list[np.ndarray], table: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """log_p[word, language] of words with these ``sizes``, over all segmentations. Only as many positions as the longest
+    piece has letters are kept, scaled up now and then, so words may have any length."""
+    reach, width = len(found), int(sizes.max())
+    recent = np.zeros((reach, len(sizes), table.shape[1]))  # by position modulo reach
+    recent[0] = 1
+    scale, out = np.zeros((len(sizes), table.shape[1])), np.zeros((len(sizes), table.shape[1]))
+    for end in range(1, width + 1):
+        total = np.zeros_like(scale)
+        for length in range(1, min(end, reach) + 1):
+            total += recent[(end - length) % reach] * table[found[length - 1][:, end - length]]
+        recent[end % reach] = total
+        done = sizes == end
+        if done.any():
+            out[done] = np.log(total[done]) + scale[done]
+        if end % RESCALED == 0:
+            top = recent.max(0)
+            top[top == 0] = 1
+            recent /= top
+            scale += np.log(top)
+    return out
+
+
 class LanguageModel:
     def __init__(self, model_file: str, languages: list[str]):
         self.pieces, self.languages = Pieces(model_file), languages
@@ -101,11 +122,12 @@ class LanguageModel:
         out = np.zeros((len(runs), len(self.languages)))
         sizes = np.fromiter(map(len, runs), np.int64, len(runs))
         order = np.argsort(sizes, kind="stable")
-        for part in np.array_split(order, max(1, len(runs) // 8192)):
+        # Words of similar length together, about as many letters at a time.
+        block = np.cumsum(sizes[order]) // 65536
+        for part in np.split(order, np.flatnonzero(np.diff(block)) + 1):
             if len(part):
                 codes = self.pieces.codes([runs[i] for i in part])
-                alpha = forward(self._found(codes), self.table, codes.shape[1])
-                out[part] = np.log(np.maximum(alpha[np.arange(len(part)), sizes[part]], 1e-300))
+                out[part] = log_forward(self._found(codes), self.table, sizes[part])
         return out
 
     def fit(self, runs: list[str], counts: np.ndarray) -> None:
@@ -149,67 +171,80 @@ def train(labelled: DataFrame, model_file: str, per_language: int = SAMPLE_PER_L
         .groupBy("lang", "word").count().collect()
     counts: dict[str, np.ndarray] = {}
     for r in words:
-        for run in letter_runs(r["word"].lower()):
-            counts.setdefault(run, np.zeros(len(languages)))[languages.index(r["lang"])] += r["count"]
+        for run in LETTERS.findall(r["word"].lower()):
+            counts.setdefault(run[:TRAINING_LETTERS], np.zeros(len(languages)))[languages.index(r["lang"])] += r["count"]
     if counts:
         model.fit(list(counts), np.array(list(counts.values())))
     return model
 
 
 class _Words:
-    """Scores of the words met so far: a growing row for each language, and one for the letters."""
+    """Scores of the words met so far: a growing row for each language. Long words are scored anew each time."""
 
     def __init__(self, model: LanguageModel):
         self.model = model
         self.clear()
 
     def clear(self):
-        self.at, self.scores = {}, np.zeros((len(self.model.languages) + 1, 1024))
+        self.at, self.held, self.scores = {}, 0, np.zeros((len(self.model.languages), 1024))
 
     def _add(self, new: list[str]) -> None:
-        runs = [letter_runs(w) for w in new]
-        flat = list(chain.from_iterable(runs))
-        used, owner = len(self.at), np.repeat(np.arange(len(new)), [len(r) for r in runs])
+        used = len(self.at)
         while used + len(new) > self.scores.shape[1]:
             self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)], axis=1)
-        if flat:
-            values = [*self.model.log_likelihoods(flat).T, np.fromiter(map(len, flat), float, len(flat))]
-            for row, value in zip(self.scores, values):
-                row[used:used + len(new)] = np.bincount(owner, value, len(new))
+        self.scores[:, used:used + len(new)] = self.model.log_likelihoods(new).T
         self.at.update(zip(new, range(used, used + len(new))))
+        self.held += sum(map(sys.getsizeof, new)) + len(new) * (100 + 16 * len(self.scores))
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Log-likelihoods of each text in every language, and its number of letters."""
-        if len(self.at) > 1_000_000:
+        if self.held > CACHE_BYTES:
             self.clear()
-        words = [t.lower().split() for t in texts]
-        self._add(list(set().union(*words).difference(self.at)))
-        out = np.zeros((len(texts), len(self.scores)))
+        words = [LETTERS.findall(t.lower()) for t in texts]
+        new = set().union(*words).difference(self.at)
+        long = [w for w in new if sys.getsizeof(w) > LARGEST_KEY]
+        self._add(list(new.difference(long)))
+        rare = dict(zip(long, self.model.log_likelihoods(long))) if long else {}
+        out = np.zeros((len(texts), len(self.scores) + 1))
         for k, ws in enumerate(words):
-            at = np.fromiter(map(self.at.__getitem__, ws), np.int64, len(ws))
-            out[k] = [row[at].sum() for row in self.scores]
+            at = np.fromiter((self.at[w] for w in ws if w not in rare) if rare else map(self.at.__getitem__, ws), np.int64)
+            out[k, :-1] = [row[at].sum() for row in self.scores]
+            out[k, -1] = sum(map(len, ws))
+            if rare:
+                out[k, :-1] += sum((rare[w] for w in ws if w in rare), np.zeros(len(self.scores)))
         return out
 
 
-def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per row of ``docs``: row, doc_id, lang_pred and score, the language's probability
-    given the text when all are equally likely before.
+def predict(docs: DataFrame, model: LanguageModel, keep=("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of every row of ``docs`` with lang_pred, score, the language's probability given the text when all
+    are equally likely before, and per_letter, the logarithm of the text's probability in that language for each letter.
 
-    A null text, one without a letter, or a model without languages gives "und" and score 0."""
+    A null text, one without a letter, or a model without languages gives "und" and 0."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # as large as the vocabulary times the languages
 
     def run(batches):
         words = _Words(shared.value)
         names = np.array([*shared.value.languages, UNKNOWN], object)
         for batch in batches:
-            for part in slices(batch, 2048):
-                scored = words.score([t or "" for t in part.column("text").to_pylist()])
-                logs, letters = scored[:, :-1], scored[:, -1]
-                best = np.where(letters > 0, logs.argmax(1), len(names) - 1) if len(names) > 1 else np.zeros(len(part), int)
-                score = np.zeros(len(part))
+            for part in slices(batch):
+                best, score, per_letter = np.full(len(part), len(names) - 1), np.zeros(len(part)), np.zeros(len(part))
                 if len(names) > 1:
-                    score = np.where(letters > 0, 1 / np.exp(logs - logs.max(1, keepdims=True)).sum(1), 0)
-                yield {"row": part.column("row"), "doc_id": part.column("doc_id"), "lang_pred": names[best], "score": score}
-
-    rows = with_row_id(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")))
-    return map_arrow(rows.select("row", "doc_id", "text"), run, "row long, doc_id long, lang_pred string, score double")
+                    scored = words.score([t or "" for t in part.column("_text_").to_pylist()])
+                    logs, letters = scored[:, :-1], scored[:, -1]
+                    known = letters > 0
+                    best = np.where(known, logs.argmax(1), best)
+                    score = np.where(known, 1 / np.exp(logs - logs.max(1, keepdims=True)).sum(1), 0)
+                    per_letter = np.where(known, logs.max(1) / np.maximum(letters, 1), 0)
+                yield {c: part.column(c) for c in keep} | {"lang_pred": names[best], "score": score, "per_letter": per_letter}
+
+    rows = docs.select(*keep, F.col("text").cast("string").alias("_text_"))
+    added = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("per_letter", DoubleType())]
+    return map_arrow(rows, run, StructType([*rows.schema.fields[:-1], *added]))
+
+
+def least_familiar(labelled: DataFrame, model: LanguageModel, share: float = 0.001, margin: float = 0.5) -> float:
+    """A limit for ``per_letter`` below which a text is in no language that the model knows: what all but a ``share`` of the documents
+    (text, lang) reach, less a ``margin``."""
+    known = predict(labelled.where("text is not null and lang is not null"), model, ()).where(F.col("lang_pred") != UNKNOWN)
+    found = known.agg(F.percentile_approx("per_letter", share, 10_000)).first()[0]
+    return float("-inf") if found is None else found - margin

@@ -47,7 +47,7 @@ def document_languages(spark, tables_dir):
     """Predicted language of every document; a third of the documents is never learned from."""
     docs = _table(spark, tables_dir, "documents")
     model = language_id.train(docs.where(_fold(3) != 1).select("text", "lang"), tokenizer_file("piece_bpe_32k.model"))
-    return language_id.predict(docs, model).select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+    return language_id.predict(docs, model).select(F.col("doc_id").cast("long").alias("doc_id"), (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
 
 
 def edit_fingerprints(spark, tables_dir):
