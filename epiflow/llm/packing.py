@@ -11,6 +11,7 @@ import re
 import unicodedata
 from array import array
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,6 @@ from .frames import map_arrow, stored, with_row_id
 from .words import WordCache, slices
 
 ITEMS_PER_PARTITION = 50_000
-MAX_ROUNDS = 4
 
 # Unicode white space, which separates words; str.split() also splits at the four separators below.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -171,11 +171,11 @@ def assign_sequences(pieces: DataFrame, capacity: int = 2048, items_per_partitio
     """(row, piece, sequence_id, offset) for pieces (row, piece, length) of 1 to ``capacity`` tokens.
 
     Offsets run without gaps from 0 in every sequence. Partitions that use more sequences than
-    their bound exchange documents, at most ``MAX_ROUNDS`` times and only while this saves any."""
+    their bound exchange documents, in half as many partitions each time, for as long as this saves any."""
     pieces = pieces.select("row", "piece", "length")
     partitions = max(1, round(pieces.count() / items_per_partition))
     current, done = _packed(pieces, partitions, 0, capacity), []
-    for number in range(1, MAX_ROUNDS):
+    for number in count(1):
         done.append(current.where("used = bound"))
         open_ = current.where("used > bound")
         parts = open_.select("part").distinct().count()
@@ -185,10 +185,8 @@ def assign_sequences(pieces: DataFrame, capacity: int = 2048, items_per_partitio
         if _sequences(again) >= _sequences(open_):
             break
         current = again
-    else:
-        open_ = current
     result = open_
-    for part in done if open_ is not current else done:
+    for part in done:
         result = result.unionByName(part)
     return result.select("row", "piece", "sequence_id", "offset")
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from ..operators.components import connected_components
-from .frames import map_arrow, stored, with_row_id
+from .frames import fresh_name, map_arrow, numbered, stored, with_row_id
 
 HASH_SEED = 42
 TILE_SIZE = 16384
@@ -139,9 +139,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     keeper (true for one row of each component).
 
     Null and empty texts share fingerprint 0 and link like any other. A row without doc_id
-    takes part; component_id is null only where no member has one. ``row`` numbers rows as
-    ``with_row_id`` does for the same scan."""
-    prints = stored(fingerprints(with_row_id(docs.select("doc_id", "text")), shingle_words), "fingerprints")
+    takes part; component_id is null only where no member has one."""
+    return _groups(with_row_id(docs.select("doc_id", "text")), shingle_words, radius)
+
+
+def _groups(rows: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    prints = stored(fingerprints(rows, shingle_words), "fingerprints")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     distinct = prints.groupBy("fingerprint").agg(F.min(order).alias("first")).checkpoint()
     linked = connected_components(fingerprint_links(distinct, radius))
@@ -156,8 +159,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that with the smallest doc_id."""
-    from .frames import fresh_name
-
     row = fresh_name(docs, "row")
-    keepers = near_duplicate_groups(docs, shingle_words, radius).where("keeper").select(F.col("row").alias(row))
-    return with_row_id(docs, row).join(keepers, row, "left_semi").drop(row)
+    rows = numbered(docs, row)
+    keepers = _groups(rows.select(F.col(row).alias("row"), "doc_id", "text"), shingle_words, radius).where("keeper").select(F.col("row").alias(row))
+    return rows.join(keepers, row, "left_semi").drop(row)

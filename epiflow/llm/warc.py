@@ -10,17 +10,21 @@ import base64
 import gzip
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import work_dir
-from .frames import map_arrow, with_row_id
+from .frames import map_arrow, numbered, stored
 
 ARCHIVE_BYTES = 16 << 20  # of payload in an archive, about
+RANGE_CAPTURES = 200_000  # captures merged by one task, about
+NO_DATE = "1970-01-01T00:00:00Z"  # every record needs a date
 BREAK = "\r\n"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = ("url_key string, captured_at string, url string, page_id long, payload_bytes long, payload_digest string, "
          "record_type string, refers_to long, archive string, offset long")
+ORDER = ("url_key", "captured_at", "archive", "offset")
 
 
 def _records(pages: DataFrame) -> Column:
@@ -52,10 +56,10 @@ def base32_digests(df: DataFrame, hexadecimal: str, out: str) -> DataFrame:
 def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0) -> None:
     """Write (page_id, url, html, captured_at) as gzipped WARC files below ``path``.
 
-    A null html is an empty payload. Of equal payloads of at least ``least_revisit_bytes`` bytes, the one
+    A null html is an empty payload, and a page without a capture time gets the date ``NO_DATE``. Of equal payloads of at least ``least_revisit_bytes`` bytes, the one
     with the smallest page_id, and of equal ids the first stored, is the response."""
-    rows = with_row_id(pages.select(F.col("page_id").cast("long").alias("page_id"), "captured_at", F.coalesce("url", F.lit("")).alias("url"),
-                                    F.coalesce("html", F.lit("")).alias("payload")))
+    rows = numbered(pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce("captured_at", F.lit(NO_DATE)).alias("captured_at"),
+                                 F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("payload")))
     small = base32_digests(rows.select("row", "page_id", F.octet_length("payload").alias("size"), F.sha1(F.col("payload").cast("binary")).alias("hex")), "hex", "digest")
     order = F.struct(F.col("page_id").isNull(), "page_id", "row")
     firsts = small.groupBy("digest").agg(F.min(order).alias("first"))
@@ -154,29 +158,33 @@ class LoserTree:
             self._play(winner)
 
 
-def merged_index(captures: DataFrame) -> DataFrame:
+def merged_index(captures: DataFrame, range_captures: int = RANGE_CAPTURES) -> DataFrame:
     """``captures`` in the order of URL key and time over all partitions, with index_part and index_place,
-    a capture's partition and its place there."""
+    a capture's partition and its place there.
+
+    The order is cut into ranges of about ``range_captures``, even within one URL, so no task merges more."""
     def run(batches):
-        table = pa.Table.from_batches(batches)
-        if len(table):
-            runs: dict[str, list] = {}
-            rows = table.to_pylist()
-            for r in rows:
-                runs.setdefault(r["archive"], []).append(r)
-            key = lambda r: (r["url_key"], r["captured_at"], r["archive"], r["offset"])
-            merged = list(LoserTree([r if all(key(a) <= key(b) for a, b in zip(r, r[1:])) else sorted(r, key=key)
-                                     for r in runs.values()], key))
-            for at in range(0, len(merged), 10_000):
-                part = merged[at:at + 10_000]
-                yield {name: [r[name] for r in part] for name in rows[0]} | {"index_place": range(at, at + len(part))}
-
-    dealt = captures.repartitionByRange("url_key", "captured_at", "archive", "offset")
-    return map_arrow(dealt, run, INDEX + ", index_place long").withColumn("index_part", F.spark_partition_id())
+        held = list(batches)
+        if not held:
+            return
+        table = pa.Table.from_batches(held)
+        keys = list(zip(*(table.column(c).to_pylist() for c in ORDER)))
+        runs: dict[str, list[int]] = {}
+        for at, key in enumerate(keys):
+            runs.setdefault(key[2], []).append(at)
+        for places in runs.values():
+            places.sort(key=keys.__getitem__)  # in order but where the shuffle mixed blocks of an archive up
+        merged = list(LoserTree(list(runs.values()), keys.__getitem__))
+        for at in range(0, len(merged), 10_000):
+            part = table.take(merged[at:at + 10_000]).combine_chunks().to_batches()[0]
+            yield dict(zip(table.column_names, part.columns)) | {"index_place": np.arange(at, at + len(part))}
+
+    parts = max(1, -(-captures.count() // range_captures))
+    return map_arrow(captures.repartitionByRange(parts, *ORDER), run, INDEX + ", index_place long").withColumn("index_part", F.spark_partition_id())
 
 
 def archive_pages(pages: DataFrame, path: str | None = None, least_revisit_bytes: int = 0) -> DataFrame:
     """Write ``pages`` as archives to ``path`` (by default a new shared folder) and return their merged index."""
     path = path or work_dir(pages.sparkSession, "archives")
     write_archives(pages, path, least_revisit_bytes)
-    return merged_index(read_captures(pages.sparkSession, path))
+    return merged_index(stored(read_captures(pages.sparkSession, path), "captures"))
