@@ -6,27 +6,28 @@ Every stage reads what the one before it kept, from Parquet in the shared work f
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from epiflow.llm import language_id, packing, quality_rules, simhash, suffix_dedup
-from epiflow.llm.frames import fresh_name, stored, with_row_id
+from epiflow.llm.frames import stored
 from epiflow.llm.queries import SEQUENCE_TOKENS, tokenizer_file
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without a letter."""
-    model = language_id.train(docs.select("text", "lang"), tokenizer_file("piece_bpe_32k.model"))
-    row = fresh_name(docs, "row")
-    unknown = language_id.predict(docs, model).where(F.col("lang_pred") == language_id.UNKNOWN).select(F.col("row").alias(row))
-    return with_row_id(docs, row).join(unknown, row, "left_anti").drop(row)
+    """Drop documents without a letter and those in a language that the labelled documents don't have.
+
+    A tenth of the labelled documents is kept from training and tells how familiar known languages look."""
+    labelled, held_out = docs.select("text", "lang"), F.pmod(F.xxhash64("text"), F.lit(10)) == 0
+    model = language_id.train(labelled.where(~held_out), tokenizer_file("piece_bpe_32k.model"))
+    limit = language_id.least_familiar(labelled.where(held_out), model)
+    found = language_id.predict(docs.select("text", F.struct("*").alias("document")), model, ["document"])
+    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("per_letter") >= limit)).select("document.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the certified quality rules reject."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
-    row = fresh_name(docs, "row")
-    numbered = with_row_id(docs, row)
-    counted = stored(quality_rules.with_features(numbered.select(row, "doc_id", "lang", "text")).drop("text"), "features")
+    rows = docs.select("doc_id", "lang", "text", F.struct("*").alias("document"))
+    counted = stored(quality_rules.with_features(rows).drop("text"), "features")
     levels = quality_rules.certified_levels(quality_rules.good_documents(counted, labels))
-    rejected = counted.where(~quality_rules.accepted(levels)).select(row)
-    return numbered.join(rejected, row, "left_anti").drop(row)
+    return counted.where(quality_rules.accepted(levels)).select("document.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
