@@ -20,7 +20,7 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, functions as F
 
-from .frames import map_arrow, stored, with_row_id
+from .frames import map_arrow, most_frequent, stored, with_row_id
 
 SLICE_BYTES = 1 << 20  # text looked at together, about
 COMMON_PAIRS = 1 << 20  # pairs of tokens whose counts every worker holds
@@ -262,12 +262,8 @@ def count_pairs(aligned: DataFrame, pieces: int) -> DataFrame:
 
 
 def frequent_pairs(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs in order, their counts and whether they are best, for all pairs from that count on which leaves at most ``limit``."""
-    level = F.floor(F.log2("n") * 8).cast("int")
-    by_level = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)  # at most 8 * 64 rows
-    total = np.cumsum([r[1] for r in by_level])
-    taken = [r[0] for r, t in zip(by_level, total.tolist()) if t <= limit]
-    table = counts.where(level >= taken[-1]).toArrow().sort_by("pair") if taken else counts.limit(0).toArrow()
+    """The most frequent pairs, at most ``limit``, in order, with their counts and whether they are best."""
+    table = most_frequent(counts, limit).toArrow().sort_by("pair")
     return tuple(table[c].to_numpy() for c in ("pair", "n", "best"))
 
 

@@ -43,6 +43,20 @@ def numbered(df: DataFrame, name: str = "row") -> DataFrame:
     return stored(with_row_id(df, name), "numbered")
 
 
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The rows with the greatest ``n``: all from some count on, which leaves at most ``limit``.
+
+    The count is found in a histogram of some 500 levels, so no task sorts more than its own rows."""
+    level = F.floor(F.log2("n") * 8).cast("int")
+    taken, total = None, 0
+    for found, rows in sorted(map(tuple, counts.groupBy(level).count().collect()), reverse=True):
+        total += rows
+        if total > limit:
+            break
+        taken = found
+    return counts.where(F.lit(False) if taken is None else level >= taken)
+
+
 def _array(values, kind):
     if not isinstance(values, pa.Array):
         return pa.array(values, kind)
