@@ -1,6 +1,7 @@
 """Small helpers shared by the corpus operators."""
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, functions as F
 
 from ..session import work_dir
@@ -37,10 +38,36 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+ROW_BITS = 24  # of a row number made from a row's place in its file; the other 39 tell files apart
+SEEDS = 8
+
+
+def _place_in_files(df: DataFrame):
+    """A number for every row of a frame that only reads Parquet files, made from a hash of the file's path and the row's place
+    there. None for other frames, and where no seed tells all files apart or a file has too many rows."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.children().head()
+    if plan.nodeName() != "LogicalRelation":
+        return None
+    file, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    hashes = [F.shiftrightunsigned(F.xxhash64(F.lit(seed), file), 1 + ROW_BITS) for seed in range(SEEDS)]
+    try:
+        files = df.groupBy(file.alias("file"), *[h.alias(f"h{k}") for k, h in enumerate(hashes)]).agg(F.max(place).alias("last"))
+    except AnalysisException:  # files of a format that doesn't number rows
+        return None
+    found = files.agg(F.count("*").alias("files"), F.max("last").alias("last"), *[F.count_distinct(f"h{k}").alias(f"h{k}") for k in range(SEEDS)]).first()
+    good = [h for k, h in enumerate(hashes) if found[f"h{k}"] == found["files"]]
+    return F.shiftleft(good[0], ROW_BITS).bitwiseOR(place) if good and (found["last"] or 0) < 1 << ROW_BITS else None
+
+
 def numbered(df: DataFrame, name: str = "row") -> DataFrame:
-    """``df``, stored, with a number for every row, so that repeated or missing document ids never mix two rows up.
-    The number is part of what is stored and stays the same however often and on how many executors it is read."""
-    return stored(with_row_id(df, name), "numbered")
+    """``df`` with a number for every row, so that repeated or missing document ids never mix two rows up.
+
+    The number stays the same however often and on how many executors the frame is read. Rows of Parquet files are known by their
+    place there; any other frame is stored with its numbers."""
+    place = _place_in_files(df)
+    return stored(with_row_id(df, name), "numbered") if place is None else df.withColumn(name, place)
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:

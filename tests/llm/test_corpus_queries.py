@@ -54,6 +54,15 @@ def test_row_numbers_last_when_files_are_split_differently(spark, tables):
     assert found[0] == found[1] and len({r[-1] for r in found[0]}) == len(tables[1])
 
 
+def test_only_frames_that_just_read_files_are_numbered_by_place(spark, tables):
+    docs = spark.read.parquet(tables[0] + "/documents.parquet")
+    by_place = lambda df: frames._place_in_files(df) is not None
+    assert by_place(docs.where("doc_id > 3").select("doc_id"))
+    for df in (docs.union(docs), docs.join(docs.select("doc_id"), "doc_id"), docs.distinct(), spark.range(3)):
+        rows = frames.numbered(df)
+        assert not by_place(df) and rows.select("row").distinct().count() == df.count()
+
+
 def test_passages_are_cut_from_the_right_rows_when_cores_change(spark, tables, monkeypatch):
     docs, split = spark.read.parquet(tables[0] + "/documents.parquet"), iter(["2k", "1m", "3k", "128m"] * 9)
 
