@@ -6,7 +6,7 @@ Every stage reads what the one before it kept, from Parquet in the shared work f
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from epiflow.llm import language_id, packing, quality_rules, simhash, suffix_dedup
-from epiflow.llm.frames import stored
+from epiflow.llm.frames import fresh_name, numbered, stored
 from epiflow.llm.queries import SEQUENCE_TOKENS, tokenizer_file
 
 
@@ -24,10 +24,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the certified quality rules reject."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
-    rows = docs.select("doc_id", "lang", "text", F.struct("*").alias("document"))
-    counted = stored(quality_rules.with_features(rows).drop("text"), "features")
+    row = fresh_name(docs, "row")
+    rows = numbered(docs, row)
+    counted = stored(quality_rules.with_features(rows.select(row, "doc_id", "lang", "text")).drop("text"), "features")
     levels = quality_rules.certified_levels(quality_rules.good_documents(counted, labels))
-    return counted.where(quality_rules.accepted(levels)).select("document.*")
+    rejected = counted.where(~quality_rules.accepted(levels)).select(row)
+    return rows.join(rejected, row, "left_anti").drop(row)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
