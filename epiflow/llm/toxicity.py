@@ -5,8 +5,8 @@ clean text. The classifier's risk on clean text is therefore estimated as its ri
 less the toxic share of it. That estimate can fall below zero only by overfitting; steps that find
 it there go back up.
 
-A text is described by the character sequences that its words hold. Those whose frequency differs
-most between toxic and unlabelled texts are kept.
+A text is described by the character sequences that its words hold. Those most typical of toxic
+texts are kept: a text is toxic by what it has, not by what it lacks.
 """
 
 import re
@@ -22,6 +22,7 @@ from .words import WordCache, slices
 TOXIC_SAMPLE, UNLABELLED_SAMPLE = 4000, 8000  # texts that the classifier is fitted to, about
 FEATURES = 2048
 STEPS = 300
+SHRINK = 0.01  # pull of every weight towards zero, so that chance sequences count little
 SIZES = (3, 4, 5, 6)  # characters of a sequence, with a mark at either end of the word
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -53,7 +54,8 @@ def sample_texts(docs: DataFrame, labels: DataFrame, toxic_sample: int, unlabell
 
 
 def telling_sequences(sample: DataFrame, features: int) -> list[str]:
-    """The sequences whose share of texts differs most between the two kinds, in standard errors."""
+    """The sequences that more toxic than unlabelled texts have, those first whose share among toxic texts would surprise most if
+    these were like the unlabelled ones."""
     def run(batches):
         counts: dict[bool, Counter] = {True: Counter(), False: Counter()}
 
@@ -75,9 +77,9 @@ def telling_sequences(sample: DataFrame, features: int) -> list[str]:
     toxic, other = (float(sizes.get(k, 0)) or 1.0 for k in (True, False))
     counted = map_arrow(sample, run, "sequence string, toxic boolean, n long").groupBy("sequence").agg(
         *[F.sum(F.when(F.col("toxic") == k, F.col("n")).otherwise(0)).alias(name) for k, name in ((True, "p"), (False, "u"))])
-    p, u = F.col("p") / toxic, F.col("u") / other
-    error = F.sqrt((p * (1 - p) + 0.5 / toxic) / toxic + (u * (1 - u) + 0.5 / other) / other)
-    return [r[0] for r in counted.orderBy(F.desc(F.abs(p - u) / error), "sequence").limit(features).select("sequence").collect()]
+    p, u = (F.col("p") + 0.5) / (toxic + 1), (F.col("u") + 0.5) / (other + 1)
+    surprise = p * F.log(p / u) + (1 - p) * F.log((1 - p) / (1 - u))
+    return [r[0] for r in counted.where(p > u).orderBy(F.desc(surprise), "sequence").limit(features).select("sequence").collect()]
 
 
 def _sigmoid(z):
@@ -98,7 +100,7 @@ def fit_weights(toxic: np.ndarray, mixed: np.ndarray, share: float, steps: int =
             pull, push = taken_back - share * _sigmoid(-on_toxic) / len(toxic), in_mixture
         else:
             pull, push = -taken_back, -in_mixture
-        gradient = np.append(toxic.T @ pull + mixed.T @ push + 1e-4 * weights[:-1], pull.sum() + push.sum()).astype(np.float32)
+        gradient = np.append(toxic.T @ pull + mixed.T @ push + SHRINK * weights[:-1], pull.sum() + push.sum()).astype(np.float32)
         first += 0.1 * (gradient - first)
         second += 0.01 * (gradient ** 2 - second)
         weights -= 0.02 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
