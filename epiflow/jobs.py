@@ -7,10 +7,10 @@ Jobs that write (snapshots, master versions, exports) write below the shared
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from .operators import analytics, approx, audit, clean, health, history, ingest, linkage, merge, surveillance
+from .operators import analytics, approx, audit, clean, corrections, health, history, ingest, linkage, merge, surveillance
 from .operators.curated import curated_load as _curated_load
 from .operators.gazetteer import Gazetteer
-from .plans import runs
+from .plans import runs, star_model
 from .schemas import CDC_COLUMNS, CLEAN_COLUMNS, RAW_COLUMNS
 from .session import work_dir
 from .sources import csv_files, sinks, tables
@@ -515,3 +515,20 @@ def master_change_feed(spark, tables_dir, run_date=DEFAULT_AS_OF):
 def outbreak_event_totals(spark, tables_dir, as_of=DEFAULT_AS_OF):
     """Cases and deaths per outbreak report page, clusters counted once."""
     return analytics.event_totals(curated_seed_publish(spark, tables_dir, as_of))
+
+
+def bi_star_model(spark, tables_dir):
+    """The master's fact table for BI tools, stored beside its tables of places, strains, sources and days."""
+    return star_model.publish_star_model(_master(spark, tables_dir), work_dir(spark, "star_model")).facts
+
+
+# ------------------------------------------------------------- corrections to the clean
+
+def report_country_corrections(spark, tables_dir):
+    """Reports that the map shows in a country their text never names."""
+    return corrections.country_corrections(_raw(spark, tables_dir), _gaz(spark, tables_dir))
+
+
+def report_count_corrections(spark, tables_dir):
+    """Reports whose case or death count changes when numbers in prose are read with care."""
+    return corrections.count_corrections(_raw(spark, tables_dir))
