@@ -7,8 +7,9 @@ kind of text that the tokens before that one speak for. Each has a learned vecto
 with the output's vector is its say; the two are added.
 
 Training is noise-contrastive: the model learns to tell the corpus's neighbours from pairs whose
-second token is drawn by frequency. The counts of all pairs in the corpus are gathered by Spark;
-they fill tables of fixed size, so every step sees the whole corpus as matrix products. Scores are
+second token is drawn by frequency. The kinds of text are learned from which tokens occur near each
+other. The counts of all pairs in the corpus are gathered by Spark; they fill tables of fixed size, so
+every step sees the whole corpus as matrix products. Scores are
 normalised over all outputs, so probabilities sum to one.
 
 Word counts are a table that grows with the corpus. The most frequent words, ``HEAD`` at most, go
@@ -34,7 +35,6 @@ STEPS = 120
 SMOOTHING = 0.1
 KINDS = 16  # of text
 MEMORY = 8  # tokens that speak for the kind of text
-WINDOW, WINDOWS = 64, 20_000  # tokens in a sampled window, and windows that the kinds are fitted to, about
 WEIGHT = 0.7  # of either context, as both partly say the same
 END = b""
 OUTPUT_BYTES = [struct.pack("h", output) for output in range(OUTPUTS)]
@@ -97,44 +97,24 @@ class Vocabulary:
         return OUTPUT_BYTES[word_class(word) if output is None else output]
 
 
-def sample_windows(documents: DataFrame, vocabulary, tokens: int) -> np.ndarray:
-    """counts[window, output] of about WINDOWS stretches of WINDOW tokens, picked by hashes; equal ones are taken once."""
-    share = min(1.0, WINDOWS * WINDOW / max(1, tokens))
-    of_texts = min(1.0, 10 * share)
-
-    def run(batches):
-        words = WordCache(vocabulary.value.output)
-        for batch in batches:
-            for part in slices(batch):
-                found = []
-                for text in part.column("text").to_pylist():
-                    outputs = b"".join(map(words.__getitem__, _tokens(text)))
-                    found += [w for at in range(0, len(outputs), 2 * WINDOW)
-                              if xxhash.xxh32_intdigest(w := outputs[at:at + 2 * WINDOW]) < share / of_texts * (1 << 32)]
-                yield {"window": found}
-
-    picked = documents.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(of_texts * (1 << 30))).select("text")
-    windows = map_arrow(picked, run, "window binary").distinct().toArrow()["window"].to_pylist()
-    counts = np.zeros((len(windows), OUTPUTS), np.float32)
-    for row, window in zip(counts, windows):
-        row += np.bincount(np.frombuffer(window, np.int16), minlength=OUTPUTS)
-    return counts
-
-
-def fit_kinds(windows: np.ndarray, kinds: int = KINDS, rounds: int = 15) -> np.ndarray:
-    """say[output, kind]: how much an output speaks for each kind of text, as logarithms. The kinds are the parts of a mixture
-    that explains the windows best."""
-    if not len(windows):
-        return np.zeros((OUTPUTS, kinds))
+def fit_kinds(counts: np.ndarray, kinds: int = KINDS, rounds: int = 200) -> np.ndarray:
+    """say[output, kind]: how much an output speaks for each kind of text, as logarithms, from counts[context, output] of the outputs
+    found together with each context. The kinds are the parts of a mixture, within which contexts and outputs are independent, that
+    explains the counts best."""
+    contexts, outputs = counts.shape
+    total = counts.sum()
+    if not total:
+        return np.zeros((outputs, kinds))
     rng = np.random.default_rng(0)
-    common = 5 * (windows.sum(0) + 0.1) / (windows.sum() + 0.1 * OUTPUTS)
-    parts = windows[rng.integers(0, len(windows), kinds)] + common
+    common = (counts.sum(0)[:, None] + 0.1) / (total + 0.1 * outputs)
+    parts = common * rng.uniform(0.5, 1.5, (outputs, kinds))
+    parts /= parts.sum(0)
+    share = np.outer(counts.sum(1) / total, np.full(kinds, 1 / kinds))  # of every context and kind in all counts
     for _ in range(rounds):
-        say = np.log(parts / parts.sum(1, keepdims=True)).T
-        fits = windows @ say
-        share = np.exp(fits - fits.max(1, keepdims=True))
-        parts = (share / share.sum(1, keepdims=True)).T @ windows + common
-    return np.log(parts / parts.sum(1, keepdims=True)).T.astype(float)
+        ratio = counts / np.maximum(share @ parts.T, 1e-300)
+        share, parts = share * (ratio @ parts) / total, parts * (ratio.T @ share) + 5 * common
+        parts /= parts.sum(0)
+    return np.log(parts)
 
 
 def kinds_before(outputs: np.ndarray, begins: np.ndarray, say: np.ndarray) -> np.ndarray:
@@ -164,25 +144,56 @@ def _before(outputs: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return before
 
 
-def count_contexts(documents: DataFrame, vocabulary, say: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """counts[before, output] of neighbours and counts[kind, output], over all texts."""
+def encode_outputs(documents: DataFrame, vocabulary) -> DataFrame:
+    """The outputs of every text's tokens, as numbers of 16 bits."""
     def run(batches):
         words = WordCache(vocabulary.value.output)
-        counts = np.zeros((OUTPUTS + KINDS) * OUTPUTS, np.int64)
         for batch in batches:
-            for part in slices(batch, 256):
-                outputs, sizes = _text_tokens(part.column("text").to_pylist(), words, "h")
-                outputs, begins = outputs.astype(np.int64), np.cumsum(sizes) - sizes
-                for context in (_before(outputs, begins), OUTPUTS + kinds_before(outputs, begins, say)):
-                    counts += np.bincount(context * OUTPUTS + outputs, minlength=len(counts))
+            for part in slices(batch):
+                yield {"outputs": [b"".join(map(words.__getitem__, _tokens(t))) for t in part.column("text").to_pylist()]}
+
+    return map_arrow(documents.select("text"), run, "outputs binary")
+
+
+def _count_cells(encoded: DataFrame, cells, size: int) -> np.ndarray:
+    """How often each number below ``size`` is among those that ``cells(outputs, begins)`` gives, over all texts."""
+    def run(batches):
+        counts = np.zeros(size, np.int64)
+        for batch in batches:
+            for part in slices(batch, 1024):
+                texts = part.column("outputs").to_pylist()
+                sizes = np.fromiter(map(len, texts), np.int64, len(texts)) // 2
+                for found in cells(np.frombuffer(b"".join(texts), np.int16).astype(np.int64), np.cumsum(sizes) - sizes):
+                    counts += np.bincount(found, minlength=size)
         found = np.flatnonzero(counts)
         for at in range(0, len(found), 65536):
-            yield {"pair": found[at:at + 65536], "n": counts[found[at:at + 65536]]}
+            yield {"cell": found[at:at + 65536], "n": counts[found[at:at + 65536]]}
+
+    summed = map_arrow(encoded, run, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(size)  # no more cells than these reach the driver
+    table[summed["cell"].to_numpy()] = summed["n"].to_numpy()
+    return table
+
+
+def count_near(encoded: DataFrame) -> np.ndarray:
+    """counts[output, output] of all pairs of tokens at most MEMORY apart in a text, in either order."""
+    def cells(outputs, begins):
+        place = np.arange(len(outputs)) - np.repeat(begins, np.diff(np.append(begins, len(outputs))))
+        for apart in range(1, MEMORY + 1):
+            later = np.flatnonzero(place >= apart)
+            yield outputs[later - apart] * OUTPUTS + outputs[later]
+
+    pairs = _count_cells(encoded, cells, OUTPUTS * OUTPUTS).reshape(OUTPUTS, OUTPUTS)
+    return pairs + pairs.T
+
+
+def count_contexts(encoded: DataFrame, say: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """counts[before, output] of neighbours and counts[kind, output], over all texts."""
+    def cells(outputs, begins):
+        for context in (_before(outputs, begins), OUTPUTS + kinds_before(outputs, begins, say)):
+            yield context * OUTPUTS + outputs
 
-    pairs = map_arrow(documents.select("text"), run, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros((OUTPUTS + KINDS) * OUTPUTS)  # no more cells than these reach the driver
-    table[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
-    table = table.reshape(-1, OUTPUTS)
+    table = _count_cells(encoded, cells, (OUTPUTS + KINDS) * OUTPUTS).reshape(-1, OUTPUTS)
     return table[:OUTPUTS], table[OUTPUTS:]
 
 
@@ -246,9 +257,10 @@ class LanguageModel:
             size[c] = distinct, n
         self.total, self.distinct = self.words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
         self.vocabulary = spark.sparkContext.broadcast(vocabulary)
-        say = fit_kinds(sample_windows(documents, self.vocabulary, self.total))
+        encoded = stored(encode_outputs(documents, self.vocabulary), "outputs")
+        say = fit_kinds(count_near(encoded))
         say = np.rint(4096 * say).astype(np.int32)  # whole steps, whose sums are exact and take half the memory
-        by_token, by_kind, whole = joined_contexts(*count_contexts(documents, self.vocabulary, say))
+        by_token, by_kind, whole = joined_contexts(*count_contexts(encoded, say))
         by_token[:, :CLASSES] -= np.log(size[:, 1] + SMOOTHING * (size[:, 0] + 1))
         self.tables = spark.sparkContext.broadcast((say, by_token.astype(np.float32), by_kind.astype(np.float32), whole.astype(np.float32)))
 

@@ -197,6 +197,18 @@ def test_the_kind_of_text_is_told_from_the_tokens_before():
     assert len(set(kinds[1:4])) == len(set(kinds[5:])) == 1 and kinds[3] != kinds[6]
 
 
+def test_kinds_are_learned_from_all_texts(spark, docs):
+    heads = spark.sparkContext.broadcast(language_model.Vocabulary([]))
+    texts = docs.selectExpr("coalesce(cast(text as binary), x'') text")
+    want, near = Counter(), language_model.MEMORY
+    for row in texts.collect():
+        outputs = [int.from_bytes(heads.value.output(t), "little") for t in [*row.text.lower().split(), b""]]
+        for i, a in enumerate(outputs):
+            want.update((a, b) for b in outputs[max(0, i - near):i] + outputs[i + 1:i + 1 + near])
+    found = language_model.count_near(language_model.encode_outputs(texts, heads))
+    assert {(a, b): found[a, b] for a, b in zip(*map(np.ndarray.tolist, np.nonzero(found)))} == want
+
+
 def test_archives_round_trip(spark, empty):
     pages = spark.createDataFrame([(3, "http://b.example.com/x", "<p>é</p>\r\n\r\n", "2026-01-01T00:00:03Z"), (1, "http://a.example.com/", "<p>é</p>\r\n\r\n", "2026-01-01T00:00:01Z"),
                                    (2, None, None, "2026-01-01T00:00:02Z"), (4, "http://a.example.com/", "", "2026-01-01T00:00:04Z")],
