@@ -20,11 +20,17 @@ IDENTITY = ["disease", "cdc_group", "cdc_state", "cdc_start_date", "cdc_end_date
 ALL_SEXES = "all sexes"
 
 
+def _computed(df: DataFrame) -> DataFrame:
+    """``df`` with its columns computed here. A filter on a plain column is moved to where the rows are read and
+    computes there again all that the column is made of, such as the parsed record."""
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def record_rows(raw: DataFrame) -> DataFrame:
     """The records carried by raw surveillance rows: their fields stripped, '' as null, dates normalised, and cases,
     with run_ts, source_file and row_pos. Rows whose summary is not exactly one JSON object are left out."""
     rows = raw.where(is_surveillance()).select("run_ts", "source_file", "row_pos", strict_json("summary").alias("record"))
-    rows = rows.where(json_kind("record") == "object")
+    rows = _computed(rows).where(json_kind("record") == "object")
     field = lambda name: F.try_variant_get("record", f"$.{name}", "string")
     rows = rows.select("run_ts", "source_file", "row_pos", field("count").alias("count"), *[field(k).alias(c) for k, c in FIELDS.items()])
     rows = rows.withColumns({c: F.nullif(ustrip(c), F.lit("")) for c in FIELDS.values()})
@@ -79,18 +85,25 @@ def nowcast(raw: DataFrame, weeks: int = 20, group: str = "hanta") -> DataFrame:
     since the week's start; weeks younger than one have no estimate.
 
     Each record is reduced to its last row for every age before the ages are compared, so nothing is read twice."""
-    rows = record_rows(raw)
+    rows = _computed(record_rows(raw).select("run_ts", "source_file", "row_pos", "cases", *IDENTITY))
     monday = F.lit(raw.agg(F.trunc(F.to_date(F.max("run_ts")), "week")).first()[0]).cast("date")
     now = monday.cast("timestamp_ntz")
     rows = rows.withColumn("week", F.trunc(_start_day(), "week")).where(
         (F.col("run_ts") < now) & F.col("week").isNotNull() & F.lower("cdc_group").contains(group))
     start = F.col("week").cast("timestamp_ntz")
     known_at = F.greatest(F.lit(1), F.floor(F.timestamp_diff("SECOND", start, F.col("run_ts")) / (7 * 86400)) + 1).cast("int")
-    newest_by_age = rows.withColumn("from_age", F.least(known_at, F.lit(weeks + 1))).groupBy("from_age", *_identity()).agg(
-        F.max_by(F.struct(*FIELDS.values(), "cases", "source_file", "row_pos"), F.struct("source_file", "row_pos")).alias("last"),
-        F.max("run_ts").alias("run_ts"))
-    at_ages = newest_by_age.select("run_ts", "last.*", F.explode(F.sequence("from_age", F.lit(weeks + 1))).alias("known_age"))
-    curve = weekly_curve(latest_records(at_ages, "known_age"), "known_age", group=group)
+    version = F.struct("source_file", "row_pos", "cases", "cdc_state")
+    newest_by_age = rows.groupBy(F.least(known_at, F.lit(weeks + 1)).alias("from_age"), *_identity()).agg(
+        F.max_by(version, F.struct("source_file", "row_pos")).alias("version"), F.max("run_ts").alias("run_ts"))
+    same = [f"same_{c}" for c in IDENTITY]
+    versions = newest_by_age.groupBy(*same).agg(F.collect_list(F.struct("version", "from_age", "run_ts")).alias("versions"),  # one for each age at most
+                                                F.min("from_age").alias("first_age"))
+    at_ages = versions.select(*same, "versions", F.explode(F.sequence("first_age", F.lit(weeks + 1))).alias("known_age")) \
+        .withColumn("versions", F.filter("versions", lambda v: v["from_age"] <= F.col("known_age")))
+    records = at_ages.select("known_age", *[F.col(f"same_{c}").alias(c) for c in IDENTITY if c != "cdc_state"],
+                             F.array_max("versions.version").alias("last"), F.array_max("versions.run_ts").alias("last_run")) \
+        .select("*", "last.cases", "last.cdc_state")
+    curve = weekly_curve(records, "known_age", group=group)
 
     # Age weeks + 1 stands for all that is known now.
     now_known = F.max(F.when(F.col("known_age") == weeks + 1, F.col("cases"))).over(Window.partitionBy("state", "week_start"))

@@ -218,6 +218,12 @@ def test_a_week_grows_as_late_reports_come_in(spark):
         ("Utah", date(2026, 1, 5), 5, 8, 8.0), ("Utah", date(2026, 2, 2), 1, 5, 10.0)}
 
 
+def test_surveillance_records_are_parsed_once(spark):
+    rows = surveillance.record_rows(spark.createDataFrame([], RAW_REPORTS_SCHEMA).repartition(2))
+    plan = rows.where("cdc_state is not null")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().replace("_", "").count("parsejson") == 1
+
+
 def test_empty_tables_give_empty_results(spark):
     raw = spark.createDataFrame([], RAW_REPORTS_SCHEMA)
     gazetteer = spark.createDataFrame([], "priority int, alias string, country string")
