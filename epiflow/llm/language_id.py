@@ -3,25 +3,28 @@
 Pieces come from a fixed public vocabulary. Each language has a probability for each piece; a
 word's probability in a language is the sum over every way to cut it into pieces, found by a
 forward pass. The probabilities are fitted by expectation maximisation, which shares each
-training word among its segmentations. Forward passes run in numpy over many words at once,
-and a text's score is the sum over its words.
+training word among its segmentations; Spark's tasks share out the words and sum what they find.
+Forward passes run in numpy over many words at once, and a text's score is the sum over its words.
 """
 
 import re
 import sys
+from collections import Counter
 
 import numpy as np
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from .frames import map_arrow
+from .frames import map_arrow, stored
 from .words import CACHE_BYTES, LARGEST_KEY, slices
 
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 600  # documents of each language that the probabilities are fitted to, about
 ROUNDS = 4
 TRAINING_LETTERS = 40  # of a word that the probabilities are fitted to; scoring takes words of any length
+BLOCK_CELLS = 1 << 18  # letters times languages that are fitted at a time, about
 RESCALED = 16  # letters after which probabilities are scaled up, before they get too small
 LETTERS = re.compile(r"[^\W\d_]+")
 LEADING_BITS = 21
@@ -130,35 +133,83 @@ class LanguageModel:
                 out[part] = log_forward(self._found(codes), self.table, sizes[part])
         return out
 
-    def fit(self, runs: list[str], counts: np.ndarray) -> None:
-        """Expectation maximisation; counts[run, language] says how often training texts hold it."""
+    def uses(self, runs: list[str], counts: np.ndarray) -> np.ndarray:
+        """How often each language uses each piece in these runs, expected over all segmentations; counts[run, language]
+        says how often training texts hold the run."""
+        expected = np.zeros_like(self.table)
+        sizes = np.fromiter(map(len, runs), np.int64, len(runs))
+        order = np.argsort(sizes, kind="stable")
+        block = np.cumsum(sizes[order]) * len(self.languages) // BLOCK_CELLS
+        for part in np.split(order, np.flatnonzero(np.diff(block)) + 1):
+            if not len(part):
+                continue
+            codes = self.pieces.codes([runs[i] for i in part])
+            width, found = codes.shape[1], self._found(codes)
+            alpha = forward(found, self.table, width)
+            beta = np.zeros_like(alpha)
+            beta[np.arange(len(part)), sizes[part]] = 1
+            for at in range(width - 1, -1, -1):
+                for length in range(1, min(width - at, len(found)) + 1):
+                    beta[:, at] += beta[:, at + length] * self.table[found[length - 1][:, at]]
+            share = counts[part] / np.maximum(beta[:, 0], 1e-300)
+            for length, pieces in enumerate(found, 1):
+                uses = alpha[:, :width + 1 - length] * beta[:, length:] * self.table[pieces] * share[:, None]
+                for k in range(len(self.languages)):
+                    expected[:, k] += np.bincount(pieces.ravel(), uses[:, :, k].ravel(), len(expected))
+        return expected
+
+    def update(self, expected: np.ndarray) -> None:
+        """Take each piece's share of all uses as its probability."""
         size = len(self.pieces.texts)
-        order = np.argsort([len(r) for r in runs], kind="stable")
-        for _ in range(ROUNDS):
-            expected = np.zeros_like(self.table)
-            for part in np.array_split(order, max(1, len(runs) // 8192)):
-                codes = self.pieces.codes([runs[i] for i in part])
-                width, lengths = codes.shape[1], np.array([len(runs[i]) for i in part])
-                found = self._found(codes)
-                alpha = forward(found, self.table, width)
-                beta = np.zeros_like(alpha)
-                beta[np.arange(len(part)), lengths] = 1
-                for at in range(width - 1, -1, -1):
-                    for length in range(1, min(width - at, len(found)) + 1):
-                        beta[:, at] += beta[:, at + length] * self.table[found[length - 1][:, at]]
-                share = counts[part] / np.maximum(beta[:, 0], 1e-300)
-                for length, pieces in enumerate(found, 1):
-                    uses = alpha[:, :width + 1 - length] * beta[:, length:] * self.table[pieces] * share[:, None]
-                    for k in range(len(self.languages)):
-                        expected[:, k] += np.bincount(pieces.ravel(), uses[:, :, k].ravel(), len(expected))
-            smoothed = expected[:size] + 0.01
-            self.table[:size] = smoothed / smoothed.sum(0)
+        smoothed = expected[:size] + 0.01
+        self.table[:size] = smoothed / smoothed.sum(0)
+
+
+def training_words(labelled: DataFrame, languages: list[str]) -> DataFrame:
+    """Every word of the texts (text, lang) once, with the places in ``languages`` of those that have it and how often."""
+    places = {language: k for k, language in enumerate(languages)}
+
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch):
+                found = Counter((word[:TRAINING_LETTERS], places[language])
+                                for text, language in zip(part.column("text").to_pylist(), part.column("lang").to_pylist())
+                                for word in LETTERS.findall(text.lower()))
+                yield {"word": [w for w, _ in found], "language": [k for _, k in found], "n": list(found.values())}
+
+    counts = map_arrow(labelled.select(F.col("text").cast("string").alias("text"), "lang"), run, "word string, language int, n long")
+    return counts.groupBy("word", "language").agg(F.sum("n").alias("n")) \
+        .groupBy("word").agg(F.collect_list(F.struct("language", "n")).alias("counts")) \
+        .select("word", "counts.language", "counts.n")
+
+
+def expected_uses(words: DataFrame, model: LanguageModel) -> np.ndarray:
+    """``model.uses`` of all ``training_words``, summed over Spark's tasks."""
+    context = words.sparkSession.sparkContext
+    shared = context.broadcast(model)
+
+    def run(batches):
+        model = shared.value
+        total = np.zeros_like(model.table)
+        for batch in batches:
+            counts = np.zeros((len(batch), len(model.languages)))
+            rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch.column("language")))
+            counts[rows, batch.column("language").flatten()] = batch.column("n").flatten()
+            total += model.uses(batch.column("word").to_pylist(), counts)
+        for k, uses in enumerate(total.T):
+            pieces = np.flatnonzero(uses)
+            yield {"language": np.full(len(pieces), k, np.int32), "piece": pieces.astype(np.int32), "uses": uses[pieces]}
+
+    summed = map_arrow(words, run, "language int, piece int, uses double").groupBy("language", "piece").agg(F.sum("uses").alias("uses")).toArrow()
+    shared.destroy()
+    expected = np.zeros_like(model.table)  # the driver receives a number for each piece and language
+    expected[summed["piece"].to_numpy(), summed["language"].to_numpy()] = summed["uses"].to_numpy()
+    return expected
 
 
 def train(labelled: DataFrame, model_file: str, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit to about ``per_language`` documents (text, lang) of each language, picked by a hash of
-    their text. Rows with a null text or language are left out. The driver receives the words of
-    this bounded sample with their counts."""
+    their text. Rows with a null text or language are left out. The words stay on the executors."""
     labelled = labelled.where("text is not null and lang is not null")
     sizes = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
@@ -167,14 +218,10 @@ def train(labelled: DataFrame, model_file: str, per_language: int = SAMPLE_PER_L
         return model
     rate = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))]), F.col("lang"))
     picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < rate * (1 << 20))
-    words = picked.select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")) \
-        .groupBy("lang", "word").count().collect()
-    counts: dict[str, np.ndarray] = {}
-    for r in words:
-        for run in LETTERS.findall(r["word"].lower()):
-            counts.setdefault(run[:TRAINING_LETTERS], np.zeros(len(languages)))[languages.index(r["lang"])] += r["count"]
-    if counts:
-        model.fit(list(counts), np.array(list(counts.values())))
+    tasks = labelled.sparkSession.sparkContext.defaultParallelism  # few bytes that take long: by size alone, one task would get them all
+    words = stored(training_words(picked, languages).repartition(tasks), "training_words")
+    for _ in range(ROUNDS):
+        model.update(expected_uses(words, model))
     return model
 
 

@@ -4,6 +4,8 @@ All texts are made up for these tests; they include nulls, empty and repeated ro
 
 import os
 import random
+import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -134,6 +136,30 @@ def test_languages(spark, docs, empty):
     assert {(r.lang_pred, r.score) for r in language_id.predict(asked, untrained).collect()} == {("und", 0.0)}
 
 
+def test_language_training_keeps_words_off_the_driver(spark):
+    def peak(words):  # made-up words, most of them different
+        rng = random.Random(3)
+        rows = [(" ".join("".join(rng.choices("abcdefgh", k=9)) for _ in range(words)), lang) for lang in ("x", "y") for _ in range(20)]
+        labelled = spark.createDataFrame(rows, "text string, lang string").repartition(4).checkpoint()
+        tracemalloc.start()
+        try:
+            language_id.train(labelled, PIECES)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+    assert peak(3000) < peak(10) + (4 << 20)
+
+
+def test_language_training_counts_every_word(spark):
+    texts = [("the cat sat on the mat, the end", "en"), ("der hund und die katze", "de"), ("the cat sat on the mat, the end", "en"), ("the " + "ab" * 50, "de"), ("12", "de")]
+    model, whole = language_id.train(spark.createDataFrame(texts, "text string, lang string").repartition(3), PIECES), language_id.LanguageModel(PIECES, ["de", "en"])
+    counts = {lang: Counter(w[:language_id.TRAINING_LETTERS] for t, k in texts if k == lang for w in re.findall("[a-z]+", t)) for lang in whole.languages}
+    words = sorted(counts["de"] | counts["en"])
+    for _ in range(language_id.ROUNDS):
+        whole.update(whole.uses(words, np.array([[counts[lang][w] for lang in whole.languages] for w in words], float)))
+    assert model.languages == whole.languages and np.allclose(model.table, whole.table, rtol=1e-9, atol=0)
+
+
 def test_fingerprints_follow_the_text(docs):
     rows = with_row_id(docs)
     found = order_minhash.fingerprints(order_minhash.packed_kmers(rows.selectExpr("row", "coalesce(text, '') text"), "text", "kmers"), ["row"], "kmers")
