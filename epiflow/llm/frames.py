@@ -102,5 +102,6 @@ def map_arrow(df: DataFrame, function, schema) -> DataFrame:
         for columns in function(batches):
             yield pa.RecordBatch.from_arrays(
                 [_array(columns[f.name], f.type) for f in arrow], schema=arrow)
+        pa.default_memory_pool().release_unused()  # the worker process lives on, perhaps idle
 
     return df.mapInArrow(run, schema)

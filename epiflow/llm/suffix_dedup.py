@@ -30,7 +30,7 @@ CHUNK_BYTES = 12 << 20  # text looked at together before the shuffle
 HASHED_BYTES = 1 << 20  # text hashed at a time; a multiple of the longest stretch
 LONGEST_STRETCH = 1 << 15
 STRINGS = 1 << 18  # single strings packed at a time
-BLOCK = 1 << 20  # suffixes sorted at a time
+BLOCK = 1 << 18  # suffixes sorted at a time
 NO_ID = -(1 << 63)
 
 COVER_PERIOD = 31
@@ -96,24 +96,36 @@ def stretches(text: np.ndarray, ends: np.ndarray, length: int):
 
 def string_hashes(text: np.ndarray, length: int) -> np.ndarray:
     """40-bit hashes of the whole strings that start at every position."""
-    words = eight_bytes(text)
-    n = len(text) - length + 1
-    h = np.zeros(n, np.uint64)
-    for offset in [*range(0, length - 8, 8), length - 8]:
-        h = (h ^ words[offset:n + offset]) * np.uint64(0x9E3779B97F4A7C15)
-        h ^= h >> np.uint64(32)
-    return (h >> np.uint64(24)).astype(np.int64)
+    out = np.zeros(max(0, len(text) - length + 1), np.int64)
+    for at in range(0, len(out), HASHED_BYTES):
+        words = eight_bytes(text[at:at + HASHED_BYTES + length - 1])
+        n = len(words) - length + 1
+        h = np.zeros(n, np.uint64)
+        for offset in [*range(0, length - 8, 8), length - 8]:
+            h = (h ^ words[offset:n + offset]) * np.uint64(0x9E3779B97F4A7C15)
+            h ^= h >> np.uint64(32)
+        out[at:at + n] = h >> np.uint64(24)
+    return out
 
 
 def perhaps_repeated(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Of the strings at ``starts`` those whose hash another one has. Equal strings always have equal hashes."""
-    base, inverse = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
-    sums = np.cumsum((text + np.uint64(1)) * np.cumprod(np.full(len(text), base, np.uint64)), dtype=np.uint64)
-    hashes = sums[starts + length - 1] - np.where(starts > 0, sums[starts - 1], np.uint64(0))
-    hashes *= np.cumprod(np.full(len(text), inverse, np.uint64))[starts]
+    """Of the strings at ``starts``, which ascend, those whose hash another one has. Equal strings always have equal hashes."""
+    base, size = 0x9E3779B97F4A7C15, min(len(text), HASHED_BYTES + length - 1)
+    powers, inverses = (np.cumprod(np.full(size, x, np.uint64)) for x in (base, pow(base, -1, 1 << 64)))
+    hashes = np.empty(len(starts), np.uint64)
+    for at in range(0, len(text), HASHED_BYTES):
+        low, high = np.searchsorted(starts, (at, at + HASHED_BYTES))
+        part, own = text[at:at + size], starts[low:high] - at
+        sums = np.cumsum((part + np.uint64(1)) * powers[:len(part)], dtype=np.uint64)
+        hashes[low:high] = (sums[own + length - 1] - np.where(own > 0, sums[own - 1], np.uint64(0))) * inverses[own]
     order = np.argsort(hashes)
-    same = hashes[order[1:]] == hashes[order[:-1]]
-    return np.sort(starts[order[np.append(same, False) | np.append(False, same)]])
+    hashes = hashes[order]
+    same = hashes[1:] == hashes[:-1]
+    del hashes
+    found = np.zeros(len(starts), bool)
+    found[order[1:][same]] = True
+    found[order[:-1][same]] = True
+    return starts[found]
 
 
 def _ranks(keys: list[np.ndarray]) -> np.ndarray:
@@ -127,31 +139,30 @@ def _ranks(keys: list[np.ndarray]) -> np.ndarray:
     return rank
 
 
-def cover_ranks(text: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
-    """Ranks of the suffixes at the cover's positions by at least ``depth`` bytes; others have 0."""
-    n = len(text)
-    places = np.flatnonzero(np.isin(np.arange(n) % COVER_PERIOD, COVER))
-    padded = np.concatenate([words, np.zeros(COVER_PERIOD, np.uint64)])
-    rank = np.zeros(n + depth + 2 * COVER_PERIOD, np.int64)
-    rank[places] = 1 + _ranks([padded[places], padded[places + 8], padded[places + 16], padded[places + COVER_PERIOD - 8]])
+def cover_ranks(n: int, words: np.ndarray, depth: int) -> np.ndarray:
+    """Ranks of a text's ``n`` suffixes at the cover's positions by at least ``depth`` bytes; others have 0."""
+    places = np.flatnonzero(np.resize(np.isin(np.arange(COVER_PERIOD), COVER), n))
+    rank = np.zeros(n + depth + 2 * COVER_PERIOD, np.int32)
+    rank[places] = 1 + _ranks([words[places], words[places + 8], words[places + 16], words[places + COVER_PERIOD - 8]])
     known = COVER_PERIOD
     while known < depth:
         rank[places] = 1 + _ranks([rank[places], rank[places + known]])
         known *= 2
         if known < depth:
-            rank = np.concatenate([rank, np.zeros(known, np.int64)])
+            rank = np.concatenate([rank, np.zeros(known, np.int32)])
     return rank
 
 
 def sorted_suffixes(text: np.ndarray, starts: np.ndarray, length: int, block: int = BLOCK):
     """The suffixes at ``starts`` in blocks, each in order of at least ``length`` bytes. Suffixes
     that agree in their first eight bytes stand in one block."""
-    words = np.concatenate([eight_bytes(text), np.zeros(length, np.uint64)])
-    rank = cover_ranks(text, words[:len(text)], length)
+    words = eight_bytes(np.concatenate([text, np.zeros(max(length, COVER_PERIOD), np.uint8)]))
+    rank = cover_ranks(len(text), words, length)
     rng = np.random.default_rng(0)
     first = words[starts]
     limits = np.unique(np.sort(first[:: max(1, len(first) // 4096)])[:: max(1, 4096 * block // max(1, len(first)))])
-    of = np.searchsorted(limits, first, "right")
+    of = np.searchsorted(limits, first, "right").astype(np.int16)  # fewer than 8192 limits
+    del first
     by_block = np.argsort(of, kind="stable")
     for chosen in np.split(by_block, np.flatnonzero(np.diff(of[by_block])) + 1):
         at = starts[chosen]
@@ -182,7 +193,7 @@ def repeated_strings(text: np.ndarray, starts: np.ndarray, priority: np.ndarray,
     """Of the strings at ``starts``, those that equal one of lower priority number."""
     if not len(starts):
         return starts
-    later, rank = [], np.zeros(len(text) + 1, np.int64)
+    later, rank = [], np.zeros(len(text) + 1, priority.dtype)
     rank[starts] = priority
     for at, words in sorted_suffixes(text, starts, length):
         same = np.ones(len(at) - 1, bool)
@@ -259,14 +270,19 @@ def _spread_out(documents: DataFrame, length: int, buckets: int, crowded: np.nda
             fresh = _first_of_equals(texts)
             bucket = table[4] % buckets
             repeated = ~fresh
-            out = [(-1 - int(table[1, 0]) % buckets, table[:, repeated], b"")] if repeated.any() else []
+            out = []
+
+            def add(to, part, text):  # packed at once, since stretches overlap and take far more room than the texts
+                out.append((to, packer.compress(part.tobytes()), packer.compress(text)))
+
+            if repeated.any():
+                add(-1 - int(table[1, 0]) % buckets, table[:, repeated], b"")
             order = np.flatnonzero(fresh)
             order = order[np.argsort(bucket[order], kind="stable")]
             for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                 if len(part):
-                    out.append((int(bucket[part[0]]), table[:, part], b"".join([texts[i] for i in part.tolist()])))
-            return {"bucket": [o[0] for o in out], "stretches": [packer.compress(o[1].tobytes()) for o in out],
-                    "text": [packer.compress(o[2]) for o in out]}
+                    add(int(bucket[part[0]]), table[:, part], b"".join([texts[i] for i in part.tolist()]))
+            return dict(zip(("bucket", "stretches", "text"), map(list, zip(*out))))
 
         for held in _chunks(batches, length):
             joined = b"".join(x[3] for x in held)
@@ -327,13 +343,13 @@ def _compared(table: pa.Table, length: int) -> pa.Table:
     left, texts = left[again], [t for t, a in zip(texts, again) if a]
     if texts:
         text = np.frombuffer(b"".join(texts), np.uint8)
+        del joined, texts  # the suffix array needs the room
         sizes = count[left]
         base = np.cumsum(sizes + length - 1) - (sizes + length - 1)
-        owner = np.repeat(np.arange(len(left)), sizes)
-        inside = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        starts = base[owner] + inside
+        starts = np.repeat(base - np.cumsum(sizes) + sizes, sizes)
+        starts += np.arange(len(starts))
         starts = perhaps_repeated(text, starts, length)
-        repeated = repeated_strings(text, starts, np.arange(len(starts)), length)
+        repeated = repeated_strings(text, starts, np.arange(len(starts), dtype=np.int32), length)
         if len(repeated):
             run = np.searchsorted(base, repeated, "right") - 1
             edge = np.flatnonzero(np.append(True, (np.diff(repeated) != 1) | (np.diff(run) != 0)))

@@ -126,6 +126,23 @@ def test_lower_bound_is_met_by_known_optimum():
     assert packing.best_fit_decreasing(np.array([6, 4, 5, 5, 7, 3]), 10)[2] == 3
 
 
+def test_comparing_strings_takes_bounded_memory():
+    half = np.random.default_rng(4).integers(97, 123, suffix_dedup.HASHED_BYTES + 500, dtype=np.uint8)  # made-up text that repeats once
+    text = np.concatenate([half, half])
+    starts = np.arange(len(text) - 99)
+    hashes = suffix_dedup.string_hashes(text, 100)
+    assert len(hashes) == len(starts) and (hashes[:len(half) - 99] == hashes[len(half):]).all()
+    tracemalloc.start()
+    try:
+        near = suffix_dedup.perhaps_repeated(text, starts, 100)
+        later = suffix_dedup.repeated_strings(text, near, np.arange(len(near)), 100)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert later.tolist() == list(range(len(half), len(text) - 99))
+    assert peak < 100 * len(text)
+
+
 def test_languages(spark, docs, empty):
     english, german = "the cat sat on the mat with another cat", "der hund und die katze sind nicht auf dem dach"
     train = spark.createDataFrame([(english, "en"), (german, "de"), (None, "en"), ("x", None)], "text string, lang string")
