@@ -229,16 +229,17 @@ def collected_rows(union: DataFrame) -> DataFrame:
     """The rows of ``source_union`` that each collection run keeps: the first row per URL in the order
     (source_rank, fetch_seq, item_pos), with the run's file name and row positions.
 
-    The per-run ranking window is bounded by the per-answer record caps."""
+    The per-run ranking window is bounded by the per-answer record caps. Columns that follow from others are added
+    after it, so they are not shuffled."""
     kept = keep_first(union, ["run_ts", "url"], [F.col("source_rank"), F.col("fetch_seq"), F.col("item_pos")])
     order = Window.partitionBy("run_ts").orderBy("source_rank", "fetch_seq", "item_pos")
-    return kept.select(
+    return kept.withColumn("place", F.row_number().over(order)).select(
         "source", "title", "summary", "url", "published_date",
         F.date_format("run_ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("collected_at"),
         _null("long").alias("confirmed_cases"), _null("long").alias("confirmed_deaths"),
         "country", "state_province", "strain", "data_type", "run_ts",
         F.concat(F.lit("outbreak_raw_"), F.date_format("run_ts", "yyyy-MM-dd_HH"), F.lit("00.csv")).alias("source_file"),
-        (F.row_number().over(order) - 1).cast("long").alias("row_pos"))
+        (F.col("place") - 1).cast("long").alias("row_pos"))
 
 
 def keyword_filter(df: DataFrame, columns=("title", "summary"), keywords=DEFAULT_KEYWORDS) -> DataFrame:

@@ -57,7 +57,7 @@ def hourly_collection(responses: DataFrame, landing_path: str, keywords=DEFAULT_
     feed = feed_items(responses).checkpoint()
     union = source_union(responses, keywords, feed).checkpoint()
     rows = collected_rows(union).checkpoint()
-    raw_hourly_sink(rows, landing_path, fmt)
+    raw_hourly_sink(rows, landing_path, fmt, gathered=True)
     summary = _report(collection_summary(responses, keywords, feed, union), report_path, "collection_summary")
     return CollectionRun(rows=rows, summary=summary)
 

@@ -33,19 +33,28 @@ def hour_label(ts):
     return F.date_format(ts, "yyyy-MM-dd_HH'00'")
 
 
-def raw_hourly_sink(raw: DataFrame, path: str, fmt: str = "parquet") -> None:
+def latest_runs(raw: DataFrame) -> DataFrame:
+    """The rows of each hour's latest run, with their ``snapshot_hour``; they stay where they are.
+
+    The broadcast table has one row for each hour of the calendar, however many reports there are."""
+    df = raw.withColumn("snapshot_hour", hour_label(F.col("run_ts")))
+    latest = df.groupBy("snapshot_hour").agg(F.max("run_ts").alias("_latest"))
+    return df.join(F.broadcast(latest), "snapshot_hour").where(F.col("run_ts") == F.col("_latest")).drop("_latest")
+
+
+def raw_hourly_sink(raw: DataFrame, path: str, fmt: str = "parquet", gathered: bool = False) -> None:
     """Land raw rows as hourly snapshots partitioned by ``snapshot_hour``.
 
     Runs are applied in run_ts order, so within one hour only the latest run survives;
     writing just that run per hour with dynamic overwrite gives the same folder as
     writing run by run, in one job. Hours absent from ``raw`` are untouched, so an
-    empty run changes nothing. '' is stored as null, as in a CSV round trip."""
-    df = raw.withColumn("snapshot_hour", hour_label(F.col("run_ts")))
-    latest = df.groupBy("snapshot_hour").agg(F.max("run_ts").alias("_latest"))
-    df = df.join(latest, "snapshot_hour").where(F.col("run_ts") == F.col("_latest"))
-    out = blank_to_null(df.select(*RAW_COLUMNS, "run_ts", "row_pos", "snapshot_hour"),
+    empty run changes nothing. '' is stored as null, as in a CSV round trip.
+
+    Say ``gathered`` when each run's rows lie in one partition already, as those of
+    ``collected_rows`` do: an hour is then one file without moving them again."""
+    out = blank_to_null(latest_runs(raw).select(*RAW_COLUMNS, "run_ts", "row_pos", "snapshot_hour"),
                         [c for c in RAW_COLUMNS if c not in ("confirmed_cases", "confirmed_deaths")])
-    _dynamic_overwrite(out, path, "snapshot_hour", fmt, cluster=True)
+    _dynamic_overwrite(out, path, "snapshot_hour", fmt, cluster=not gathered)
 
 
 def read_hourly(spark: SparkSession, path: str) -> DataFrame:
