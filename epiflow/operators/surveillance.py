surveillance_nowcast: gather records by place before spreading them over ages

Symptom: surveillance_nowcast shuffled several times the size of the reports it reads.
Evidence: 201 MB were shuffled for 31 MB of reports. 135 MB of it were records that had already been spread over up to 21 ages and then moved twice more, to be counted by sex and by place.
Fix: The records of a place and day now meet in one partition before they are spread, so only the sums of each week move afterwards. Ages that a week hasn't reached are no longer built, and a window replaces the nested lists of versions.
Effect: at 1 GB of input CPU 758 -> 599 s, shuffle 1.25 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 33 -> 30 s, peak JVM execution memory of a task 235 -> 151 MB; at 6 GB of input CPU 2288 -> 1968 s, shuffle 3.94 -> 2.45 GB, spill 0.13 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 64 -> 64 s, peak JVM execution memory of a task 772 -> 302 MB; with hot keys, at 1 GB of input CPU 721 -> 643 s, shuffle 1.25 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 235 -> 151 MB.

@@ -17,6 +17,7 @@ from .clean import date_normalize, is_surveillance
 FIELDS = {"disease": "disease", "group": "cdc_group", "state": "cdc_state", "start_date": "cdc_start_date",
           "end_date": "cdc_end_date", "sex": "cdc_sex", "data_as_of": "cdc_data_as_of"}
 IDENTITY = ["disease", "cdc_group", "cdc_state", "cdc_start_date", "cdc_end_date", "cdc_sex"]
+PLACE = ["disease", "cdc_group", "cdc_state", "day"]
 ALL_SEXES = "all sexes"
 
 
@@ -56,26 +57,31 @@ def record_master(raw: DataFrame) -> DataFrame:
     return latest_records(record_rows(raw))
 
 
-def _start_day() -> Column:
-    return iso_day(F.substring("cdc_start_date", 1, 10))
+def _start_day(start="cdc_start_date") -> Column:
+    return iso_day(F.substring(start, 1, 10))
 
 
 def weekly_curve(records: DataFrame, *keys: str, group: str = "hanta") -> DataFrame:
     """Cases per state and week (and ``keys``) from ``latest_records``, each case counted once.
 
     Of records that differ only in their end the one seen last counts, then the one with most cases. A record for
-    all sexes includes those for one sex, which are added up only where it is missing."""
-    rows = records.withColumn("day", _start_day()).where(
-        F.lower("cdc_group").contains(group) & F.col("cases").isNotNull() & F.col("day").isNotNull())
-    place = [*keys, F.lower("disease").alias("disease"), F.lower("cdc_group").alias("cdc_group"), F.lower("cdc_state").alias("cdc_state"), "day"]
-    by_sex = rows.groupBy(*place, F.lower("cdc_sex").alias("sex")).agg(
-        F.max(F.struct("last_run", "cases")).alias("last"), F.min(title_case("cdc_state")).alias("state"))
-    total = F.max(F.when(F.col("sex") == ALL_SEXES, F.col("last.cases")))
-    counted = by_sex.groupBy(*keys, "disease", "cdc_group", "cdc_state", "day").agg(
-        F.coalesce(total, F.sum("last.cases")).alias("cases"), F.min("state").alias("state"))
+    all sexes includes those for one sex, which are added up only where it is missing.
+
+    Records with a ``day`` have their identity in lower case and a ``state`` for display already. When all records of
+    a place and day lie in one partition, only the sums of each week are shuffled."""
+    rows = records if "day" in records.columns else records.withColumns(
+        {"state": title_case("cdc_state"), "day": _start_day(), **{c: F.lower(c) for c in ("disease", "cdc_group", "cdc_state", "cdc_sex")}})
+    rows = rows.where(F.lower("cdc_group").contains(group) & F.col("cases").isNotNull() & F.col("day").isNotNull())
+    by_sex = rows.groupBy(*keys, *PLACE, "cdc_sex").agg(F.max(F.struct("last_run", "cases")).alias("last"), F.min("state").alias("state"))
+    total = F.max(F.when(F.col("cdc_sex") == ALL_SEXES, F.col("last.cases")))
+    counted = by_sex.groupBy(*keys, *PLACE).agg(F.coalesce(total, F.sum("last.cases")).alias("cases"), F.min("state").alias("state"))
     return counted.groupBy(*keys, "state", F.trunc("day", "week").alias("week_start")).agg(F.sum("cases").alias("cases"))
 
 
+def _age(now: Column, week_start) -> Column:
+    return (F.datediff(now, week_start) / 7).cast("int")
+
+
 def nowcast(raw: DataFrame, weeks: int = 20, group: str = "hanta") -> DataFrame:
     """What each state's recent weeks will reach once late reports are in: state, week_start, age, cases and expected_cases.
 
@@ -84,7 +90,8 @@ def nowcast(raw: DataFrame, weeks: int = 20, group: str = "hanta") -> DataFrame:
     growth of every age it has yet to pass, up to ``weeks``. Only what full weeks of collection brought counts. Age is in weeks
     since the week's start; weeks younger than one have no estimate.
 
-    Each record is reduced to its last row for every age before the ages are compared, so nothing is read twice."""
+    Each record is reduced to its last row for every age before the ages are compared, so nothing is read twice. Age
+    weeks + 1 stands for all that is known now; of the others a week has only those that it has reached."""
     rows = _computed(record_rows(raw).select("run_ts", "source_file", "row_pos", "cases", *IDENTITY))
     monday = F.lit(raw.agg(F.trunc(F.to_date(F.max("run_ts")), "week")).first()[0]).cast("date")
     now = monday.cast("timestamp_ntz")
@@ -92,22 +99,24 @@ def nowcast(raw: DataFrame, weeks: int = 20, group: str = "hanta") -> DataFrame:
         (F.col("run_ts") < now) & F.col("week").isNotNull() & F.lower("cdc_group").contains(group))
     start = F.col("week").cast("timestamp_ntz")
     known_at = F.greatest(F.lit(1), F.floor(F.timestamp_diff("SECOND", start, F.col("run_ts")) / (7 * 86400)) + 1).cast("int")
-    version = F.struct("source_file", "row_pos", "cases", "cdc_state")
     newest_by_age = rows.groupBy(F.least(known_at, F.lit(weeks + 1)).alias("from_age"), *_identity()).agg(
-        F.max_by(version, F.struct("source_file", "row_pos")).alias("version"), F.max("run_ts").alias("run_ts"))
-    same = [f"same_{c}" for c in IDENTITY]
-    versions = newest_by_age.groupBy(*same).agg(F.collect_list(F.struct("version", "from_age", "run_ts")).alias("versions"),  # one for each age at most
-                                                F.min("from_age").alias("first_age"))
-    at_ages = versions.select(*same, "versions", F.explode(F.sequence("first_age", F.lit(weeks + 1))).alias("known_age")) \
-        .withColumn("versions", F.filter("versions", lambda v: v["from_age"] <= F.col("known_age")))
-    records = at_ages.select("known_age", *[F.col(f"same_{c}").alias(c) for c in IDENTITY if c != "cdc_state"],
-                             F.array_max("versions.version").alias("last"), F.array_max("versions.run_ts").alias("last_run")) \
-        .select("*", "last.cases", "last.cdc_state")
+        F.max(F.struct("source_file", "row_pos", "cases", "cdc_state")).alias("version"), F.max("run_ts").alias("run_ts"))
+
+    # All records of a place and day meet here, before they are spread over the ages, and are not shuffled again after that.
+    # With a given number of partitions adaptive execution doesn't merge them by a size that the spreading multiplies.
+    partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    same = [F.col(f"same_{c}").alias(c) for c in IDENTITY]
+    placed = newest_by_age.select("from_age", "version", "run_ts", *same, _start_day("same_cdc_start_date").alias("day")) \
+        .repartition(partitions, *PLACE)
+    by_age = Window.partitionBy(*IDENTITY, "day").orderBy("from_age")  # a row for each age at most
+    ages = F.sequence("from_age", F.lead("from_age", 1, weeks + 2).over(by_age) - 1)
+    records = placed.select(*PLACE, "cdc_sex", F.max("version").over(by_age).alias("last"), F.max("run_ts").over(by_age).alias("last_run"), ages.alias("ages")) \
+        .select(*PLACE, "cdc_sex", "last.cases", title_case("last.cdc_state").alias("state"), "last_run", F.explode("ages").alias("known_age")) \
+        .where((F.col("known_age") <= _age(monday, F.trunc("day", "week"))) | (F.col("known_age") == weeks + 1))
     curve = weekly_curve(records, "known_age", group=group)
 
-    # Age weeks + 1 stands for all that is known now.
     now_known = F.max(F.when(F.col("known_age") == weeks + 1, F.col("cases"))).over(Window.partitionBy("state", "week_start"))
-    known = curve.withColumns({"now": now_known, "age": (F.datediff(monday, "week_start") / 7).cast("int")}) \
+    known = curve.withColumns({"now": now_known, "age": _age(monday, "week_start")}) \
         .where(F.col("now").isNotNull()).checkpoint()
     sums = {r["known_age"]: r for r in known.groupBy("known_age").agg(
         F.sum(F.when(F.col("age") > F.col("known_age"), F.col("cases"))).alias("before"),

@@ -3,7 +3,7 @@
 import re
 
 from epiflow import jobs
-from epiflow.operators import clean, ingest, merge
+from epiflow.operators import clean, ingest, merge, surveillance
 from epiflow.sources import sinks, tables
 
 
@@ -55,3 +55,10 @@ def test_columns_that_follow_from_others_are_not_shuffled(spark):
                                       "state_province string, strain string")
     moved = shuffled(ingest.collected_rows(union))
     assert moved and not any(c in m for m in moved for c in ("collected_at#", "source_file#"))
+
+
+def test_gathered_records_are_shuffled_only_as_sums_of_weeks(spark):
+    records = spark.createDataFrame([], "age int, disease string, cdc_group string, cdc_state string, day date, cdc_sex string, "
+                                        "state string, cases long, last_run timestamp_ntz")
+    moved = shuffled(surveillance.weekly_curve(records.repartition(*surveillance.PLACE), "age"))
+    assert len(moved) == 2 and "disease#" not in moved[1]
