master_history: carry states over days without joining every change again

Symptom: master_history shuffled several times the size of the reports it reads.
Evidence: 330 MB were shuffled for 31 MB of reports. More than half of it came after the changes within each day were known: a summary of each day with two whole states was shuffled twice, and then joined with all changes.
Fix: A day's first and last change now go through one window over their report's days, which gives both their ends and whether a state goes on from the day before. Changes in between are complete and stay where they are; the join is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 854 -> 773 s, shuffle 2.39 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 44 -> 43 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 3135 -> 3046 s, shuffle 13.63 -> 9.35 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.16 GB, longest task 85 -> 89 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 839 -> 775 s, shuffle 2.06 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.48 GB, longest task 45 -> 48 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -3,7 +3,7 @@ what differs between two versions of the master.
 
 A single URL may carry a large share of all rows. Its versions are therefore first reduced to one
 for each landing time, combined before the shuffle, and then compared day by day: one window holds
-the versions of a URL on one day, and a second one only a summary row for each of its days.
+the versions of a URL on one day, and a second one only the first and last change of each of its days.
 """
 
 from pyspark.sql import DataFrame, Window, functions as F
@@ -33,18 +33,17 @@ def state_history(cleaned: DataFrame) -> DataFrame:
         .select("url", "day", "landed_at", "state", F.col("before").isNull().alias("opens_day"),
                 F.lead("landed_at").over(in_day).alias("next_change")).checkpoint()
 
-    # A day's first state may go on from the day before; then the day's second change is the first real one.
-    days = changes.groupBy("url", "day").agg(
-        F.min_by("state", "landed_at").alias("first_state"), F.max_by("state", "landed_at").alias("last_state"),
-        F.min("landed_at").alias("first_change"), F.min_by("next_change", "landed_at").alias("second_change"))
-    by_day = Window.partitionBy("url").orderBy("day")
-    later = Window.partitionBy("url").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("goes_on", F.col("first_state").eqNullSafe(F.lag("last_state").over(by_day))) \
-        .withColumn("opened", F.when(F.col("goes_on"), F.col("second_change")).otherwise(F.col("first_change"))) \
-        .select(F.col("url").alias("day_url"), F.col("day").alias("of_day"), "goes_on", F.min("opened").over(later).alias("next_day_change"))
-    same_day = F.col("url").eqNullSafe(F.col("day_url")) & (F.col("day") == F.col("of_day"))
-    return changes.join(days, same_day).where(~(F.col("opens_day") & F.col("goes_on"))) \
-        .select("url", F.col("landed_at").alias("valid_from"), F.coalesce("next_change", "next_day_change").alias("valid_to"), "state.*")
+    # Changes between two others of their day are complete. Only a day's first and last one depend on other days: the first
+    # may go on from the day before, and the last holds until the next real change, which may be the second one of its day.
+    at_edge = F.col("opens_day") | F.col("next_change").isNull()
+    by_time = Window.partitionBy("url").orderBy("landed_at")
+    edges = changes.where(at_edge) \
+        .withColumn("goes_on", F.col("opens_day") & F.col("state").eqNullSafe(F.lag("state").over(by_time))) \
+        .withColumn("change", F.when(F.col("goes_on"), F.col("next_change")).otherwise(F.col("landed_at"))) \
+        .withColumn("next_change", F.coalesce("next_change", F.expr("lead(change) IGNORE NULLS OVER (PARTITION BY url ORDER BY landed_at)"))) \
+        .where(~F.col("goes_on"))
+    return changes.where(~at_edge).unionByName(edges.select(*changes.columns)) \
+        .select("url", F.col("landed_at").alias("valid_from"), F.col("next_change").alias("valid_to"), "state.*")
 
 
 def daily_cards(cleaned: DataFrame) -> DataFrame:

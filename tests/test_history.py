@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from epiflow import jobs
 from epiflow.operators import analytics, history, surveillance
@@ -14,6 +15,7 @@ from epiflow.sources import tables
 
 from . import pyref
 from .compare import diff, norm
+from .test_plans import shuffled
 from .test_runs_bruteforce import blank_to_none, cleaned_rows, last_per_url
 
 STATE = ["source", "data_type", "title", "strain", "confirmed_cases", "confirmed_deaths", "country", "state_province", "published_date",
@@ -230,3 +232,19 @@ def test_empty_tables_give_empty_results(spark):
     cleaned = jobs.clean.clean_reports(raw, gazetteer, keep=("row_pos", "landed_at"))
     for df in (history.state_history(cleaned), history.daily_cards(cleaned), surveillance.record_master(raw), surveillance.nowcast(raw)):
         assert df.count() == 0
+
+
+def test_states_go_on_over_days_and_move_once_after_they_are_compared(spark):
+    """The reports are made up: each letter is the title of one version, and the hour in which it landed follows from its place."""
+    days = {"u": ["AA", "ABCB", "B", "BBA", "", "A", "AC"], None: ["A", "A"], "": ["", "", "B"]}
+    rows = [(url, title, "f", k, datetime(2026, 1, 1 + d, 1 + k)) for url, texts in days.items() for d, text in enumerate(texts) for k, title in enumerate(text)]
+    cleaned = spark.createDataFrame(rows + rows[:3], "url string, title string, source_file string, row_pos long, landed_at timestamp_ntz")
+    others = [c for c in CLEAN_SCHEMA if c.name not in cleaned.columns]
+    found = history.state_history(cleaned.select("*", *[F.lit(None).cast(c.dataType).alias(c.name) for c in others]))
+    starts = {"u": [(1, 1, "A"), (2, 2, "B"), (2, 3, "C"), (2, 4, "B"), (4, 3, "A"), (7, 2, "C")], None: [(1, 1, "A"), (3, 1, "B")]}
+    expected = set()
+    for url, changes in starts.items():
+        times = [datetime(2026, 1, day, hour) for day, hour, _ in changes] + [None]
+        expected |= {(url, times[i], times[i + 1], title) for i, (_, _, title) in enumerate(changes)}
+    assert sorted(map(str, expected)) == sorted(str(tuple(r)) for r in found.select("url", "valid_from", "valid_to", "title").collect())
+    assert len(shuffled(found)) == 1
